@@ -12,8 +12,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parley.operators import activity, conversations, report
+from parley.operators import activity, conversations, ingest, media, pseudonyms, report, sketches, validation
+from parley.operators.selection import chat_messages_base
+from parley.plans import pipelines
+from parley.plans.storage import scratch_path
+from parley.sources import csv_export, landed
 from parley.sources.archive import Archive
+from parley.streaming import channel_ingest, daily_activity
 
 
 def _chat(a: Archive, chat: str | None) -> str:
@@ -262,3 +267,208 @@ def unanswered_rate(spark: SparkSession, root: str, chat: str | None = None) ->
 def starter_responder_all_chats(spark: SparkSession, root: str) -> DataFrame:
     a = Archive(spark, root)
     return conversations.starter_responder_all_chats(a.messages, a.users)
+
+
+# --- pseudonyms ----------------------------------------------------------------------------
+
+def load_alias_pool(spark: SparkSession, root: str) -> DataFrame:
+    return pseudonyms.load_alias_pool(Archive(spark, root).alias_words)
+
+
+def alias_map(spark: SparkSession, root: str, seed: str = pseudonyms.DEFAULT_SEED) -> DataFrame:
+    a = Archive(spark, root)
+    return pseudonyms.alias_map(a.users, a.chats, pseudonyms.load_alias_pool(a.alias_words), seed)
+
+
+def depseudonymize(spark: SparkSession, root: str, seed: str = pseudonyms.DEFAULT_SEED) -> DataFrame:
+    return pseudonyms.depseudonymize(alias_map(spark, root, seed))
+
+
+def pseudonymize(spark: SparkSession, root: str, chat: str | None = None,
+                 seed: str = pseudonyms.DEFAULT_SEED) -> DataFrame:
+    a = Archive(spark, root)
+    cm = chat_messages_base(a.messages, a.chats, a.users, _chat(a, chat), ("chat_id", "id"))
+    return pseudonyms.pseudonymize(cm, a.chats, alias_map(spark, root, seed))
+
+
+# --- media ---------------------------------------------------------------------------------
+
+def classify_media(spark: SparkSession, root: str) -> DataFrame:
+    return media.classify_media(Archive(spark, root).channel_posts)
+
+
+def pending_uploads(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return media.pending_uploads(a.messages, a.chats)
+
+
+def upload_plan(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return media.upload_plan(media.pending_uploads(a.messages, a.chats), a.media_files)
+
+
+def record_uploads(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return media.record_uploads(a.messages, a.transfer_log)
+
+
+def deletable_files(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return media.deletable_files(a.media_files, a.transfer_log)
+
+
+def migration_plan(spark: SparkSession, root: str, host: str = media.DEFAULT_LEGACY_HOST) -> DataFrame:
+    return media.migration_plan(Archive(spark, root).messages, host)
+
+
+def apply_migration(spark: SparkSession, root: str, host: str = media.DEFAULT_LEGACY_HOST) -> DataFrame:
+    a = Archive(spark, root)
+    return media.apply_migration(a.messages, a.transfer_log, host)
+
+
+def sync_plan(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return media.sync_plan(a.media_files, a.remote_files)
+
+
+def chat_coverage(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return media.chat_coverage(a.messages, a.chats)
+
+
+def coverage_gaps(spark: SparkSession, root: str, cutoff: str = media.DEFAULT_COVERAGE_CUTOFF) -> DataFrame:
+    return media.coverage_gaps(chat_coverage(spark, root), cutoff)
+
+
+def upload_backlog(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return media.upload_backlog(a.messages, a.chats)
+
+
+# --- landed payloads and ingest ------------------------------------------------------------
+
+def parse_group_messages(spark: SparkSession, root: str) -> DataFrame:
+    return landed.parse_group_messages(Archive(spark, root).group_pages)
+
+
+def parse_channel_messages(spark: SparkSession, root: str) -> DataFrame:
+    return landed.parse_channel_messages(Archive(spark, root).channel_posts)
+
+
+def parse_chats(spark: SparkSession, root: str) -> DataFrame:
+    return landed.parse_chats(Archive(spark, root).chat_profiles)
+
+
+def parse_users(spark: SparkSession, root: str) -> DataFrame:
+    return landed.parse_users(Archive(spark, root).user_profiles)
+
+
+def select_chats(spark: SparkSession, root: str, titles: Sequence[str] = (),
+                 usernames: Sequence[str] = ()) -> DataFrame:
+    return ingest.select_chats(Archive(spark, root).chats, titles, usernames)
+
+
+def upsert_chats(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return ingest.upsert_chats(a.chats, a.chat_profiles)
+
+
+def sync_senders(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return ingest.sync_senders(a.users, a.group_pages, a.user_profiles)
+
+
+def chat_checkpoints(spark: SparkSession, root: str, redownload: bool = False,
+                     floor: str = ingest.DEFAULT_FLOOR) -> DataFrame:
+    a = Archive(spark, root)
+    return ingest.chat_checkpoints(a.messages, a.chats, redownload, floor)
+
+
+def incremental_slice(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return ingest.incremental_slice(a.channel_posts, a.messages)
+
+
+def unsettled_messages(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return ingest.unsettled_messages(a.channel_posts, a.messages)
+
+
+def merge_messages(spark: SparkSession, root: str, update: bool = True) -> DataFrame:
+    a = Archive(spark, root)
+    return ingest.merge_channel_posts(a.messages, a.channel_posts, update)
+
+
+def download_plan(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return ingest.download_plan(a.channel_posts, a.messages, a.media_files)
+
+
+def group_history_ingest(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return ingest.group_history_ingest(a.messages, a.group_pages)
+
+
+def channel_history_ingest(spark: SparkSession, root: str, redownload: bool = False) -> DataFrame:
+    a = Archive(spark, root)
+    return ingest.channel_history_ingest(a.messages, a.channel_posts, redownload)
+
+
+# --- validation and sketches ---------------------------------------------------------------
+
+def archive_validation(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return validation.archive_validation(a.messages, a.chats)
+
+
+def approx_distinct_senders(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_senders(Archive(spark, root).messages)
+
+
+def approx_text_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_text_length_quantiles(Archive(spark, root).messages)
+
+
+# --- jobs that write -----------------------------------------------------------------------
+
+def export_chat_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the per-chat CSV export (to shared scratch space unless ``out`` is given)."""
+    a = Archive(spark, root)
+    target = out or scratch_path(spark, "chat-csv")
+    return csv_export.export_chat_csv(a.messages, a.chats, target)
+
+
+def stream_ingest(spark: SparkSession, root: str, out: str | None = None,
+                  files_per_trigger: int = 100) -> DataFrame:
+    """Stream the landed ``channel_posts`` files under ``root`` into the archive."""
+    base = out or scratch_path(spark, "stream-ingest")
+    a = Archive(spark, root)
+    return channel_ingest.stream_ingest(spark, root, a.messages, f"{base}/reduced", f"{base}/checkpoint",
+                                        files_per_trigger, glob="channel_posts.parquet")
+
+
+def daily_activity_stream(spark: SparkSession, root: str, out: str | None = None,
+                          files_per_trigger: int = 100) -> DataFrame:
+    """Stream the ``messages`` files under ``root`` into running per-day counts."""
+    base = out or scratch_path(spark, "daily-activity")
+    return daily_activity.daily_activity_stream(spark, root, f"{base}/counts", f"{base}/checkpoint",
+                                                files_per_trigger, glob="messages.parquet")
+
+
+def report_tables(spark: SparkSession, root: str, out: str | None = None, chat: str | None = None,
+                  seed: str = pseudonyms.DEFAULT_SEED) -> DataFrame:
+    """Write the busiest chat's pseudonymised report tables; returns ``table, path, rows``."""
+    base = out or scratch_path(spark, "report")
+    return pipelines.write_report_tables(spark, root, f"{base}/tables", f"{base}/private", chat, seed)
+
+
+def group_history_report(spark: SparkSession, root: str, out: str | None = None,
+                         seed: str = pseudonyms.DEFAULT_SEED) -> DataFrame:
+    base = out or scratch_path(spark, "group-report")
+    return pipelines.group_history_report(spark, root, f"{base}/public", f"{base}/private", seed)
+
+
+def channel_refresh(spark: SparkSession, root: str, out: str | None = None,
+                    usernames: Sequence[str] | None = None) -> DataFrame:
+    base = out or scratch_path(spark, "channel-refresh")
+    return pipelines.refresh_channels(spark, root, base, usernames)
