@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions import SETTLED_TYPES, is_settled, utc_instant
-from parley.operators.media import media_columns
+from parley.operators.media import CLASSIFIED_POSTS_SQL, media_columns
 from parley.operators.selection import distinct_messages
 from parley.sources.landed import parse_channel_messages, parse_chats, parse_group_messages, parse_users
 from parley.sources.schemas import MESSAGE_COLUMNS
@@ -171,27 +171,7 @@ def incremental_slice(posts: DataFrame, messages: DataFrame, redownload: bool =
         "chat_id", "id", "send_date", "message_text", "content_type", "metadata", "first_fetched", "last_fetched")
 
 
-_CLASSIFIED = """
-WITH p AS (SELECT *, list_position(list_transform(media.attributes, lambda a: a.kind), 'filename') AS f,
-                  list_position(list_transform(media.attributes, lambda a: a.kind), 'video') AS v
-           FROM channel_posts),
-q AS (SELECT *, media.attributes[f].file_name AS fname FROM p),
-cls AS (SELECT fetched_at, id, date AS send_date, channel_id AS chat_id, channel_id AS sender_user_id,
-       CASE WHEN media IS NULL THEN 'text' WHEN media.kind = 'photo' THEN 'photo'
-            WHEN media.kind = 'webpage' THEN 'web'
-            WHEN media.kind = 'document' AND coalesce(v, 0) > 0 AND (coalesce(f, 0) = 0 OR v < f) THEN 'video'
-            ELSE 'text' END AS content_type,
-       message AS message_text,
-       coalesce(CASE WHEN media.kind = 'photo' THEN CAST(id AS VARCHAR) || '.jpeg'
-            WHEN media.kind = 'document' AND coalesce(f, 0) > 0
-                 THEN CAST(id AS VARCHAR) || coalesce(regexp_extract(fname, '(?:^|/)\\.*[^./][^/]*(\\.[^./]*)$', 1), '')
-            WHEN media.kind = 'document' AND coalesce(v, 0) > 0 THEN CAST(id AS VARCHAR) || '.mp4' END,
-            CASE WHEN media.kind = 'webpage' THEN media.url END) AS metadata,
-       CASE WHEN media.kind = 'document' AND coalesce(f, 0) > 0
-                 THEN CAST(id AS VARCHAR) || coalesce(regexp_extract(fname, '(?:^|/)\\.*[^./][^/]*(\\.[^./]*)$', 1), '')
-            WHEN media.kind = 'photo' THEN CAST(id AS VARCHAR) || '.jpeg'
-            WHEN media.kind = 'document' AND coalesce(v, 0) > 0 THEN CAST(id AS VARCHAR) || '.mp4' END AS file_name
-       FROM q)"""
+_CLASSIFIED = CLASSIFIED_POSTS_SQL
 
 _REDUCED = """,
 e AS (SELECT *, row_number() OVER (PARTITION BY chat_id, id ORDER BY fetched_at, content_type NULLS FIRST,
@@ -314,7 +294,8 @@ b AS (SELECT chat_id, max(send_date) AS lower_bound FROM messages GROUP BY chat_
 kept AS (SELECT cls.* FROM cls LEFT JOIN b USING (chat_id)
          WHERE cls.send_date >= coalesce(b.lower_bound, TIMESTAMPTZ '2022-02-24 00:00:00+00'))""" + _REDUCED + _MERGE_TAIL
 
-STREAM_INGEST_SQL = MERGE_MESSAGES_SQL
+STREAM_INGEST_SQL = _CLASSIFIED + """,
+kept AS (SELECT * FROM cls WHERE send_date >= TIMESTAMPTZ '2022-02-24 00:00:00+00')""" + _REDUCED + _MERGE_TAIL
 
 
 def download_plan(posts: DataFrame, messages: DataFrame, files: DataFrame, root: str = "download") -> DataFrame:

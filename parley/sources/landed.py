@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.operators.media import media_columns
+from parley.operators.media import CLASSIFIED_POSTS_SQL, media_columns
 from parley.sources.schemas import CHANNEL_POSTS, CHAT_PROFILES, GROUP_PAGES, USER_PROFILES
 
 
@@ -83,6 +83,12 @@ def parse_channel_messages(posts: DataFrame) -> DataFrame:
     )
 
 
+PARSE_CHANNEL_MESSAGES_SQL = CLASSIFIED_POSTS_SQL + """
+SELECT fetched_at, id, send_date, chat_id, sender_user_id, content_type, message_text, metadata,
+       CAST(NULL AS VARCHAR) AS uploaded FROM cls
+"""
+
+
 def parse_chats(profiles: DataFrame) -> DataFrame:
     """One current row per chat id: the latest fetch (ties: greatest title, then username)."""
     latest = profiles.groupBy("id").agg(F.max(F.struct("fetched_at", "title", "username")).alias("v"))

@@ -19,19 +19,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.operators.ingest import KEY, finish_versions, merge_messages, reduce_versions
+from parley.functions import utc_instant
+from parley.operators.ingest import DEFAULT_FLOOR, KEY, finish_versions, merge_messages, reduce_versions
 from parley.sources.landed import parse_channel_messages
 from parley.sources.schemas import CHANNEL_POSTS
 
 
 def start_reduction(spark: SparkSession, landing: str, reduced_out: str, checkpoint: str,
-                    files_per_trigger: int = 100, glob: str | None = None, fmt: str = "parquet"):
-    """Start the streaming reduction of landed posts; returns the running ``StreamingQuery``."""
+                    files_per_trigger: int = 100, glob: str | None = None, fmt: str = "parquet",
+                    floor: str | None = DEFAULT_FLOOR):
+    """Start the streaming reduction of landed posts; returns the running ``StreamingQuery``.
+
+    Posts dated before ``floor`` are skipped (the redownload checkpoint of every channel).
+    """
     reader = spark.readStream.schema(CHANNEL_POSTS).option("maxFilesPerTrigger", files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     posts = reader.format(fmt).load(landing)
-    reduced = reduce_versions(parse_channel_messages(posts))
+    rows = parse_channel_messages(posts)
+    if floor is not None:
+        rows = rows.where(F.col("send_date") >= utc_instant(floor))
+    reduced = reduce_versions(rows)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
