@@ -2,8 +2,8 @@
 
 Each operator takes the archive tables as DataFrames and returns a DataFrame. Counting happens
 before the ``users`` join (per sender, then mapped to names), so the join sees one row per
-sender and cell instead of one per message. Shares divide by a scalar subquery over the grouped
-counts: one aggregated number, never a cross join and never a single-partition window.
+sender and cell instead of one per message. Shares divide by the sum of the grouped counts, taken
+over the group rows (never over messages), so no cross join and no second pass are needed.
 
 Beside each operator is its reference SQL (DuckDB, tables registered as views under their own
 names, ``{chat}`` and similar placeholders filled by ``parley.functions.sql_text.render_sql``).
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions import (
@@ -28,7 +28,7 @@ from parley.functions import (
     utc_weekday_name,
     utc_year_text,
 )
-from parley.operators.selection import distinct_messages, messages_of_known_chats, messages_of_title
+from parley.operators.selection import ChatArg, distinct_messages, messages_of_known_chats, messages_of_title
 
 # Default keyword set of the keyword trend queries: Cyrillic stems for "coronavirus" and "virus".
 DEFAULT_KEYWORDS = ("коронави", "коронови", "вирус")
@@ -37,9 +37,16 @@ WHO = ("username", "first_name", "last_name")
 
 
 def with_share(counts: DataFrame, count_col: str = "message_count", out: str = "prop") -> DataFrame:
-    """Add ``prop``: each row's percentage of the summed counts, rounded half up to 2 places."""
-    total = counts.select(F.sum(count_col)).scalar()
-    return counts.withColumn(out, percent_half_up(F.col(count_col), total))
+    """Add ``prop``: each row's percentage of the summed counts, rounded half up to 2 places.
+
+    ``counts`` is already aggregated (one row per group: weekday, month, type, sender...), so the
+    total is a sum over those group rows in one window; the messages themselves are never
+    gathered, and the selection is computed once rather than again for a separate total.
+    """
+    total = F.sum(count_col).over(Window.partitionBy())
+    return (counts.withColumn("__total", total)
+            .withColumn(out, percent_half_up(F.col(count_col), F.col("__total")))
+            .drop("__total"))
 
 
 def _known_sender_counts(selection: DataFrame, users: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -128,7 +135,7 @@ FROM k GROUP BY ALL
 
 # --- one chat, all senders -----------------------------------------------------------------
 
-def _chat_share_by(messages: DataFrame, chats: DataFrame, chat: str, keys: dict[str, Column],
+def _chat_share_by(messages: DataFrame, chats: DataFrame, chat: ChatArg, keys: dict[str, Column],
                    columns: Sequence[str] = ("send_date",), where: Column | None = None) -> DataFrame:
     sel = messages_of_title(messages.select("chat_id", "id", *columns), chats, chat)
     if where is not None:
@@ -137,7 +144,7 @@ def _chat_share_by(messages: DataFrame, chats: DataFrame, chat: str, keys: dict[
     return with_share(counts).orderBy(F.desc("message_count"), *[F.asc_nulls_last(k) for k in keys])
 
 
-def weekday_share(messages: DataFrame, chats: DataFrame, chat: str) -> DataFrame:
+def weekday_share(messages: DataFrame, chats: DataFrame, chat: ChatArg) -> DataFrame:
     """Messages per UTC weekday in one chat, all senders, with percentages."""
     return _chat_share_by(messages, chats, chat, {"day_of_week": utc_weekday_name(F.col("send_date"))})
 
@@ -154,7 +161,7 @@ WEEKDAY_SHARE_SQL = _CHAT_SELECTION + """,
 cnt AS (SELECT dayname(ts) AS day_of_week, count(*) AS message_count FROM sel GROUP BY ALL)""" + _SHARE_TAIL
 
 
-def month_share(messages: DataFrame, chats: DataFrame, chat: str) -> DataFrame:
+def month_share(messages: DataFrame, chats: DataFrame, chat: ChatArg) -> DataFrame:
     """Messages per UTC month name in one chat, years pooled, with percentages."""
     return _chat_share_by(messages, chats, chat, {"month": utc_month_name(F.col("send_date"))})
 
@@ -163,7 +170,7 @@ MONTH_SHARE_SQL = _CHAT_SELECTION + """,
 cnt AS (SELECT monthname(ts) AS month, count(*) AS message_count FROM sel GROUP BY ALL)""" + _SHARE_TAIL
 
 
-def year_month_share(messages: DataFrame, chats: DataFrame, chat: str) -> DataFrame:
+def year_month_share(messages: DataFrame, chats: DataFrame, chat: ChatArg) -> DataFrame:
     """Messages per UTC year (text) and month name in one chat, with percentages."""
     ts = F.col("send_date")
     return _chat_share_by(messages, chats, chat, {"year": utc_year_text(ts), "month": utc_month_name(ts)})
@@ -174,7 +181,7 @@ cnt AS (SELECT strftime(ts, '%Y') AS year, monthname(ts) AS month, count(*) AS m
         FROM sel GROUP BY ALL)""" + _SHARE_TAIL
 
 
-def content_type_share(messages: DataFrame, chats: DataFrame, chat: str) -> DataFrame:
+def content_type_share(messages: DataFrame, chats: DataFrame, chat: ChatArg) -> DataFrame:
     """Messages per stored content type in one chat (null is a group), with percentages."""
     return _chat_share_by(messages, chats, chat, {"content_type": F.col("content_type")},
                           columns=("content_type",))
@@ -184,7 +191,7 @@ CONTENT_TYPE_SHARE_SQL = _CHAT_SELECTION + """,
 cnt AS (SELECT content_type, count(*) AS message_count FROM sel GROUP BY ALL)""" + _SHARE_TAIL
 
 
-def keyword_month_share(messages: DataFrame, chats: DataFrame, chat: str,
+def keyword_month_share(messages: DataFrame, chats: DataFrame, chat: ChatArg,
                         keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Messages mentioning any keyword per UTC month name in one chat; the total is the matches."""
     return _chat_share_by(messages, chats, chat, {"month": utc_month_name(F.col("send_date"))},
@@ -200,11 +207,11 @@ cnt AS (SELECT monthname(ts) AS month, count(*) AS message_count FROM sel
 
 # --- one chat, known senders ---------------------------------------------------------------
 
-def _known_selection(messages: DataFrame, chats: DataFrame, chat: str, columns: Sequence[str]) -> DataFrame:
+def _known_selection(messages: DataFrame, chats: DataFrame, chat: ChatArg, columns: Sequence[str]) -> DataFrame:
     return messages_of_title(messages.select("chat_id", "id", "sender_user_id", *columns), chats, chat)
 
 
-def users_by_message_count(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str,
+def users_by_message_count(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg,
                            limit: int | None = None) -> DataFrame:
     """Messages per user id in one chat with the share of messages from known users."""
     counts = (_known_sender_counts(_known_selection(messages, chats, chat, ()), users, [])
@@ -224,7 +231,7 @@ cnt AS (SELECT sender_user_id AS uid, username, first_name, last_name, count(*)
         FROM ks GROUP BY ALL)""" + _SHARE_TAIL
 
 
-def user_weekday_share(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def user_weekday_share(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Messages per person (username, first, last; namesakes merge) and UTC weekday in one chat."""
     counts = (_known_sender_counts(_known_selection(messages, chats, chat, ("send_date",)), users,
                                    [utc_weekday_name(F.col("send_date")).alias("day_of_week")])
@@ -237,7 +244,7 @@ cnt AS (SELECT username, first_name, last_name, dayname(ts) AS day_of_week, coun
         FROM ks GROUP BY ALL)""" + _SHARE_TAIL
 
 
-def _user_ranked(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str,
+def _user_ranked(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg,
                  key: str, key_expr: Column, columns: Sequence[str]) -> DataFrame:
     """Person x key counts ordered by the person's total, then the cell count.
 
@@ -254,17 +261,17 @@ def _user_ranked(messages: DataFrame, chats: DataFrame, users: DataFrame, chat:
             .select(*WHO, key, "message_count", "prop"))
 
 
-def user_weekday_ranked(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def user_weekday_ranked(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     return _user_ranked(messages, chats, users, chat, "day_of_week",
                         utc_weekday_name(F.col("send_date")), ("send_date",))
 
 
-def user_month_ranked(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def user_month_ranked(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     return _user_ranked(messages, chats, users, chat, "month",
                         utc_month_name(F.col("send_date")), ("send_date",))
 
 
-def user_content_type_ranked(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def user_content_type_ranked(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     return _user_ranked(messages, chats, users, chat, "content_type", F.col("content_type"), ("content_type",))
 
 
@@ -281,7 +288,7 @@ USER_MONTH_RANKED_SQL = _RANKED.replace("{key_expr}", "monthname(ts)").replace("
 USER_CONTENT_TYPE_RANKED_SQL = _RANKED.replace("{key_expr}", "content_type").replace("{key}", "content_type")
 
 
-def text_lengths(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def text_lengths(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Code-point length of every ``messageText`` message in one chat, with its author."""
     sel = (_known_selection(messages, chats, chat, ("content_type", "message_text"))
            .where(F.col("content_type") == "messageText"))
@@ -295,7 +302,7 @@ FROM ks WHERE content_type = 'messageText'
 """
 
 
-def avg_text_length(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def avg_text_length(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Mean text length per person (first, last, username; namesakes merge), longest first."""
     sel = (_known_selection(messages, chats, chat, ("content_type", "message_text"))
            .where(F.col("content_type") == "messageText")
@@ -313,7 +320,7 @@ FROM ks WHERE content_type = 'messageText' GROUP BY ALL
 """
 
 
-def message_hour_weekday(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def message_hour_weekday(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Every message of one chat from a known sender, with its UTC hour (two digits) and weekday."""
     sel = _known_selection(messages, chats, chat, ("send_date",))
     ts = F.col("send_date")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions import percent_half_even, utc_date, utc_hour
-from parley.operators.selection import chat_messages_base, distinct_messages, messages_of_title, sender_names
+from parley.operators.selection import ChatArg, chat_messages_base, distinct_messages, messages_of_title, sender_names
 
 DAY_SHIFT_HOURS = 6
 DAYTIME_AFTER_HOUR = 6
@@ -26,7 +26,7 @@ DAYTIME_AFTER_HOUR = 6
 
 # --- sizes ---------------------------------------------------------------------------------
 
-def conversation_sizes(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str,
+def conversation_sizes(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg,
                        shift_hours: int = DAY_SHIFT_HOURS) -> DataFrame:
     """Messages per conversation day of one chat (known senders), a day starting at 06:00 UTC."""
     sel = messages_of_title(messages.select("chat_id", "id", "sender_user_id", "send_date"), chats, chat)
@@ -96,14 +96,14 @@ SELECT count(*) AS total_convos, CAST(median(n_messages) AS DOUBLE) AS median_co
 
 # --- starters and responders ---------------------------------------------------------------
 
-def _daytime(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def _daytime(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     cm = chat_messages_base(messages, chats, users, chat, ("chat_id", "id", "send_date"))
     return (cm.where(utc_hour(F.col("send_date")) > DAYTIME_AFTER_HOUR)
             .withColumn("date", utc_date(F.col("send_date")))
             .withColumn("k", F.struct("send_date", "id", "chat_id")))
 
 
-def daytime_messages(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def daytime_messages(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Messages from 07:00 UTC, numbered in time order within each calendar date."""
     w = Window.partitionBy("date").orderBy("send_date", "id", "chat_id")
     return (_daytime(messages, chats, users, chat)
@@ -134,12 +134,12 @@ def _first_after(day: DataFrame, openers: DataFrame, keys: list[str], other_auth
     return later.groupBy(*keys).agg(F.min_by("name", "k").alias(out))
 
 
-def daily_starters(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def daily_starters(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Per calendar date with daytime messages: the author of the first one."""
     return _openers(_daytime(messages, chats, users, chat), ["date"]).select("date", "first")
 
 
-def opening_pairs(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def opening_pairs(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Authors of each day's first and second daytime message; ``second`` null for one message."""
     day = _daytime(messages, chats, users, chat)
     openers = _openers(day, ["date"])
@@ -165,7 +165,7 @@ SELECT first, second, count(*) AS n FROM (""" + OPENING_PAIRS_SQL + """) WHERE s
 """
 
 
-def collapse_starter(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def collapse_starter(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """The opening daytime message of each day plus every message by someone other than its
     author; all later messages by the starter are dropped (A A B B A C keeps A B B C)."""
     numbered = daytime_messages(messages, chats, users, chat)
@@ -187,7 +187,7 @@ def _starter_responder(day: DataFrame, keys: list[str]) -> DataFrame:
     return openers.join(second, keys, "left").select(*keys, "first", "second")
 
 
-def starter_responder(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def starter_responder(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Each day's starter and the first other person to write after them (null if nobody)."""
     return _starter_responder(_daytime(messages, chats, users, chat), ["date"])
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from parley.functions import code_points, utc_day_index, utc_hour, utc_weekday_name, weekday_name_of_index
 from parley.operators.selection import (
+    ChatArg,
     chat_messages_base,
     distinct_messages,
     messages_of_title,
@@ -58,14 +59,18 @@ FROM (""" + CHAT_COUNTS_SQL + """) ORDER BY message_count DESC, chat_title LIMIT
 
 
 def busiest_title(messages: DataFrame, chats: DataFrame, pattern: str = "%") -> str | None:
-    """Title of the busiest chat, the one the report describes; ``None`` for an empty archive."""
-    row = top_chats(messages, chats, pattern, 1).first()
-    return row["chat_title"] if row else None
+    """Title of the busiest chat (ties by title), the one the report describes; ``None`` for an
+    empty archive. Messages are counted per chat before titles are attached."""
+    per_chat = distinct_messages(messages.select("chat_id", "id")).groupBy("chat_id").agg(F.count("*").alias("n"))
+    titled = chats.where(F.col("title").like(pattern)).select(F.col("id").alias("chat_id"), F.col("title"))
+    row = (per_chat.join(titled, "chat_id").groupBy("title").agg(F.sum("n").alias("n"))
+           .orderBy(F.desc("n"), F.asc("title")).select("title").first())
+    return row["title"] if row else None
 
 
 # --- shared pieces -------------------------------------------------------------------------
 
-def _name_counts(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str,
+def _name_counts(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg,
                  keys: dict[str, Column], columns: Sequence[str] = ()) -> DataFrame:
     """Messages of the report base per (name, keys...), counted per sender first."""
     sel = messages_of_title(messages.select("chat_id", "id", "sender_user_id", *columns), chats, chat)
@@ -75,12 +80,12 @@ def _name_counts(messages: DataFrame, chats: DataFrame, users: DataFrame, chat:
             .groupBy("name", *keys).agg(F.sum("n").alias("message_count")))
 
 
-def author_counts(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def author_counts(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Messages per author display name in one chat, most active first."""
     return _name_counts(messages, chats, users, chat, {}).orderBy(F.desc("message_count"), F.asc("name"))
 
 
-def active_authors(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str,
+def active_authors(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg,
                    threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Authors with strictly more than ``threshold`` messages in one chat."""
     return (_name_counts(messages, chats, users, chat, {})
@@ -88,10 +93,15 @@ def active_authors(messages: DataFrame, chats: DataFrame, users: DataFrame, chat
             .orderBy(F.desc("message_count"), F.asc("name")))
 
 
-def _active(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str, threshold: int) -> DataFrame:
-    return (_name_counts(messages, chats, users, chat, {})
-            .where(F.col("message_count") > threshold)
-            .withColumnRenamed("message_count", "user_message_count"))
+def _active(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg, threshold: int) -> DataFrame:
+    return _active_from_cells(_name_counts(messages, chats, users, chat, {}), threshold)
+
+
+def _active_from_cells(cells: DataFrame, threshold: int) -> DataFrame:
+    """Active names with their totals, summed from finer (name, key) counts of the same base,
+    so the base is computed once for both."""
+    return (cells.groupBy("name").agg(F.sum("message_count").alias("user_message_count"))
+            .where(F.col("user_message_count") > threshold))
 
 
 _CM = """
@@ -131,7 +141,7 @@ SELECT chat_id, name, count(*) AS message_count FROM cm GROUP BY ALL HAVING coun
 
 # --- per message ---------------------------------------------------------------------------
 
-def chat_messages(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def chat_messages(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """The report base: one chat's messages from known senders with name, weekday and hour."""
     cm = chat_messages_base(messages, chats, users, chat)
     ts = F.col("send_date")
@@ -146,7 +156,7 @@ SELECT chat_id, id, send_date, content_type, message_text, name, dayname(ts) AS
 """
 
 
-def weekday_counts(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def weekday_counts(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Messages per UTC weekday from known senders, Monday first."""
     sel = messages_of_title(messages.select("chat_id", "id", "sender_user_id", "send_date"), chats, chat)
     per_sender = sel.groupBy("sender_user_id", utc_day_index(F.col("send_date")).alias("day_index")).agg(
@@ -163,12 +173,12 @@ FROM cm GROUP BY ALL
 """
 
 
-def author_weekday_activity(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str,
+def author_weekday_activity(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg,
                             threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """One row per message of an active author, tagged with the author's weekday and total counts."""
-    active = _active(messages, chats, users, chat, threshold)
     cells = _name_counts(messages, chats, users, chat, {"day_of_week": utc_weekday_name(F.col("send_date"))},
                          ("send_date",))
+    active = _active_from_cells(cells, threshold)
     cm = chat_messages_base(messages, chats, users, chat, ("send_date",)).select(
         utc_weekday_name(F.col("send_date")).alias("day_of_week"), "name")
     return (cm.join(active, "name").join(cells, ["name", "day_of_week"])
@@ -182,7 +192,7 @@ FROM cm JOIN active USING (name) JOIN cells ON cells.name = cm.name AND cells.da
 """
 
 
-def hour_weekday_grid(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def hour_weekday_grid(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Counts per UTC weekday name and hour; empty cells are absent."""
     sel = messages_of_title(messages.select("chat_id", "id", "sender_user_id", "send_date"), chats, chat)
     ts = F.col("send_date")
@@ -197,16 +207,15 @@ SELECT dayname(ts) AS dow, CAST(hour(ts) AS INTEGER) AS hod, count(*) AS count F
 """
 
 
-def author_hours_on_day(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str,
+def author_hours_on_day(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg,
                         day: str = "Friday", threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """For one UTC weekday: messages per hour and active author, with the author's total."""
-    active = _active(messages, chats, users, chat, threshold)
     ts = F.col("send_date")
-    sel = messages_of_title(messages.select("chat_id", "id", "sender_user_id", "send_date"), chats, chat)
-    per_sender = (sel.where(utc_weekday_name(ts) == F.lit(day))
-                  .groupBy("sender_user_id", utc_hour(ts).alias("hod")).agg(F.count("*").alias("n")))
-    cells = (per_sender.join(sender_names(users), "sender_user_id")
-             .groupBy("hod", "name").agg(F.sum("n").alias("count")))
+    all_cells = _name_counts(messages, chats, users, chat,
+                             {"dow": utc_weekday_name(ts), "hod": utc_hour(ts)}, ("send_date",))
+    active = _active_from_cells(all_cells, threshold)
+    cells = (all_cells.where(F.col("dow") == F.lit(day))
+             .select("hod", "name", F.col("message_count").alias("count")))
     return (cells.join(active, "name")
             .select("hod", "name", "count", F.col("user_message_count").alias("message_count")))
 
@@ -217,7 +226,7 @@ FROM cm JOIN active USING (name) WHERE dayname(ts) = {day} GROUP BY hod, name
 """
 
 
-def content_type_counts(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str) -> DataFrame:
+def content_type_counts(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Messages per content type (null a group); the first row is the dominant type."""
     sel = messages_of_title(messages.select("chat_id", "id", "sender_user_id", "content_type"), chats, chat)
     per_sender = sel.groupBy("sender_user_id", "content_type").agg(F.count("*").alias("n"))
@@ -231,11 +240,11 @@ SELECT content_type, count(*) AS message_count FROM cm GROUP BY ALL
 """
 
 
-def author_content_types(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str,
+def author_content_types(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg,
                          threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Active author x content type counts, by author total, then cell count."""
-    active = _active(messages, chats, users, chat, threshold)
     cells = _name_counts(messages, chats, users, chat, {"content_type": F.col("content_type")}, ("content_type",))
+    active = _active_from_cells(cells, threshold)
     return (cells.join(active, "name")
             .select("name", "content_type", "message_count", "user_message_count")
             .orderBy(F.desc("user_message_count"), F.desc("message_count"), F.asc("name"),
@@ -248,7 +257,7 @@ FROM cm JOIN active USING (name) GROUP BY name, content_type
 """
 
 
-def content_type_leaders(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str,
+def content_type_leaders(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg,
                          ctype: str = "messagePhoto", threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Active authors ranked by their messages of one content type."""
     return (author_content_types(messages, chats, users, chat, threshold)
@@ -262,7 +271,7 @@ FROM cm JOIN active USING (name) WHERE content_type = {ctype} GROUP BY name, con
 """
 
 
-def _active_text_lengths(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str,
+def _active_text_lengths(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg,
                          threshold: int) -> tuple[DataFrame, DataFrame]:
     active = _active(messages, chats, users, chat, threshold)
     texts = (chat_messages_base(messages, chats, users, chat, ("chat_id", "id", "content_type", "message_text"))
@@ -271,7 +280,7 @@ def _active_text_lengths(messages: DataFrame, chats: DataFrame, users: DataFrame
     return texts.join(active, "name"), active
 
 
-def author_text_lengths(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str,
+def author_text_lengths(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg,
                         threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Each text message of an active author with its length, the author's mean and total."""
     texts, _ = _active_text_lengths(messages, chats, users, chat, threshold)
@@ -289,7 +298,7 @@ SELECT chat_id, id, name, text_length, avg(text_length) OVER (PARTITION BY name)
 """
 
 
-def text_length_boxplot(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: str,
+def text_length_boxplot(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg,
                         threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Box-plot numbers of text length per active author: interpolated quartiles, 1.5 IQR
     whiskers, mean and message total.

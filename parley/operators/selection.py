@@ -30,16 +30,29 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["chat_id", "id"])
 
 
-def restrict_to_chats(messages: DataFrame, chat_ids: DataFrame) -> DataFrame:
-    """Keep messages whose chat is in ``chat_ids`` (one column ``id``).
+class ChatSelection:
+    """A set of chats resolved once against the chats dimension.
 
-    The id list comes from the chats dimension; if it is small it is pushed down as a literal
-    ``IN`` filter, otherwise the restriction is a left semi join left to AQE.
+    Up to ``MAX_INLINE_CHAT_IDS`` ids are kept as a literal list, which becomes an ``IN`` filter
+    on the fact table's scan; a larger set stays a DataFrame and is applied as a semi join.
     """
-    ids = [r[0] for r in chat_ids.select("id").distinct().limit(MAX_INLINE_CHAT_IDS + 1).collect()]
-    if len(ids) <= MAX_INLINE_CHAT_IDS:
-        return messages.where(F.col("chat_id").isin(ids)) if ids else messages.limit(0)
-    return messages.join(chat_ids.select(F.col("id").alias("chat_id")).distinct(), "chat_id", "left_semi")
+
+    def __init__(self, chat_ids: DataFrame, title: str | None = None):
+        self.title = title
+        ids = [r[0] for r in chat_ids.select("id").distinct().limit(MAX_INLINE_CHAT_IDS + 1).collect()]
+        self.ids = ids if len(ids) <= MAX_INLINE_CHAT_IDS else None
+        self._frame = chat_ids.select(F.col("id").alias("chat_id")).distinct()
+
+    def apply(self, messages: DataFrame) -> DataFrame:
+        if self.ids is None:
+            return messages.join(self._frame, "chat_id", "left_semi")
+        if not self.ids:
+            return messages.where(F.lit(False))
+        return messages.where(F.col("chat_id").isin(self.ids))
+
+
+# A chat title, or chats already resolved from one.
+ChatArg = "str | ChatSelection"
 
 
 def chats_titled(chats: DataFrame, title: str) -> DataFrame:
@@ -47,9 +60,19 @@ def chats_titled(chats: DataFrame, title: str) -> DataFrame:
     return chats.where(F.col("title") == F.lit(title)).select("id", "title")
 
 
-def messages_of_title(messages: DataFrame, chats: DataFrame, title: str) -> DataFrame:
+def resolve_chat(chats: DataFrame, chat: "str | ChatSelection") -> ChatSelection:
+    """The chats titled ``chat`` (an already resolved selection is returned as it is)."""
+    return chat if isinstance(chat, ChatSelection) else ChatSelection(chats_titled(chats, chat), chat)
+
+
+def restrict_to_chats(messages: DataFrame, chat_ids: DataFrame) -> DataFrame:
+    """Keep messages whose chat is in ``chat_ids`` (one column ``id``)."""
+    return ChatSelection(chat_ids).apply(messages)
+
+
+def messages_of_title(messages: DataFrame, chats: DataFrame, title: "str | ChatSelection") -> DataFrame:
     """Distinct messages of all chats titled ``title``; chats sharing the title pool."""
-    return distinct_messages(restrict_to_chats(messages, chats_titled(chats, title)))
+    return distinct_messages(resolve_chat(chats, title).apply(messages))
 
 
 def messages_of_known_chats(messages: DataFrame, chats: DataFrame) -> DataFrame:
@@ -65,7 +88,7 @@ def sender_names(users: DataFrame) -> DataFrame:
     )
 
 
-def chat_messages_base(messages: DataFrame, chats: DataFrame, users: DataFrame, title: str,
+def chat_messages_base(messages: DataFrame, chats: DataFrame, users: DataFrame, title: ChatArg,
                        columns: tuple[str, ...] = ("chat_id", "id", "send_date", "content_type",
                                                    "message_text")) -> DataFrame:
     """The report's base selection: distinct messages of the titled chats whose sender has a

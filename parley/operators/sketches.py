@@ -26,10 +26,10 @@ TEXT_TYPES = ("messageText", "text")
 def approx_distinct_senders(messages: DataFrame, rsd: float = SENDER_SKETCH_RSD,
                             exact_up_to: int = EXACT_SENDERS_UP_TO) -> DataFrame:
     """Per (chat, UTC month): exact distinct messages and an estimate of distinct senders."""
-    sel = messages.select("chat_id", "id", "sender_user_id",
-                          utc_month_start(F.col("send_date")).alias("month"))
+    sel = (distinct_messages(messages.select("chat_id", "id", "sender_user_id", "send_date"))
+           .select("chat_id", "id", "sender_user_id", utc_month_start(F.col("send_date")).alias("month")))
     sketch = sel.groupBy("chat_id", "month").agg(
-        F.count_distinct("id").alias("n_messages"),
+        F.count("*").alias("n_messages"),
         F.approx_count_distinct("sender_user_id", rsd).alias("estimate"))
     small = sketch.where(F.col("estimate") <= exact_up_to).select("chat_id", "month")
     exact = (sel.join(small, ["chat_id", "month"], "left_semi")

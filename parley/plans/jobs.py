@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from parley.operators import activity, conversations, ingest, media, pseudonyms, report, sketches, validation
-from parley.operators.selection import chat_messages_base
+from parley.operators.selection import ChatSelection, chat_messages_base, resolve_chat
 from parley.plans import pipelines
 from parley.plans.storage import scratch_path
 from parley.sources import csv_export, landed
@@ -21,12 +21,11 @@ from parley.sources.archive import Archive
 from parley.streaming import channel_ingest, daily_activity
 
 
-def _chat(a: Archive, chat: str | None) -> str:
-    """The requested title, or the busiest chat's title when none is given."""
-    if chat is not None:
-        return chat
-    title = report.busiest_title(a.messages, a.chats)
-    return title if title is not None else ""
+def _chat(a: Archive, chat: str | None) -> ChatSelection:
+    """The chats titled ``chat``, or the busiest chat when no title is given, resolved once."""
+    if chat is None:
+        chat = report.busiest_title(a.messages, a.chats) or ""
+    return resolve_chat(a.chats, chat)
 
 
 # --- activity ------------------------------------------------------------------------------

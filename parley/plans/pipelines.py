@@ -16,13 +16,14 @@ outputs a later step reads are read back from storage, which also cuts their lin
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.operators import conversations, ingest, media, pseudonyms, report, validation
-from parley.operators.selection import chat_messages_base
-from parley.plans.storage import publish_table
+from parley.operators.selection import ChatArg, chat_messages_base, messages_of_title, resolve_chat
+from parley.plans.storage import cut_lineage, publish_table
 from parley.sources import csv_export
 from parley.sources.archive import Archive, table_path
 from parley.sources.object_store import publish_files
@@ -31,13 +32,22 @@ MANIFEST_SCHEMA = "table string, path string, rows bigint"
 
 
 def _publish_all(spark: SparkSession, out: str, tables: dict[str, DataFrame],
-                 partition_by: dict[str, list[str]] | None = None) -> DataFrame:
-    """Publish each table under ``out`` and return a manifest with its row count."""
-    entries = []
-    for name, df in tables.items():
+                 partition_by: dict[str, list[str]] | None = None, parallel: int = 1) -> DataFrame:
+    """Publish each table under ``out`` and return a manifest with its row count.
+
+    With ``parallel`` > 1 several tables are written at once from driver threads; Spark runs
+    their jobs side by side, which keeps the cluster busy when each table is small.
+    """
+    def publish(item):
+        name, df = item
         path = publish_table(df, table_path(out, name), (partition_by or {}).get(name))
-        rows = spark.read.parquet(path).count()
-        entries.append((name, path, rows))
+        return name, path, spark.read.parquet(path).count()
+
+    if parallel > 1:
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            entries = list(pool.map(publish, tables.items()))
+    else:
+        entries = [publish(item) for item in tables.items()]
     return spark.createDataFrame(entries, MANIFEST_SCHEMA)
 
 
@@ -67,16 +77,18 @@ def load_channel_history(spark: SparkSession, root: str, out: str, redownload: b
     }, {"messages": ["chat_id"]})
 
 
-def report_tables(messages: DataFrame, chats: DataFrame, users: DataFrame, pool: DataFrame,
-                  chat: str | None = None, seed: str = pseudonyms.DEFAULT_SEED,
-                  threshold: int = report.DEFAULT_THRESHOLD, anonymize: bool = True) -> tuple[dict, DataFrame]:
-    """The report tables of one chat (the busiest when ``chat`` is None) and the alias map.
+REPORT_COLUMNS = ("chat_id", "id", "sender_user_id", "send_date", "content_type", "message_text")
 
-    With ``anonymize`` the author names (and the chat title) are replaced by pseudonyms.
-    """
-    title = chat if chat is not None else (report.busiest_title(messages, chats) or "")
-    aliases = pseudonyms.alias_map(users, chats, pool, seed)
+
+def report_tables(messages: DataFrame, chats: DataFrame, users: DataFrame, aliases: DataFrame,
+                  chat: ChatArg, threshold: int = report.DEFAULT_THRESHOLD,
+                  anonymize: bool = True) -> dict[str, DataFrame]:
+    """The report tables of one chat; with ``anonymize`` author names and the chat title are
+    replaced by their aliases."""
     m, c, u = messages, chats, users
+    title = resolve_chat(chats, chat)
+    sizes = conversations.conversation_sizes(m, c, u, title)
+    answered = conversations.starter_responder(m, c, u, title)
     tables = {
         "chat_counts": report.chat_counts(m, c),
         "top_chats": report.top_chats(m, c),
@@ -93,39 +105,58 @@ def report_tables(messages: DataFrame, chats: DataFrame, users: DataFrame, pool:
         "sticker_leaders": report.content_type_leaders(m, c, u, title, "messageSticker", threshold),
         "author_text_lengths": report.author_text_lengths(m, c, u, title, threshold),
         "text_length_boxplot": report.text_length_boxplot(m, c, u, title, threshold),
-        "conversation_sizes": conversations.conversation_sizes(m, c, u, title),
-        "conversation_size_histogram": conversations.conversation_size_histogram(
-            conversations.conversation_sizes(m, c, u, title), below=105),
-        "conversation_stats": conversations.conversation_stats(conversations.conversation_sizes(m, c, u, title)),
+        "conversation_sizes": sizes,
+        "conversation_size_histogram": conversations.conversation_size_histogram(sizes, below=105),
+        "conversation_stats": conversations.conversation_stats(sizes),
         "opening_pair_counts": conversations.opening_pair_counts(conversations.opening_pairs(m, c, u, title)),
-        "starter_responder_counts": conversations.starter_responder_counts(
-            conversations.starter_responder(m, c, u, title)),
+        "starter_responder_counts": conversations.starter_responder_counts(answered),
         "starter_counts": conversations.starter_counts(conversations.daily_starters(m, c, u, title)),
-        "responder_counts": conversations.responder_counts(conversations.starter_responder(m, c, u, title)),
-        "unanswered_rate": conversations.unanswered_rate(conversations.starter_responder(m, c, u, title)),
+        "responder_counts": conversations.responder_counts(answered),
+        "unanswered_rate": conversations.unanswered_rate(answered),
     }
     if anonymize:
-        name_columns = {"name", "first", "second"}
         for key, df in list(tables.items()):
-            for col in name_columns & set(df.columns):
+            for col in {"name", "first", "second"} & set(df.columns):
                 df = pseudonyms.replace_names(df, aliases, col, pseudonyms.PERSON)
             if "chat_title" in df.columns:
                 df = pseudonyms.replace_names(df, aliases, "chat_title", pseudonyms.CHAT)
             tables[key] = df
         cm = chat_messages_base(m, c, u, title, ("chat_id", "id"))
         tables["messages_pseudonymized"] = pseudonyms.pseudonymize(cm, c, aliases)
-    return tables, aliases
+    return tables
+
+
+def _write_report(spark: SparkSession, messages: DataFrame, chats: DataFrame, users: DataFrame,
+                  words: DataFrame, out: str, private_out: str, chat: str | None, seed: str,
+                  threshold: int, anonymize: bool, parallel: int = 4) -> DataFrame:
+    """Write the alias map (apart), then the report tables of one chat.
+
+    The alias map is read back from storage and the chat's messages are materialised once in
+    shared scratch space, so the two dozen tables reuse them instead of re-deriving them.
+    """
+    aliases_table = pseudonyms.alias_map(users, chats, pseudonyms.load_alias_pool(words), seed)
+    _publish_all(spark, private_out, {"alias_map": aliases_table})
+    aliases = spark.read.parquet(table_path(private_out, "alias_map"))
+    title = chat if chat is not None else (report.busiest_title(messages, chats) or "")
+    selection = resolve_chat(chats, title)
+    base = cut_lineage(messages_of_title(messages.select(*REPORT_COLUMNS), chats, selection), spark, "report-base")
+    tables = report_tables(base, chats, users, aliases, selection, threshold, anonymize)
+    tables["chat_counts"] = report.chat_counts(messages, chats)
+    tables["top_chats"] = report.top_chats(messages, chats)
+    if anonymize:
+        for key in ("chat_counts", "top_chats"):
+            tables[key] = pseudonyms.replace_names(tables[key], aliases, "chat_title", pseudonyms.CHAT)
+    return _publish_all(spark, out, tables, parallel=parallel)
 
 
 def write_report_tables(spark: SparkSession, root: str, out: str, private_out: str,
                         chat: str | None = None, seed: str = pseudonyms.DEFAULT_SEED,
                         threshold: int = report.DEFAULT_THRESHOLD, anonymize: bool = True) -> DataFrame:
-    """Write every report table under ``out`` and the alias map under ``private_out``."""
+    """Write every report table of one chat (the busiest by default) under ``out`` and the alias
+    map under ``private_out``; returns the manifest."""
     a = Archive(spark, root)
-    pool = pseudonyms.load_alias_pool(a.alias_words)
-    tables, aliases = report_tables(a.messages, a.chats, a.users, pool, chat, seed, threshold, anonymize)
-    _publish_all(spark, private_out, {"alias_map": aliases})
-    return _publish_all(spark, out, tables)
+    return _write_report(spark, a.messages, a.chats, a.users, a.alias_words, out, private_out, chat, seed,
+                         threshold, anonymize)
 
 
 def group_history_report(spark: SparkSession, root: str, out: str, private_out: str,
@@ -135,10 +166,8 @@ def group_history_report(spark: SparkSession, root: str, out: str, private_out:
     load_group_history(spark, root, archive_out)
     a = Archive(spark, root)
     b = Archive(spark, archive_out)
-    pool = pseudonyms.load_alias_pool(a.alias_words)
-    tables, aliases = report_tables(b.messages, b.chats, b.users, pool, None, seed)
-    _publish_all(spark, private_out, {"alias_map": aliases})
-    return _publish_all(spark, f"{out.rstrip('/')}/report", tables)
+    return _write_report(spark, b.messages, b.chats, b.users, a.alias_words, f"{out.rstrip('/')}/report",
+                         private_out, None, seed, report.DEFAULT_THRESHOLD, True)
 
 
 def refresh_channels(spark: SparkSession, root: str, out: str, usernames: Sequence[str] | None = None,
