@@ -1,8 +1,9 @@
 """Approximate aggregates for groups too large to count exactly in memory.
 
-* ``approx_distinct_senders`` estimates distinct senders per chat and month with HyperLogLog++
-  (relative error 1%), and counts exactly every group whose estimate is small, where a sketch's
-  error would be visible; only those small groups pay for the exact distinct count.
+* ``approx_distinct_senders`` estimates distinct senders per chat and month with a DataSketches
+  HLL sketch (``lgConfigK`` 14, relative standard error about 0.8%; the sketch stays a compact
+  list while a group is small), and counts exactly every group whose estimate is small, where a
+  sketch's error would be visible; only those small groups pay for the exact distinct count.
 * ``approx_text_length_quantiles`` uses Spark's Greenwald-Khanna ``percentile_approx``, whose
   memory is bounded by its accuracy, not by the group size, so the busiest sender of the
   busiest chat costs no more than any other.
@@ -16,21 +17,21 @@ from pyspark.sql import functions as F
 from parley.functions import code_points, utc_month_start
 from parley.operators.selection import distinct_messages
 
-SENDER_SKETCH_RSD = 0.01
+SENDER_SKETCH_LG_K = 14
 # Groups with an estimate up to this many senders are counted exactly as well.
-EXACT_SENDERS_UP_TO = 1000
+EXACT_SENDERS_UP_TO = 200
 QUANTILE_ACCURACY = 10_000
 TEXT_TYPES = ("messageText", "text")
 
 
-def approx_distinct_senders(messages: DataFrame, rsd: float = SENDER_SKETCH_RSD,
+def approx_distinct_senders(messages: DataFrame, lg_k: int = SENDER_SKETCH_LG_K,
                             exact_up_to: int = EXACT_SENDERS_UP_TO) -> DataFrame:
     """Per (chat, UTC month): exact distinct messages and an estimate of distinct senders."""
     sel = (distinct_messages(messages.select("chat_id", "id", "sender_user_id", "send_date"))
            .select("chat_id", "id", "sender_user_id", utc_month_start(F.col("send_date")).alias("month")))
     sketch = sel.groupBy("chat_id", "month").agg(
         F.count("*").alias("n_messages"),
-        F.approx_count_distinct("sender_user_id", rsd).alias("estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("sender_user_id", lg_k)).alias("estimate"))
     small = sketch.where(F.col("estimate") <= exact_up_to).select("chat_id", "month")
     exact = (sel.join(small, ["chat_id", "month"], "left_semi")
              .select("chat_id", "month", "sender_user_id").distinct()
