@@ -5,11 +5,12 @@ Two definitions of a day are in use, as in the report this rebuilds:
 * sizes use a day that starts at 06:00 UTC (``shift_hours``);
 * starters and responders use the UTC calendar date and only messages from 07:00 (hour > 6).
 
-Within a day messages are ordered by ``(send_date, id, chat_id)``. The first author of a day is
-found with an ordered ``min_by`` aggregate and the responder with a second aggregate over the
-day's messages by other people, so no step sorts a whole day in one task; only the operators
-that must number every message (``daytime_messages``, ``collapse_starter``) use a window, and
-that window is partitioned by day (and chat), never by chat alone.
+Within a day messages are ordered by ``(send_date, id, chat_id)``. Starters and responders come
+from each author's first message of the day (an aggregate with map-side combining); the second
+message of a day from an aggregate over the messages after the first. No step sorts a whole day
+of messages in one task; only the operators that must number every message
+(``daytime_messages``, ``collapse_starter``) use a window over messages, partitioned by day (and
+chat), never by chat alone.
 """
 
 from __future__ import annotations
@@ -182,9 +183,17 @@ WHERE d.seq = 1 OR d.name <> s.name
 
 
 def _starter_responder(day: DataFrame, keys: list[str]) -> DataFrame:
-    openers = _openers(day, keys)
-    second = _first_after(day, openers, keys, other_author=True, out="second")
-    return openers.join(second, keys, "left").select(*keys, "first", "second")
+    """Starter and first responder per day in one pass over the messages.
+
+    Each author's first message of the day is an aggregate; the starter is the author whose
+    first message is earliest and the responder the author whose first message comes next,
+    necessarily someone else. Only the per-(day, author) rows are ranked, never the messages.
+    """
+    per_author = day.groupBy(*keys, "name").agg(F.min("k").alias("kmin"))
+    ranked = per_author.withColumn("r", F.row_number().over(Window.partitionBy(*keys).orderBy("kmin")))
+    return (ranked.where(F.col("r") <= 2).groupBy(*keys)
+            .agg(F.max(F.when(F.col("r") == 1, F.col("name"))).alias("first"),
+                 F.max(F.when(F.col("r") == 2, F.col("name"))).alias("second")))
 
 
 def starter_responder(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:

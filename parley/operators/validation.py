@@ -6,14 +6,15 @@ in some column; all of them are bad) and ``unknown_chat`` (no chats row).
 
 Copies are counted with aggregates, never by collecting a group: each row gets a tag, the first
 copy of each exact version is found with a ``min`` per version (map-side combined, so even one
-row copied a billion times is cheap), and versions per key come from a second aggregate. Rows
+row copied a billion times is cheap), and versions per key are counted over the version rows
+(one row per distinct version, never per copy). Rows
 are matched back to their version on ``(chat_id, id)`` plus a hash of the other columns and a
 null-safe comparison of every column; AQE splits the probe side if one key is hot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.sources.schemas import MESSAGE_COLUMNS
@@ -31,9 +32,8 @@ def archive_validation(messages: DataFrame, chats: DataFrame) -> DataFrame:
         null_key = null_key | F.col(c).isNull()
     keyed = rows.where(~null_key).withColumn("__h", F.xxhash64(*others))
 
-    versions = keyed.groupBy(*MESSAGE_COLUMNS, "__h").agg(F.min("__tag").alias("__first"))
-    per_key = versions.groupBy("chat_id", "id").agg(F.count("*").alias("__versions"))
-    versions = versions.join(per_key, ["chat_id", "id"])
+    versions = (keyed.groupBy(*MESSAGE_COLUMNS, "__h").agg(F.min("__tag").alias("__first"))
+                .withColumn("__versions", F.count("*").over(Window.partitionBy("chat_id", "id"))))
     v = versions.select(*[F.col(c).alias(f"v_{c}") for c in MESSAGE_COLUMNS], F.col("__h").alias("v_h"),
                         "__first", "__versions")
     cond = (keyed["chat_id"] == v["v_chat_id"]) & (keyed["id"] == v["v_id"]) & (keyed["__h"] == v["v_h"])
