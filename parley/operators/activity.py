@@ -332,3 +332,27 @@ def message_hour_weekday(messages: DataFrame, chats: DataFrame, users: DataFrame
 MESSAGE_HOUR_WEEKDAY_SQL = _KNOWN_SELECTION + """
 SELECT first_name, last_name, strftime(ts, '%H') AS hod, dayname(ts) AS dow, id FROM ks
 """
+
+
+def content_type_trend_by_chat(messages: DataFrame) -> DataFrame:
+    """Per chat, UTC month and content type: messages and their share of the chat's month.
+
+    Shows when a chat moved from text to photos, stickers or video. Null types are a group.
+    """
+    sel = distinct_messages(messages.select("chat_id", "id", "send_date", "content_type"))
+    cells = sel.groupBy("chat_id", utc_month_start(F.col("send_date")).alias("month"), "content_type").agg(
+        F.count("*").alias("n_messages"))
+    months = cells.groupBy("chat_id", "month").agg(F.sum("n_messages").alias("month_total"))
+    return (cells.join(months, ["chat_id", "month"])
+            .select("chat_id", "month", "content_type", "n_messages",
+                    percent_half_up(F.col("n_messages"), F.col("month_total")).alias("prop")))
+
+
+CONTENT_TYPE_TREND_BY_CHAT_SQL = """
+WITH sel AS (SELECT DISTINCT chat_id, id, send_date, content_type FROM messages),
+c AS (SELECT chat_id, CAST(date_trunc('month', send_date AT TIME ZONE 'UTC') AS DATE) AS month, content_type,
+             count(*) AS n_messages FROM sel GROUP BY ALL)
+SELECT chat_id, month, content_type, n_messages,
+       ((20000 * n_messages + sum(n_messages) OVER w) // (2 * sum(n_messages) OVER w)) / 100 AS prop
+FROM c WINDOW w AS (PARTITION BY chat_id, month)
+"""

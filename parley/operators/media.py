@@ -196,6 +196,26 @@ JOIN transfer_log t ON t.source = f.path AND t.kind = 'upload' AND t.status = 'o
 """
 
 
+def upload_lag(messages: DataFrame, log: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per chat: media messages uploaded so far and the approximate median and 90th percentile
+    of the hours from sending to the first successful upload.
+
+    A message's upload is the earliest successful ``upload`` transfer to its storage key.
+    Quantiles are ``percentile_approx`` (values that occur, ranks within ``n / accuracy``), whose
+    memory does not grow with the chat.
+    """
+    first_ok = (log.where((F.col("kind") == UPLOAD) & (F.col("status") == OK))
+                .groupBy("dest_key").agg(F.min("attempted_at").alias("uploaded_at")))
+    media_rows = (distinct_messages(messages.select("chat_id", "id", "send_date", "content_type", "metadata"))
+                  .where(F.col("content_type").isNotNull() & ~F.col("content_type").isin(*SETTLED_TYPES))
+                  .withColumn("dest_key", storage_key(F.col("chat_id"), F.col("id"), F.col("metadata"))))
+    lags = media_rows.join(first_ok, "dest_key").select(
+        "chat_id", ((F.unix_micros("uploaded_at") - F.unix_micros("send_date")) / 3.6e9).alias("lag_hours"))
+    q = lags.groupBy("chat_id").agg(F.count("*").alias("n_uploaded"),
+                                    F.percentile_approx("lag_hours", [0.5, 0.9], accuracy).alias("q"))
+    return q.select("chat_id", "n_uploaded", F.col("q")[0].alias("p50_lag_hours"), F.col("q")[1].alias("p90_lag_hours"))
+
+
 # --- migration -----------------------------------------------------------------------------
 
 def migration_plan(messages: DataFrame, host: str = DEFAULT_LEGACY_HOST) -> DataFrame:

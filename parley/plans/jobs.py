@@ -116,6 +116,10 @@ def keyword_trend_by_chat(spark: SparkSession, root: str,
     return activity.keyword_trend_by_chat(Archive(spark, root).messages, keywords)
 
 
+def content_type_trend_by_chat(spark: SparkSession, root: str) -> DataFrame:
+    return activity.content_type_trend_by_chat(Archive(spark, root).messages)
+
+
 # --- report --------------------------------------------------------------------------------
 
 def chat_counts(spark: SparkSession, root: str, pattern: str = "%") -> DataFrame:
@@ -316,6 +320,11 @@ def deletable_files(spark: SparkSession, root: str) -> DataFrame:
     return media.deletable_files(a.media_files, a.transfer_log)
 
 
+def upload_lag(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return media.upload_lag(a.messages, a.transfer_log)
+
+
 def migration_plan(spark: SparkSession, root: str, host: str = media.DEFAULT_LEGACY_HOST) -> DataFrame:
     return media.migration_plan(Archive(spark, root).messages, host)
 
