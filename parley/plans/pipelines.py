@@ -26,7 +26,7 @@ from parley.operators.selection import ChatArg, chat_messages_base, messages_of_
 from parley.plans.storage import cut_lineage, publish_table
 from parley.sources import csv_export
 from parley.sources.archive import Archive, table_path
-from parley.sources.object_store import publish_files
+from parley.sources.object_store import as_transfer_log, publish_files
 
 MANIFEST_SCHEMA = "table string, path string, rows bigint"
 
@@ -186,9 +186,7 @@ def refresh_channels(spark: SparkSession, root: str, out: str, usernames: Sequen
     if media_root and store_root and public_base:
         results = publish_files(plan, media_root, store_root, public_base)
         publish_table(results, table_path(out, "transfers"))
-        transfers = (spark.read.parquet(table_path(out, "transfers"))
-                     .select(F.lit(media.UPLOAD).alias("kind"), F.col("src").alias("source"), "dest_key", "status",
-                             "url", F.current_timestamp().alias("attempted_at")))
+        transfers = as_transfer_log(spark.read.parquet(table_path(out, "transfers")), media.UPLOAD)
     else:
         transfers = a.transfer_log
     updated = media.record_uploads(loaded.messages, transfers)
