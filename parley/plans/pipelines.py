@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from parley.operators import conversations, ingest, media, pseudonyms, report, validation
 from parley.operators.selection import ChatArg, chat_messages_base, messages_of_title, resolve_chat
-from parley.plans.storage import cut_lineage, publish_table
+from parley.plans.storage import cut_lineage, publish_table, remove_scratch
 from parley.sources import csv_export
 from parley.sources.archive import Archive, table_path
 from parley.sources.object_store import as_transfer_log, publish_files
@@ -139,14 +139,17 @@ def _write_report(spark: SparkSession, messages: DataFrame, chats: DataFrame, us
     aliases = spark.read.parquet(table_path(private_out, "alias_map"))
     title = chat if chat is not None else (report.busiest_title(messages, chats) or "")
     selection = resolve_chat(chats, title)
-    base = cut_lineage(messages_of_title(messages.select(*REPORT_COLUMNS), chats, selection), spark, "report-base")
+    base, base_path = cut_lineage(messages_of_title(messages.select(*REPORT_COLUMNS), chats, selection), spark,
+                                  "report-base")
     tables = report_tables(base, chats, users, aliases, selection, threshold, anonymize)
     tables["chat_counts"] = report.chat_counts(messages, chats)
     tables["top_chats"] = report.top_chats(messages, chats)
     if anonymize:
         for key in ("chat_counts", "top_chats"):
             tables[key] = pseudonyms.replace_names(tables[key], aliases, "chat_title", pseudonyms.CHAT)
-    return _publish_all(spark, out, tables, parallel=parallel)
+    manifest = _publish_all(spark, out, tables, parallel=parallel)
+    remove_scratch(spark, base_path)
+    return manifest
 
 
 def write_report_tables(spark: SparkSession, root: str, out: str, private_out: str,

@@ -74,8 +74,18 @@ def publish_table(df: DataFrame, target: str, partition_by: list[str] | None = N
     return target
 
 
-def cut_lineage(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
-    """Materialise ``df`` as a table in shared scratch space and read it back."""
+def cut_lineage(df: DataFrame, spark: SparkSession, purpose: str) -> tuple[DataFrame, str]:
+    """Materialise ``df`` as a table in shared scratch space and read it back.
+
+    Returns the re-read DataFrame and the folder, which the caller removes with
+    ``remove_scratch`` once nothing reads it any more.
+    """
     path = scratch_path(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this job created with ``cut_lineage`` in the same run."""
+    fs, p = _hadoop_fs(spark, path)
+    fs.delete(p, True)
