@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.operators import conversations, ingest, media, pseudonyms, report, validation
-from parley.operators.selection import ChatArg, chat_messages_base, messages_of_title, resolve_chat
-from parley.plans.storage import cut_lineage, publish_table, remove_scratch
+from parley.operators.selection import ChatArg, ChatSelection, chat_messages_base, messages_of_title, resolve_chat
+from parley.plans.storage import cut_lineage, publish_partitions, publish_table, remove_scratch
 from parley.sources import csv_export
 from parley.sources.archive import Archive, table_path
 from parley.sources.object_store import as_transfer_log, publish_files
+from parley.sources.schemas import MESSAGES
 
 MANIFEST_SCHEMA = "table string, path string, rows bigint"
 
@@ -80,6 +81,33 @@ def load_channel_history(spark: SparkSession, root: str, out: str, redownload: b
 REPORT_COLUMNS = ("chat_id", "id", "sender_user_id", "send_date", "content_type", "message_text")
 
 
+def update_archive_in_place(spark: SparkSession, archive: str, touched_ids: DataFrame, load) -> list[str]:
+    """Load landed rows into an archive stored partitioned by ``chat_id``, rewriting only the
+    partitions of the chats the batch touches (``touched_ids``, one column ``id``).
+
+    ``load(stored)`` applies the load rule to the touched chats' stored rows, which partition
+    pruning reads alone, so the work grows with the batch, not with the archive. Returns the
+    rewritten partition folders.
+    """
+    touched = ChatSelection(touched_ids)
+    stored = touched.apply(spark.read.schema(MESSAGES).parquet(archive))
+    return publish_partitions(load(stored), archive, "chat_id")
+
+
+def load_channel_history_in_place(spark: SparkSession, archive: str, posts: DataFrame,
+                                  redownload: bool = False) -> list[str]:
+    """Incremental channel load into a ``chat_id``-partitioned archive."""
+    touched = posts.select(F.col("channel_id").alias("id")).distinct()
+    return update_archive_in_place(spark, archive, touched,
+                                   lambda stored: ingest.channel_history_ingest(stored, posts, redownload))
+
+
+def load_group_history_in_place(spark: SparkSession, archive: str, pages: DataFrame) -> list[str]:
+    """Incremental group load into a ``chat_id``-partitioned archive (new messages only)."""
+    touched = pages.select(F.explode("messages.chat_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+    return update_archive_in_place(spark, archive, touched, lambda stored: ingest.group_history_ingest(stored, pages))
+
+
 def report_tables(messages: DataFrame, chats: DataFrame, users: DataFrame, aliases: DataFrame,
                   chat: ChatArg, threshold: int = report.DEFAULT_THRESHOLD,
                   anonymize: bool = True) -> dict[str, DataFrame]:

@@ -89,3 +89,36 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this job created with ``cut_lineage`` in the same run."""
     fs, p = _hadoop_fs(spark, path)
     fs.delete(p, True)
+
+
+def publish_partitions(df: DataFrame, target: str, column: str) -> list[str]:
+    """Replace only the ``column=<value>`` partitions of the table at ``target`` that ``df`` holds.
+
+    ``df`` is written, partitioned by ``column``, to a staging folder first; then each written
+    partition is moved into the table, the partition it replaces being moved into a hidden
+    ``_previous-<id>`` folder of the table (Spark's file sources skip names starting with ``_``).
+    Untouched partitions are not rewritten. Returns the published partition folder names.
+    """
+    spark = df.sparkSession
+    tag = uuid.uuid4().hex
+    base = target.rstrip("/")
+    staging = f"{base}/_staging-{tag}"
+    df.write.mode("errorifexists").partitionBy(column).parquet(staging)
+    fs, staging_path = _hadoop_fs(spark, staging)
+    jvm = spark.sparkContext._jvm
+    published = []
+    for status in fs.listStatus(staging_path):
+        name = status.getPath().getName()
+        if not status.isDirectory() or not name.startswith(f"{column}="):
+            continue
+        live = jvm.org.apache.hadoop.fs.Path(f"{base}/{name}")
+        if fs.exists(live):
+            aside = jvm.org.apache.hadoop.fs.Path(f"{base}/_previous-{tag}/{name}")
+            fs.mkdirs(aside.getParent())
+            if not fs.rename(live, aside):
+                raise RuntimeError(f"could not move {base}/{name} aside")
+        if not fs.rename(status.getPath(), live):
+            raise RuntimeError(f"could not publish partition {name}")
+        published.append(name)
+    fs.delete(staging_path, True)
+    return published

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from oracle import data_dir
+from oracle import data_dir, rows_of_spark
 from pyspark.sql import functions as F
 
-from parley.operators import media
+from parley.operators import ingest, media
 from parley.plans import pipelines
 from parley.sources.archive import Archive, table_path
 
@@ -58,3 +58,27 @@ def test_validation_splits_clean_and_quarantined(spark, scratch):
     assert manifest["messages"] + manifest["quarantine"] == a.messages.count()
     clean = spark.read.parquet(table_path(scratch, "messages"))
     assert clean.count() == clean.select("chat_id", "id").distinct().count()
+
+
+def test_in_place_loads_rewrite_only_touched_chats(spark, scratch):
+    root = data_dir("odd")
+    a = Archive(spark, root)
+    archive = os.path.join(scratch, "messages.parquet")
+    a.messages.write.partitionBy("chat_id").parquet(archive)
+    before = {n: sorted(os.listdir(os.path.join(archive, n))) for n in os.listdir(archive) if n.startswith("chat_id=")}
+
+    channels = {f"chat_id={r.channel_id}" for r in a.channel_posts.select("channel_id").distinct().collect()}
+    published = set(pipelines.load_channel_history_in_place(spark, archive, a.channel_posts))
+    assert published == channels
+    untouched = [n for n in before if n not in published]
+    assert untouched and all(sorted(os.listdir(os.path.join(archive, n))) == before[n] for n in untouched)
+    # Untouched partitions keep their stored rows as they were, exact repeats included.
+    after = spark.read.parquet(archive).select(*a.messages.columns).distinct()
+    assert rows_of_spark(after) == rows_of_spark(ingest.channel_history_ingest(a.messages, a.channel_posts))
+
+    group_chats = {f"chat_id={r.id}" for r in a.group_pages.select(F.explode("messages.chat_id").alias("id"))
+                   .distinct().collect()}
+    assert set(pipelines.load_group_history_in_place(spark, archive, a.group_pages)) == group_chats
+    final = spark.read.parquet(archive).select(*a.messages.columns).distinct()
+    expected = ingest.group_history_ingest(ingest.channel_history_ingest(a.messages, a.channel_posts), a.group_pages)
+    assert rows_of_spark(final) == rows_of_spark(expected)
