@@ -127,14 +127,6 @@ def _openers(day: DataFrame, keys: list[str]) -> DataFrame:
     return day.groupBy(*keys).agg(F.min("k").alias("k1"), F.min_by("name", "k").alias("first"))
 
 
-def _first_after(day: DataFrame, openers: DataFrame, keys: list[str], other_author: bool, out: str) -> DataFrame:
-    """Per day: author of the earliest message after the opener (by someone else if asked)."""
-    later = day.join(openers, keys).where(F.col("k") > F.col("k1"))
-    if other_author:
-        later = later.where(F.col("name") != F.col("first"))
-    return later.groupBy(*keys).agg(F.min_by("name", "k").alias(out))
-
-
 def daily_starters(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Per calendar date with daytime messages: the author of the first one."""
     return _openers(_daytime(messages, chats, users, chat), ["date"]).select("date", "first")
@@ -144,8 +136,11 @@ def opening_pairs(messages: DataFrame, chats: DataFrame, users: DataFrame, chat:
     """Authors of each day's first and second daytime message; ``second`` null for one message."""
     day = _daytime(messages, chats, users, chat)
     openers = _openers(day, ["date"])
-    second = _first_after(day, openers, ["date"], other_author=False, out="second")
-    return openers.join(second, "date", "left").select("date", "first", "second")
+    # Every daytime message beside its day's opener (one small row per day); the second message
+    # is the earliest one after the opener, null on a day with a single message.
+    return (day.join(openers, "date")
+            .groupBy("date").agg(F.min("first").alias("first"),
+                                 F.min_by("name", F.when(F.col("k") > F.col("k1"), F.col("k"))).alias("second")))
 
 
 OPENING_PAIRS_SQL = _DAYTIME + """
@@ -169,10 +164,11 @@ SELECT first, second, count(*) AS n FROM (""" + OPENING_PAIRS_SQL + """) WHERE s
 def collapse_starter(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """The opening daytime message of each day plus every message by someone other than its
     author; all later messages by the starter are dropped (A A B B A C keeps A B B C)."""
-    numbered = daytime_messages(messages, chats, users, chat)
-    starters = numbered.where(F.col("seq") == 1).select("date", F.col("name").alias("starter"))
-    return (numbered.join(starters, "date")
-            .where((F.col("seq") == 1) | (F.col("name") != F.col("starter")))
+    w = Window.partitionBy("date").orderBy("send_date", "id", "chat_id")
+    numbered = _daytime(messages, chats, users, chat).select(
+        "date", "chat_id", "id", "name", F.row_number().over(w).cast("long").alias("seq"),
+        F.first("name").over(w).alias("starter"))
+    return (numbered.where((F.col("seq") == 1) | (F.col("name") != F.col("starter")))
             .select("date", "seq", "chat_id", "id", "name"))
 
 
