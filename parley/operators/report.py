@@ -303,12 +303,18 @@ def text_length_boxplot(messages: DataFrame, chats: DataFrame, users: DataFrame,
     """Box-plot numbers of text length per active author: interpolated quartiles, 1.5 IQR
     whiskers, mean and message total.
 
-    Exact quantiles hold every distinct value of a group, so lengths are first counted by value
-    and passed with their frequency; the buffer is bounded by distinct lengths, not messages.
+    One aggregate counts messages per (name, content type, length); author totals, the length
+    frequencies and both quantile steps are read from it. Exact quantiles hold every distinct
+    value of a group, so they take the lengths with their frequency: the buffer is bounded by
+    distinct lengths, not by messages.
     """
-    texts, active = _active_text_lengths(messages, chats, users, chat, threshold)
-    freq = (texts.where(F.col("text_length").isNotNull())
-            .groupBy("name", "text_length").agg(F.count("*").alias("f")))
+    cells = _name_counts(messages, chats, users, chat,
+                         {"content_type": F.col("content_type"), "len": code_points(F.col("message_text"))},
+                         ("content_type", "message_text"))
+    active = _active_from_cells(cells, threshold)
+    freq = (cells.where((F.col("content_type") == "messageText") & F.col("len").isNotNull())
+            .groupBy("name", F.col("len").alias("text_length")).agg(F.sum("message_count").alias("f"))
+            .join(active.select("name"), "name", "left_semi"))
     stats = freq.groupBy("name").agg(
         F.percentile(F.col("text_length"), [0.25, 0.5, 0.75], F.col("f")).alias("q"),
         (F.sum(F.col("text_length") * F.col("f")) / F.sum("f")).alias("mean"))
