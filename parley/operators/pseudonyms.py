@@ -79,12 +79,14 @@ def rank_by_hash(names: DataFrame, seed: str) -> DataFrame:
 def alias_map(users: DataFrame, chats: DataFrame, pool: DataFrame, seed: str = DEFAULT_SEED) -> DataFrame:
     """``(kind, original, anonymized)`` for every person display name and chat title."""
     words = alias_words(pool)
-    size = words.select(F.count("*")).scalar()
-    ranked = rank_by_hash(names_to_alias(users, chats), seed)
+    # The pool size is one scalar subquery, projected once and read as a column below.
+    ranked = (rank_by_hash(names_to_alias(users, chats), seed)
+              .withColumn("__size", words.select(F.count("*")).scalar()))
+    size = F.col("__size")
     slot = F.pmod(F.col("rank") - 1, size) + 1
     lap = F.floor((F.col("rank") - 1) / size) + 1
     suffix = F.when(F.col("kind") == PERSON, F.lit(SUFFIXES[PERSON])).otherwise(F.lit(SUFFIXES[CHAT]))
-    with_slot = ranked.withColumn("pos", slot.cast("long")).withColumn("lap", lap.cast("long"))
+    with_slot = ranked.withColumn("pos", slot.cast("long")).withColumn("lap", lap.cast("long")).drop("__size")
     # The word list has a fixed size (it does not grow with the archive), so it is broadcast.
     return (with_slot.join(F.broadcast(words), "pos")
             .select("kind", "original",
