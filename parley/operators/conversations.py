@@ -278,3 +278,56 @@ SELECT first, count(*) FILTER (WHERE second IS NULL) AS n_single, count(*) AS n_
        round_even(100.0 * count(*) FILTER (WHERE second IS NULL) / count(*), 2) AS percent
 FROM sr GROUP BY ALL HAVING count(*) FILTER (WHERE second IS NULL) > 0
 """
+
+
+# --- conversations cut by inactivity -------------------------------------------------------
+
+DEFAULT_GAP_MINUTES = 120
+
+
+def gap_conversations(messages: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """Conversations of every chat cut by inactivity: a message more than ``gap_minutes`` after
+    the previous one (by ``send_date``, then ``id``) starts a new conversation.
+
+    Two levels keep a busy chat from landing in one task: sessions are first found inside each
+    (chat, UTC calendar day), with a window partitioned by day; then those per-day sessions, one
+    small row each, are chained across day boundaries per chat, where a day's first session joins
+    the previous day's last when the gap between them is small enough.
+    """
+    gap = F.lit(gap_minutes * 60 * 1_000_000)
+    rows = (distinct_messages(messages.select("chat_id", "id", "send_date", "sender_user_id"))
+            .withColumn("day", utc_date(F.col("send_date")))
+            .withColumn("t", F.unix_micros("send_date")))
+    in_day = Window.partitionBy("chat_id", "day").orderBy("t", "id")
+    flagged = rows.withColumn(
+        "starts", F.coalesce((F.col("t") - F.lag("t").over(in_day)) > gap, F.lit(True)).cast("int"))
+    local = (flagged.withColumn("local", F.sum("starts").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy("chat_id", "day", "local")
+             .agg(F.min("t").alias("start"), F.max("t").alias("end"), F.count("*").alias("n_messages"),
+                  F.min_by("sender_user_id", F.struct("t", "id")).alias("starter_user_id")))
+    in_chat = Window.partitionBy("chat_id").orderBy("start", "day", "local")
+    chained = local.withColumn(
+        "starts", F.coalesce((F.col("start") - F.lag("end").over(in_chat)) > gap, F.lit(True)).cast("int"))
+    numbered = chained.withColumn("conversation",
+                                  F.sum("starts").over(in_chat.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("chat_id", "conversation")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                 F.sum("n_messages").alias("n_messages"),
+                 F.min_by("starter_user_id", "start").alias("starter_user_id"))
+            .select("chat_id", F.col("conversation").cast("long").alias("conversation"),
+                    F.timestamp_micros("start").alias("start"), F.timestamp_micros("end").alias("end"),
+                    F.col("n_messages").cast("long").alias("n_messages"), "starter_user_id"))
+
+
+GAP_CONVERSATIONS_SQL = """
+WITH m AS (SELECT DISTINCT chat_id, id, send_date, sender_user_id FROM messages),
+f AS (SELECT *, CASE WHEN lag(send_date) OVER w IS NULL
+                       OR epoch_us(send_date) - epoch_us(lag(send_date) OVER w) > CAST({gap_minutes} AS BIGINT) * 60 * 1000000
+                     THEN 1 ELSE 0 END AS starts
+      FROM m WINDOW w AS (PARTITION BY chat_id ORDER BY send_date, id)),
+c AS (SELECT *, sum(starts) OVER (PARTITION BY chat_id ORDER BY send_date, id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS conversation FROM f)
+SELECT chat_id, CAST(conversation AS BIGINT) AS conversation, min(send_date) AS start, max(send_date) AS "end",
+       count(*) AS n_messages, arg_min(sender_user_id, (send_date, id)) AS starter_user_id
+FROM c GROUP BY chat_id, conversation
+"""

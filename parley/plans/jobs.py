@@ -267,6 +267,11 @@ def unanswered_rate(spark: SparkSession, root: str, chat: str | None = None) ->
     return conversations.unanswered_rate(starter_responder(spark, root, chat))
 
 
+def gap_conversations(spark: SparkSession, root: str,
+                      gap_minutes: int = conversations.DEFAULT_GAP_MINUTES) -> DataFrame:
+    return conversations.gap_conversations(Archive(spark, root).messages, gap_minutes)
+
+
 def starter_responder_all_chats(spark: SparkSession, root: str) -> DataFrame:
     a = Archive(spark, root)
     return conversations.starter_responder_all_chats(a.messages, a.users)

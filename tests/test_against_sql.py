@@ -21,7 +21,7 @@ from parley.streaming import daily_activity
 CHAT = "Velmar Open Chat"
 PARAMS = {"chat": CHAT, "threshold": 100, "keywords": list(A.DEFAULT_KEYWORDS), "pattern": "%", "k": 2,
           "day": "Friday", "ctype": "messagePhoto", "seed": "42", "host": "olddrive.example",
-          "titles": [CHAT], "usernames": ["x"]}
+          "titles": [CHAT], "usernames": ["x"], "gap_minutes": 120}
 
 CASES = {
     "chat_share": (jobs.chat_share, A.CHAT_SHARE_SQL, {}),
@@ -71,6 +71,7 @@ CASES = {
     "starter_counts": (jobs.starter_counts, C.STARTER_COUNTS_SQL, {"chat": CHAT}),
     "responder_counts": (jobs.responder_counts, C.RESPONDER_COUNTS_SQL, {"chat": CHAT}),
     "unanswered_rate": (jobs.unanswered_rate, C.UNANSWERED_RATE_SQL, {"chat": CHAT}),
+    "gap_conversations": (jobs.gap_conversations, C.GAP_CONVERSATIONS_SQL, {}),
     "starter_responder_all_chats": (jobs.starter_responder_all_chats, C.STARTER_RESPONDER_ALL_CHATS_SQL, {}),
     "load_alias_pool": (jobs.load_alias_pool, P.LOAD_ALIAS_POOL_SQL, {}),
     "alias_map": (jobs.alias_map, P.ALIAS_MAP_SQL, {}),

@@ -293,3 +293,15 @@ def test_wide_ids_survive(spark):
     users = spark.createDataFrame([(big, "W", "Id", None, None)], USERS)
     row = report.chat_messages(m, chats, users, "Wide").first()
     assert (row.id, row.chat_id, row.name) == (big, -1001234567890, "W Id")
+
+
+def test_gap_conversations_chain_across_midnight(spark):
+    m = msg(spark, [(1, ts("2022-03-07 22:00"), -1, 1, "messageText"), (2, ts("2022-03-07 23:30"), -1, 2, "messageText"),
+                    (3, ts("2022-03-08 01:00"), -1, 1, "messageText"), (4, ts("2022-03-08 04:01"), -1, 3, "messageText"),
+                    (5, ts("2022-03-08 04:01"), -1, 1, "messageText"), (5, ts("2022-03-08 04:01"), -1, 1, "messageText"),
+                    (1, ts("2022-03-08 04:30"), -2, 9, "text")])
+    got = [(r.chat_id, r.conversation, r.n_messages, r.starter_user_id, r.start, r.end)
+           for r in C.gap_conversations(m, gap_minutes=120).orderBy("chat_id", "conversation").collect()]
+    assert got == [(-2, 1, 1, 9, wall("2022-03-08 04:30"), wall("2022-03-08 04:30")),
+                   (-1, 1, 3, 1, wall("2022-03-07 22:00"), wall("2022-03-08 01:00")),
+                   (-1, 2, 2, 3, wall("2022-03-08 04:01"), wall("2022-03-08 04:01"))]
