@@ -356,3 +356,32 @@ SELECT chat_id, month, content_type, n_messages,
        ((20000 * n_messages + sum(n_messages) OVER w) // (2 * sum(n_messages) OVER w)) / 100 AS prop
 FROM c WINDOW w AS (PARTITION BY chat_id, month)
 """
+
+
+def author_retention(messages: DataFrame) -> DataFrame:
+    """Per chat and UTC month with messages: distinct authors, how many of them also wrote in the
+    chat the calendar month before, and that share (half up, 2 places).
+
+    Works on distinct (chat, month, sender) rows, a shuffle of those triples rather than of
+    messages; the previous month is an equi-join on (chat, sender, month), so a busy chat
+    spreads over its senders.
+    """
+    active = (messages.select("chat_id", "sender_user_id", utc_month_start(F.col("send_date")).alias("month"))
+              .distinct())
+    before = active.select("chat_id", "sender_user_id", F.add_months("month", 1).alias("month"),
+                           F.lit(1).alias("was_active"))
+    marked = active.join(before, ["chat_id", "sender_user_id", "month"], "left")
+    counts = marked.groupBy("chat_id", "month").agg(F.count("*").alias("active_authors"),
+                                                   F.count("was_active").alias("retained_authors"))
+    return counts.withColumn("prop", percent_half_up(F.col("retained_authors"), F.col("active_authors")))
+
+
+AUTHOR_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT chat_id, sender_user_id,
+                  CAST(date_trunc('month', send_date AT TIME ZONE 'UTC') AS DATE) AS month FROM messages)
+SELECT a.chat_id, a.month, count(*) AS active_authors, count(b.sender_user_id) AS retained_authors,
+       ((20000 * count(b.sender_user_id) + count(*)) // (2 * count(*))) / 100 AS prop
+FROM a LEFT JOIN a AS b ON b.chat_id = a.chat_id AND b.sender_user_id = a.sender_user_id
+                       AND b.month + INTERVAL 1 MONTH = a.month
+GROUP BY a.chat_id, a.month
+"""

@@ -120,6 +120,10 @@ def content_type_trend_by_chat(spark: SparkSession, root: str) -> DataFrame:
     return activity.content_type_trend_by_chat(Archive(spark, root).messages)
 
 
+def author_retention(spark: SparkSession, root: str) -> DataFrame:
+    return activity.author_retention(Archive(spark, root).messages)
+
+
 # --- report --------------------------------------------------------------------------------
 
 def chat_counts(spark: SparkSession, root: str, pattern: str = "%") -> DataFrame:

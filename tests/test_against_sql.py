@@ -42,6 +42,7 @@ CASES = {
     "weekday_hour_by_chat": (jobs.weekday_hour_by_chat, A.WEEKDAY_HOUR_BY_CHAT_SQL, {}),
     "keyword_trend_by_chat": (jobs.keyword_trend_by_chat, A.KEYWORD_TREND_BY_CHAT_SQL, {}),
     "content_type_trend_by_chat": (jobs.content_type_trend_by_chat, A.CONTENT_TYPE_TREND_BY_CHAT_SQL, {}),
+    "author_retention": (jobs.author_retention, A.AUTHOR_RETENTION_SQL, {}),
     "chat_counts": (jobs.chat_counts, R.CHAT_COUNTS_SQL, {}),
     "top_chats": (jobs.top_chats, R.TOP_CHATS_SQL, {}),
     "chat_messages": (jobs.chat_messages, R.CHAT_MESSAGES_SQL, {"chat": CHAT}),
