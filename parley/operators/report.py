@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from parley.functions import code_points, utc_day_index, utc_hour, utc_weekday_name, weekday_name_of_index
 from parley.operators.selection import (
+    MAX_INLINE_CHAT_IDS,
     ChatArg,
+    ChatSelection,
+    chats_titled,
     chat_messages_base,
     distinct_messages,
     messages_of_title,
@@ -58,16 +61,28 @@ FROM (""" + CHAT_COUNTS_SQL + """) ORDER BY message_count DESC, chat_title LIMIT
 """
 
 
+def _busiest(messages: DataFrame, chats: DataFrame, pattern: str) -> DataFrame:
+    per_chat = distinct_messages(messages.select("chat_id", "id")).groupBy("chat_id").agg(F.count("*").alias("n"))
+    titled = chats.where(F.col("title").like(pattern)).select(F.col("id").alias("chat_id"), F.col("title"))
+    return (per_chat.join(titled, "chat_id").groupBy("title").agg(F.sum("n").alias("n"))
+            .orderBy(F.desc("n"), F.asc("title")).select("title").limit(1))
+
+
 def busiest_title(messages: DataFrame, chats: DataFrame, pattern: str = "%") -> str | None:
     """Title of the busiest chat (ties by title), the one the report describes; ``None`` for an
     empty archive. Messages are counted per chat before titles are attached."""
-    per_chat = distinct_messages(messages.select("chat_id", "id")).groupBy("chat_id").agg(F.count("*").alias("n"))
-    titled = chats.where(F.col("title").like(pattern)).select(F.col("id").alias("chat_id"), F.col("title"))
-    row = (per_chat.join(titled, "chat_id").groupBy("title").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), F.asc("title")).select("title").first())
+    row = _busiest(messages, chats, pattern).first()
     return row["title"] if row else None
 
 
+def busiest_chat(messages: DataFrame, chats: DataFrame, pattern: str = "%") -> ChatSelection:
+    """The chats carrying the busiest title, title and ids found in one job."""
+    ids = chats.join(_busiest(messages, chats, pattern), "title").select("id", "title")
+    rows = ids.limit(MAX_INLINE_CHAT_IDS + 1).collect()
+    title = rows[0]["title"] if rows else ""
+    return ChatSelection(chats_titled(chats, title), title, [r["id"] for r in rows])
+
+
 # --- shared pieces -------------------------------------------------------------------------
 
 def _name_counts(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg,

@@ -37,9 +37,10 @@ class ChatSelection:
     on the fact table's scan; a larger set stays a DataFrame and is applied as a semi join.
     """
 
-    def __init__(self, chat_ids: DataFrame, title: str | None = None):
+    def __init__(self, chat_ids: DataFrame, title: str | None = None, ids: list[int] | None = None):
         self.title = title
-        ids = [r[0] for r in chat_ids.select("id").distinct().limit(MAX_INLINE_CHAT_IDS + 1).collect()]
+        if ids is None:
+            ids = [r[0] for r in chat_ids.select("id").distinct().limit(MAX_INLINE_CHAT_IDS + 1).collect()]
         self.ids = ids if len(ids) <= MAX_INLINE_CHAT_IDS else None
         self._frame = chat_ids.select(F.col("id").alias("chat_id")).distinct()
 

@@ -24,7 +24,7 @@ from parley.streaming import channel_ingest, daily_activity
 def _chat(a: Archive, chat: str | None) -> ChatSelection:
     """The chats titled ``chat``, or the busiest chat when no title is given, resolved once."""
     if chat is None:
-        chat = report.busiest_title(a.messages, a.chats) or ""
+        return report.busiest_chat(a.messages, a.chats)
     return resolve_chat(a.chats, chat)
 
 
