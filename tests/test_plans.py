@@ -75,3 +75,10 @@ def test_aliases_one_to_one_and_reversible(spark):
     assert amap.count() == amap.select("anonymized").distinct().count() == amap.select("kind", "original").distinct().count()
     back = pseudonyms.depseudonymize(amap)
     assert back.count() == amap.count()
+
+
+def test_default_chat_is_the_busiest(spark):
+    root = data_dir("odd")
+    busiest = jobs.top_chats(spark, root, k=1).first().chat_title
+    for job in (jobs.weekday_share, jobs.author_counts, jobs.starter_responder):
+        assert rows_of_spark(job(spark, root)) == rows_of_spark(job(spark, root, busiest))
