@@ -318,10 +318,11 @@ def text_length_boxplot(messages: DataFrame, chats: DataFrame, users: DataFrame,
     """Box-plot numbers of text length per active author: interpolated quartiles, 1.5 IQR
     whiskers, mean and message total.
 
-    One aggregate counts messages per (name, content type, length); author totals, the length
-    frequencies and both quantile steps are read from it. Exact quantiles hold every distinct
-    value of a group, so they take the lengths with their frequency: the buffer is bounded by
-    distinct lengths, not by messages.
+    One aggregate counts messages per (name, content type, length); author totals and the length
+    frequencies are read from it, and a second aggregate per author gives the quartiles, the mean
+    and the author's distinct lengths, from which the whiskers are picked. Exact quantiles hold
+    every distinct value of a group, so they take the lengths with their frequency: buffers are
+    bounded by distinct lengths, not by messages.
     """
     cells = _name_counts(messages, chats, users, chat,
                          {"content_type": F.col("content_type"), "len": code_points(F.col("message_text"))},
@@ -330,20 +331,19 @@ def text_length_boxplot(messages: DataFrame, chats: DataFrame, users: DataFrame,
     freq = (cells.where((F.col("content_type") == "messageText") & F.col("len").isNotNull())
             .groupBy("name", F.col("len").alias("text_length")).agg(F.sum("message_count").alias("f"))
             .join(active.select("name"), "name", "left_semi"))
+    # One aggregate per author: quartiles from the (length, frequency) pairs, the mean, and the
+    # author's distinct lengths, which the whiskers are picked from.
     stats = freq.groupBy("name").agg(
         F.percentile(F.col("text_length"), [0.25, 0.5, 0.75], F.col("f")).alias("q"),
-        (F.sum(F.col("text_length") * F.col("f")) / F.sum("f")).alias("mean"))
-    stats = stats.select("name", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                         F.col("q")[2].alias("q3"), "mean")
-    iqr = F.col("q3") - F.col("q1")
-    whiskers = (freq.join(stats.select("name", "q1", "q3"), "name")
-                .groupBy("name").agg(
-                    F.min(F.when(F.col("text_length") >= F.col("q1") - 1.5 * iqr, F.col("text_length")))
-                    .alias("whisker_low"),
-                    F.max(F.when(F.col("text_length") <= F.col("q3") + 1.5 * iqr, F.col("text_length")))
-                    .alias("whisker_high")))
-    return (stats.join(whiskers, "name").join(active, "name")
-            .select("name", "q1", "median", "q3", "whisker_low", "whisker_high", "mean",
+        (F.sum(F.col("text_length") * F.col("f")) / F.sum("f")).alias("mean"),
+        F.collect_list("text_length").alias("lengths"))
+    q1, q3 = F.col("q")[0], F.col("q")[2]
+    iqr = q3 - q1
+    low = F.array_min(F.filter("lengths", lambda x: x >= q1 - 1.5 * iqr))
+    high = F.array_max(F.filter("lengths", lambda x: x <= q3 + 1.5 * iqr))
+    return (stats.join(active, "name")
+            .select("name", q1.alias("q1"), F.col("q")[1].alias("median"), q3.alias("q3"),
+                    low.alias("whisker_low"), high.alias("whisker_high"), "mean",
                     F.col("user_message_count").alias("message_count")))
 
 
