@@ -82,3 +82,30 @@ def test_default_chat_is_the_busiest(spark):
     busiest = jobs.top_chats(spark, root, k=1).first().chat_title
     for job in (jobs.weekday_share, jobs.author_counts, jobs.starter_responder):
         assert rows_of_spark(job(spark, root)) == rows_of_spark(job(spark, root, busiest))
+
+
+def _window_partitions(plan_text: str) -> list[list[str]]:
+    """The partition columns of every Window node in a physical plan's text."""
+    import re
+    specs = []
+    for line in plan_text.splitlines():
+        if "Window [" not in line:
+            continue
+        parts = re.findall(r"\], \[([^\]]*)\], \[", line)
+        if parts:
+            specs.append([re.sub(r"#\d+L?", "", c).strip() for c in parts[0].split(",") if c.strip()])
+    return specs
+
+
+@pytest.mark.parametrize("job", [jobs.daytime_messages, jobs.collapse_starter, jobs.starter_responder,
+                                 jobs.gap_conversations, jobs.starter_responder_all_chats])
+def test_no_window_over_a_whole_chat(spark, job):
+    df = job(spark, data_dir("sf0.001"))
+    specs = _window_partitions(physical_plan(df))
+    assert specs, "expected a window in this plan"
+    if job is jobs.gap_conversations:
+        # Messages are windowed per (chat, day); only the per-day sessions are chained per chat.
+        assert ["chat_id", "day"] in specs
+        assert specs.count(["chat_id"]) == len(specs) - specs.count(["chat_id", "day"])
+    else:
+        assert ["chat_id"] not in specs
