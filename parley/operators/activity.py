@@ -342,10 +342,10 @@ def content_type_trend_by_chat(messages: DataFrame) -> DataFrame:
     sel = distinct_messages(messages.select("chat_id", "id", "send_date", "content_type"))
     cells = sel.groupBy("chat_id", utc_month_start(F.col("send_date")).alias("month"), "content_type").agg(
         F.count("*").alias("n_messages"))
-    months = cells.groupBy("chat_id", "month").agg(F.sum("n_messages").alias("month_total"))
-    return (cells.join(months, ["chat_id", "month"])
-            .select("chat_id", "month", "content_type", "n_messages",
-                    percent_half_up(F.col("n_messages"), F.col("month_total")).alias("prop")))
+    # A month has one row per content type, so its total is a sum over a handful of group rows.
+    month_total = F.sum("n_messages").over(Window.partitionBy("chat_id", "month"))
+    return cells.select("chat_id", "month", "content_type", "n_messages",
+                        percent_half_up(F.col("n_messages"), month_total).alias("prop"))
 
 
 CONTENT_TYPE_TREND_BY_CHAT_SQL = """
