@@ -109,3 +109,15 @@ def test_no_window_over_a_whole_chat(spark, job):
         assert specs.count(["chat_id"]) == len(specs) - specs.count(["chat_id", "day"])
     else:
         assert ["chat_id"] not in specs
+
+
+def test_large_chat_selections_use_a_semi_join(spark, monkeypatch):
+    from parley.operators import selection
+    root = data_dir("odd")
+    expected = rows_of_spark(jobs.chat_counts(spark, root))
+    expected_week = rows_of_spark(jobs.weekday_share(spark, root, CHAT))
+    monkeypatch.setattr(selection, "MAX_INLINE_CHAT_IDS", 0)
+    joined = jobs.chat_counts(spark, root)
+    assert "LeftSemi" in physical_plan(joined) or "BroadcastHashJoin" in physical_plan(joined)
+    assert rows_of_spark(joined) == expected
+    assert rows_of_spark(jobs.weekday_share(spark, root, CHAT)) == expected_week
