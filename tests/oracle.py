@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 
 import duckdb
 
-TABLES = ("messages", "chats", "users", "group_pages", "channel_posts", "chat_profiles",
-          "user_profiles", "media_files", "remote_files", "transfer_log", "alias_words")
-
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -19,10 +17,9 @@ def data_dir(scale: str) -> str:
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in sorted(glob.glob(os.path.join(root, "*.parquet"))):
+        table = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
