@@ -101,7 +101,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     prints, _ = cut_lineage(fingerprints(docs, shingle), docs.sparkSession, "fingerprints")
     values = prints.groupBy("fp").agg(F.min("doc_id").alias("first_doc"))
     # Each fingerprint is about to become 64 rows, so the few bytes that they take now are spread out.
-    spread = values.select("fp").repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    spread = values.select("fp").repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     roots = connected_components(fingerprint_links(spread)).withColumnRenamed("node", "fp")
     rooted = values.join(roots, "fp", "left").select("fp", "first_doc", F.coalesce("component", "fp").alias("component"))
     smallest = rooted.groupBy("component").agg(F.min("first_doc").alias("component_id"))
