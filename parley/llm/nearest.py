@@ -104,7 +104,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, queries_per_block
     def compare(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         found = [] if queries.empty or candidates.empty else list(tile_neighbours(
             np.stack(queries["embedding"]), queries["vec_id"].to_numpy(), np.stack(candidates["vector"]), candidates["other_id"].to_numpy(), k))
-        return pd.DataFrame({"query_id": [q for q, _, _ in found], "ids": [i for _, i, _ in found], "scores": [s for _, _, s in found]})
+        return pd.DataFrame(found, columns=["query_id", "ids", "scores"], dtype=object).astype({"query_id": "int64"})
 
     def merge(key: tuple, tiles: pd.DataFrame) -> pd.DataFrame:
         best: dict[int, float] = {}
