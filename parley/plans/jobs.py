@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parley.operators import activity, conversations, ingest, media, pseudonyms, report, sketches, validation
 from parley.operators.selection import ChatSelection, chat_messages_base, resolve_chat
 from parley.plans import pipelines
-from parley.plans.storage import scratch_path
+from parley.plans.storage import scratch_path, stream_source
 from parley.sources import csv_export, landed
 from parley.sources.archive import Archive
 from parley.streaming import channel_ingest, daily_activity
@@ -460,16 +460,18 @@ def stream_ingest(spark: SparkSession, root: str, out: str | None = None,
     """Stream the landed ``channel_posts`` files under ``root`` into the archive."""
     base = out or scratch_path(spark, "stream-ingest")
     a = Archive(spark, root)
-    return channel_ingest.stream_ingest(spark, root, a.messages, f"{base}/reduced", f"{base}/checkpoint",
-                                        files_per_trigger, glob="channel_posts.parquet")
+    landing, glob = stream_source(spark, f"{root.rstrip('/')}/channel_posts.parquet")
+    return channel_ingest.stream_ingest(spark, landing, a.messages, f"{base}/reduced", f"{base}/checkpoint",
+                                        files_per_trigger, glob)
 
 
 def daily_activity_stream(spark: SparkSession, root: str, out: str | None = None,
                           files_per_trigger: int = 100) -> DataFrame:
     """Stream the ``messages`` files under ``root`` into running per-day counts."""
     base = out or scratch_path(spark, "daily-activity")
-    return daily_activity.daily_activity_stream(spark, root, f"{base}/counts", f"{base}/checkpoint",
-                                                files_per_trigger, glob="messages.parquet")
+    source, glob = stream_source(spark, f"{root.rstrip('/')}/messages.parquet")
+    return daily_activity.daily_activity_stream(spark, source, f"{base}/counts", f"{base}/checkpoint",
+                                                files_per_trigger, glob)
 
 
 def report_tables(spark: SparkSession, root: str, out: str | None = None, chat: str | None = None,

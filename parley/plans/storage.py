@@ -49,6 +49,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stream_source(spark: SparkSession, table: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for reading a table as a file stream.
+
+    A table stored as a folder is that folder; one stored as a single file is found by its name.
+    """
+    fs, path = _hadoop_fs(spark, table)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        return table.rpartition("/")[0], table.rpartition("/")[2]
+    return table, None
+
+
 def publish_table(df: DataFrame, target: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> str:
     """Write ``df`` next to ``target``, then move it into place; returns ``target``.
@@ -59,6 +70,8 @@ def publish_table(df: DataFrame, target: str, partition_by: list[str] | None = N
     spark = df.sparkSession
     tag = uuid.uuid4().hex
     staging = f"{target.rstrip('/')}.staging-{tag}"
+    if partition_by:  # about one file for a small partition, several for a large one
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -103,7 +116,7 @@ def publish_partitions(df: DataFrame, target: str, column: str) -> list[str]:
     tag = uuid.uuid4().hex
     base = target.rstrip("/")
     staging = f"{base}/_staging-{tag}"
-    df.write.mode("errorifexists").partitionBy(column).parquet(staging)
+    df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(staging)
     fs, staging_path = _hadoop_fs(spark, staging)
     jvm = spark.sparkContext._jvm
     published = []

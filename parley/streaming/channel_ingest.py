@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from parley.functions import utc_instant
 from parley.operators.ingest import DEFAULT_FLOOR, KEY, finish_versions, merge_messages, reduce_versions
 from parley.sources.landed import parse_channel_messages
-from parley.sources.schemas import CHANNEL_POSTS
+from parley.operators.selection import distinct_messages
+from parley.plans.storage import path_exists
+from parley.sources.schemas import CHANNEL_POSTS, MESSAGE_COLUMNS
 
 
 def start_reduction(spark: SparkSession, landing: str, reduced_out: str, checkpoint: str,
@@ -66,5 +68,10 @@ def stream_ingest(spark: SparkSession, landing: str, messages: DataFrame, reduce
 
 
 def archive_from_reduction(spark: SparkSession, messages: DataFrame, reduced_out: str) -> DataFrame:
-    """Merge the stored archive with everything the stream has reduced so far."""
+    """Merge the stored archive with everything the stream has reduced so far.
+
+    Before anything has landed that is the stored archive, one row per message.
+    """
+    if not path_exists(spark, reduced_out):
+        return distinct_messages(messages.select(*MESSAGE_COLUMNS))
     return merge_messages(messages, finish_versions(latest_reduction(spark, reduced_out)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.functions import utc_day_start
+from parley.plans.storage import path_exists
 from parley.sources.schemas import MESSAGES
 
 DAY_SHIFT_HOURS = 6
@@ -39,7 +40,9 @@ def start_daily_counts(spark: SparkSession, source: str, out: str, checkpoint: s
 
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The newest count of every (chat, day) over all written micro-batches."""
+    """The newest count of every (chat, day) over all written micro-batches, none before the first."""
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], "chat_id long, day_start timestamp, n_messages long")
     parts = spark.read.parquet(out)
     newest = parts.groupBy("chat_id", "day_start").agg(F.max(F.struct("batch", "n_messages")).alias("v"))
     return newest.select("chat_id", "day_start", F.col("v.n_messages").alias("n_messages"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from oracle import data_dir, rows_of_spark
 from pyspark.sql import functions as F
 
 from parley.operators import conversations, ingest
+from parley.plans import jobs
 from parley.sources.archive import Archive
 from parley.streaming import channel_ingest, daily_activity
 
@@ -69,3 +71,26 @@ def test_daily_counts_resume_without_double_counting(spark, scratch):
                 .select("chat_id", (F.to_utc_timestamp(F.col("date").cast("timestamp"), F.current_timezone())
                                     + F.expr("INTERVAL 6 HOURS")).alias("day_start"), "n_messages"))
     assert rows_of_spark(got) == rows_of_spark(expected)
+
+
+@pytest.mark.parametrize("layout", ["file", "folder", "by chat"])
+def test_streams_read_every_layout(spark, scratch, layout):
+    root = data_dir("odd")
+    expected = rows_of_spark(jobs.daily_activity_stream(spark, root)), rows_of_spark(jobs.stream_ingest(spark, root))
+    if layout != "file":
+        a = Archive(spark, root)
+        a.channel_posts.repartition(4).write.parquet(f"{scratch}/channel_posts.parquet")
+        by = ["chat_id"] if layout == "by chat" else []
+        a.messages.repartition(3).write.partitionBy(*by).parquet(f"{scratch}/messages.parquet")
+        root = scratch
+    counts = jobs.daily_activity_stream(spark, root, f"{scratch}/out-counts")
+    again = jobs.daily_activity_stream(spark, root, f"{scratch}/out-counts")
+    assert rows_of_spark(counts) == rows_of_spark(again) == expected[0] != []
+    assert rows_of_spark(jobs.stream_ingest(spark, root)) == expected[1]
+
+
+def test_streams_before_anything_has_landed(spark, scratch):
+    messages = Archive(spark, data_dir("odd")).messages
+    assert daily_activity.current_counts(spark, f"{scratch}/none").count() == 0
+    stored = channel_ingest.archive_from_reduction(spark, messages, f"{scratch}/none")
+    assert stored.count() == messages.select("chat_id", "id").distinct().count()
