@@ -39,12 +39,11 @@ WHO = ("username", "first_name", "last_name")
 def with_share(counts: DataFrame, count_col: str = "message_count", out: str = "prop") -> DataFrame:
     """Add ``prop``: each row's percentage of the summed counts, rounded half up to 2 places.
 
-    ``counts`` is already aggregated (one row per group: weekday, month, type, sender...), so the
-    total is a sum over those group rows in one window; the messages themselves are never
-    gathered, and the selection is computed once rather than again for a separate total.
+    ``counts`` is already aggregated (one row per group: weekday, month, type, sender...). The
+    total is one aggregated row that is attached as a column, so no task gathers the group rows;
+    Spark runs the shuffle that both need once.
     """
-    total = F.sum(count_col).over(Window.partitionBy())
-    return (counts.withColumn("__total", total)
+    return (counts.withColumn("__total", counts.select(F.sum(count_col)).scalar())
             .withColumn(out, percent_half_up(F.col(count_col), F.col("__total")))
             .drop("__total"))
 
@@ -115,10 +114,9 @@ FROM sel GROUP BY ALL
 
 def keyword_trend_by_chat(messages: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Per chat and UTC month: messages, messages mentioning any keyword, and their share."""
-    sel = distinct_messages(messages.select("chat_id", "id", "send_date", "message_text"))
-    hit = contains_any(F.col("message_text"), keywords)
+    sel = distinct_messages(messages.select("chat_id", "id", "send_date", contains_any(F.col("message_text"), keywords).alias("hit")))
     counts = sel.groupBy("chat_id", utc_month_start(F.col("send_date")).alias("month")).agg(
-        F.count("*").alias("n_messages"), F.count(F.when(hit, 1)).alias("n_matching"))
+        F.count("*").alias("n_messages"), F.count(F.when(F.col("hit"), 1)).alias("n_matching"))
     return counts.withColumn("prop", percent_half_up(F.col("n_matching"), F.col("n_messages")))
 
 
@@ -137,9 +135,9 @@ FROM k GROUP BY ALL
 
 def _chat_share_by(messages: DataFrame, chats: DataFrame, chat: ChatArg, keys: dict[str, Column],
                    columns: Sequence[str] = ("send_date",), where: Column | None = None) -> DataFrame:
-    sel = messages_of_title(messages.select("chat_id", "id", *columns), chats, chat)
     if where is not None:
-        sel = sel.where(where)
+        messages = messages.where(where)
+    sel = messages_of_title(messages.select("chat_id", "id", *columns), chats, chat)
     counts = sel.groupBy(*[c.alias(k) for k, c in keys.items()]).agg(F.count("*").alias("message_count"))
     return with_share(counts).orderBy(F.desc("message_count"), *[F.asc_nulls_last(k) for k in keys])
 
@@ -195,7 +193,6 @@ def keyword_month_share(messages: DataFrame, chats: DataFrame, chat: ChatArg,
                         keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Messages mentioning any keyword per UTC month name in one chat; the total is the matches."""
     return _chat_share_by(messages, chats, chat, {"month": utc_month_name(F.col("send_date"))},
-                          columns=("send_date", "message_text"),
                           where=contains_any(F.col("message_text"), keywords))
 
 
@@ -288,12 +285,17 @@ USER_MONTH_RANKED_SQL = _RANKED.replace("{key_expr}", "monthname(ts)").replace("
 USER_CONTENT_TYPE_RANKED_SQL = _RANKED.replace("{key_expr}", "content_type").replace("{key}", "content_type")
 
 
+def _text_lengths(messages: DataFrame, chats: DataFrame, chat: ChatArg) -> DataFrame:
+    """Text messages with their length; texts are measured at the scan and go no further."""
+    texts = messages.where(F.col("content_type") == "messageText").withColumn("text_length", code_points(F.col("message_text")))
+    return _known_selection(texts, chats, chat, ("text_length",))
+
+
 def text_lengths(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Code-point length of every ``messageText`` message in one chat, with its author."""
-    sel = (_known_selection(messages, chats, chat, ("content_type", "message_text"))
-           .where(F.col("content_type") == "messageText"))
+    sel = _text_lengths(messages, chats, chat)
     return (sel.join(users.select(F.col("id").alias("sender_user_id"), *WHO), "sender_user_id")
-            .select("first_name", "last_name", "username", code_points(F.col("message_text")).alias("text_length")))
+            .select("first_name", "last_name", "username", "text_length"))
 
 
 TEXT_LENGTHS_SQL = _KNOWN_SELECTION + """
@@ -304,10 +306,8 @@ FROM ks WHERE content_type = 'messageText'
 
 def avg_text_length(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Mean text length per person (first, last, username; namesakes merge), longest first."""
-    sel = (_known_selection(messages, chats, chat, ("content_type", "message_text"))
-           .where(F.col("content_type") == "messageText")
-           .select("sender_user_id", code_points(F.col("message_text")).alias("len")))
-    per_sender = sel.groupBy("sender_user_id").agg(F.sum("len").alias("s"), F.count("len").alias("c"))
+    per_sender = _text_lengths(messages, chats, chat).groupBy("sender_user_id").agg(
+        F.sum("text_length").alias("s"), F.count("text_length").alias("c"))
     per_person = (per_sender.join(users.select(F.col("id").alias("sender_user_id"), *WHO), "sender_user_id")
                   .groupBy("first_name", "last_name", "username")
                   .agg(F.try_divide(F.sum("s"), F.sum("c")).alias("av")))

@@ -162,8 +162,9 @@ def record_uploads(messages: DataFrame, log: DataFrame) -> DataFrame:
     archive = distinct_messages(messages)
     eligible = (F.col("uploaded").isNull() & F.col("content_type").isNotNull()
                 & ~F.col("content_type").isin(*SETTLED_TYPES))
-    keyed = archive.withColumn("dest_key", F.when(eligible, storage_key(F.col("chat_id"), F.col("id"),
-                                                                          F.col("metadata"))))
+    # Messages that cannot have an upload get a key of their own, which no transfer has, instead of sharing a null.
+    keyed = archive.withColumn("dest_key", F.when(eligible, storage_key(F.col("chat_id"), F.col("id"), F.col("metadata")))
+                               .otherwise(F.concat_ws("/", F.lit("-"), "chat_id", "id")))
     out = keyed.join(urls, "dest_key", "left")
     return out.select(*[F.coalesce(F.col("new_url"), F.col("uploaded")).alias("uploaded") if c == "uploaded"
                         else F.col(c) for c in archive.columns])
@@ -206,9 +207,9 @@ def upload_lag(messages: DataFrame, log: DataFrame, accuracy: int = 10_000) -> D
     """
     first_ok = (log.where((F.col("kind") == UPLOAD) & (F.col("status") == OK))
                 .groupBy("dest_key").agg(F.min("attempted_at").alias("uploaded_at")))
-    media_rows = (distinct_messages(messages.select("chat_id", "id", "send_date", "content_type", "metadata"))
-                  .where(F.col("content_type").isNotNull() & ~F.col("content_type").isin(*SETTLED_TYPES))
-                  .withColumn("dest_key", storage_key(F.col("chat_id"), F.col("id"), F.col("metadata"))))
+    media_rows = (messages.where(F.col("content_type").isNotNull() & ~F.col("content_type").isin(*SETTLED_TYPES))
+                  .select("chat_id", "send_date", storage_key(F.col("chat_id"), F.col("id"), F.col("metadata")).alias("dest_key"))
+                  .distinct())
     lags = media_rows.join(first_ok, "dest_key").select(
         "chat_id", ((F.unix_micros("uploaded_at") - F.unix_micros("send_date")) / 3.6e9).alias("lag_hours"))
     q = lags.groupBy("chat_id").agg(F.count("*").alias("n_uploaded"),
@@ -281,11 +282,12 @@ FROM media_files s LEFT JOIN remote_files d ON d.folder = s.folder AND d.name =
 def chat_coverage(messages: DataFrame, chats: DataFrame) -> DataFrame:
     """Per chat with messages: first and last send date and counts of messages, media
     references (any non-null metadata) and uploads."""
-    per_chat = (distinct_messages(messages.select("chat_id", "id", "send_date", "metadata", "uploaded"))
+    per_chat = (distinct_messages(messages.select("chat_id", "id", "send_date", F.col("metadata").isNotNull().alias("has_media"),
+                                                 F.col("uploaded").isNotNull().alias("is_uploaded")))
                 .groupBy("chat_id").agg(
                     F.min("send_date").alias("min_date"), F.max("send_date").alias("max_date"),
-                    F.count("*").alias("message_count"), F.count("metadata").alias("media_count"),
-                    F.count("uploaded").alias("uploaded_count")))
+                    F.count("*").alias("message_count"), F.count_if("has_media").alias("media_count"),
+                    F.count_if("is_uploaded").alias("uploaded_count")))
     return (chats.select(F.col("id"), "username")
             .join(per_chat.withColumnRenamed("chat_id", "id"), "id")
             .select("id", "username", "min_date", "max_date", "message_count", "media_count", "uploaded_count")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from parley.functions import code_points, utc_day_index, utc_hour, utc_weekday_name, weekday_name_of_index
 from parley.operators.selection import (
-    MAX_INLINE_CHAT_IDS,
     ChatArg,
     ChatSelection,
     chats_titled,
@@ -76,11 +75,9 @@ def busiest_title(messages: DataFrame, chats: DataFrame, pattern: str = "%") ->
 
 
 def busiest_chat(messages: DataFrame, chats: DataFrame, pattern: str = "%") -> ChatSelection:
-    """The chats carrying the busiest title, title and ids found in one job."""
-    ids = chats.join(_busiest(messages, chats, pattern), "title").select("id", "title")
-    rows = ids.limit(MAX_INLINE_CHAT_IDS + 1).collect()
-    title = rows[0]["title"] if rows else ""
-    return ChatSelection(chats_titled(chats, title), title, [r["id"] for r in rows])
+    """The chats carrying the busiest title."""
+    title = busiest_title(messages, chats, pattern) or ""
+    return ChatSelection(chats_titled(chats, title), title)
 
 
 # --- shared pieces -------------------------------------------------------------------------
@@ -286,12 +283,17 @@ FROM cm JOIN active USING (name) WHERE content_type = {ctype} GROUP BY name, con
 """
 
 
+def _with_text_length(messages: DataFrame) -> DataFrame:
+    """``text_length`` of text messages, null for others; texts are measured at the scan and go no further."""
+    return messages.withColumn("text_length", F.when(F.col("content_type") == "messageText", code_points(F.col("message_text"))))
+
+
 def _active_text_lengths(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg,
                          threshold: int) -> tuple[DataFrame, DataFrame]:
     active = _active(messages, chats, users, chat, threshold)
-    texts = (chat_messages_base(messages, chats, users, chat, ("chat_id", "id", "content_type", "message_text"))
-             .where(F.col("content_type") == "messageText")
-             .select("chat_id", "id", "name", code_points(F.col("message_text")).alias("text_length")))
+    texts = (chat_messages_base(_with_text_length(messages).where(F.col("content_type") == "messageText"), chats, users, chat,
+                                ("chat_id", "id", "text_length"))
+             .select("chat_id", "id", "name", "text_length"))
     return texts.join(active, "name"), active
 
 
@@ -318,18 +320,16 @@ def text_length_boxplot(messages: DataFrame, chats: DataFrame, users: DataFrame,
     """Box-plot numbers of text length per active author: interpolated quartiles, 1.5 IQR
     whiskers, mean and message total.
 
-    One aggregate counts messages per (name, content type, length); author totals and the length
+    One aggregate counts messages per (name, text length); author totals and the length
     frequencies are read from it, and a second aggregate per author gives the quartiles, the mean
     and the author's distinct lengths, from which the whiskers are picked. Exact quantiles hold
     every distinct value of a group, so they take the lengths with their frequency: buffers are
     bounded by distinct lengths, not by messages.
     """
-    cells = _name_counts(messages, chats, users, chat,
-                         {"content_type": F.col("content_type"), "len": code_points(F.col("message_text"))},
-                         ("content_type", "message_text"))
+    cells = _name_counts(_with_text_length(messages), chats, users, chat, {"text_length": F.col("text_length")}, ("text_length",))
     active = _active_from_cells(cells, threshold)
-    freq = (cells.where((F.col("content_type") == "messageText") & F.col("len").isNotNull())
-            .groupBy("name", F.col("len").alias("text_length")).agg(F.sum("message_count").alias("f"))
+    freq = (cells.where(F.col("text_length").isNotNull())
+            .groupBy("name", "text_length").agg(F.sum("message_count").alias("f"))
             .join(active.select("name"), "name", "left_semi"))
     # One aggregate per author: quartiles from the (length, frequency) pairs, the mean, and the
     # author's distinct lengths, which the whiskers are picked from.

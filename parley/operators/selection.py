@@ -5,9 +5,8 @@
 * ``chat_messages_base`` – those messages from senders with a users row, with display name,
   the base table of the report.
 
-The chat filter is resolved against the ``chats`` dimension first. When it yields a bounded
-number of ids they become an ``IN`` literal, which Catalyst pushes into the Parquet scan of the
-fact table (row-group and partition pruning); past that bound a semi join is used instead.
+Chats are chosen by a semi join with the ``chats`` dimension, whatever their number. On an archive
+partitioned by ``chat_id`` Spark prunes the partitions by the join's ids at run time.
 """
 
 from __future__ import annotations
@@ -17,9 +16,6 @@ from pyspark.sql import functions as F
 
 from parley.functions import display_name
 
-# Largest id list that is inlined into the scan filter; beyond it a semi join takes over.
-MAX_INLINE_CHAT_IDS = 10_000
-
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per ``(chat_id, id)``.
@@ -31,25 +27,14 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 class ChatSelection:
-    """A set of chats resolved once against the chats dimension.
-
-    Up to ``MAX_INLINE_CHAT_IDS`` ids are kept as a literal list, which becomes an ``IN`` filter
-    on the fact table's scan; a larger set stays a DataFrame and is applied as a semi join.
-    """
+    """A set of chats (one column ``id``), with the title they share if they were chosen by it."""
 
-    def __init__(self, chat_ids: DataFrame, title: str | None = None, ids: list[int] | None = None):
+    def __init__(self, chat_ids: DataFrame, title: str | None = None):
         self.title = title
-        if ids is None:
-            ids = [r[0] for r in chat_ids.select("id").distinct().limit(MAX_INLINE_CHAT_IDS + 1).collect()]
-        self.ids = ids if len(ids) <= MAX_INLINE_CHAT_IDS else None
         self._frame = chat_ids.select(F.col("id").alias("chat_id")).distinct()
 
     def apply(self, messages: DataFrame) -> DataFrame:
-        if self.ids is None:
-            return messages.join(self._frame, "chat_id", "left_semi")
-        if not self.ids:
-            return messages.where(F.lit(False))
-        return messages.where(F.col("chat_id").isin(self.ids))
+        return messages.join(self._frame, "chat_id", "left_semi")
 
 
 # A chat title, or chats already resolved from one.

@@ -17,28 +17,20 @@ from pyspark.sql import functions as F
 from parley.functions import code_points, utc_month_start
 from parley.operators.selection import distinct_messages
 
-SENDER_SKETCH_LG_K = 14
-# Groups with an estimate up to this many senders are counted exactly as well.
-EXACT_SENDERS_UP_TO = 200
 QUANTILE_ACCURACY = 10_000
 TEXT_TYPES = ("messageText", "text")
 
 
-def approx_distinct_senders(messages: DataFrame, lg_k: int = SENDER_SKETCH_LG_K,
-                            exact_up_to: int = EXACT_SENDERS_UP_TO) -> DataFrame:
-    """Per (chat, UTC month): exact distinct messages and an estimate of distinct senders."""
-    sel = (distinct_messages(messages.select("chat_id", "id", "sender_user_id", "send_date"))
-           .select("chat_id", "id", "sender_user_id", utc_month_start(F.col("send_date")).alias("month")))
-    sketch = sel.groupBy("chat_id", "month").agg(
-        F.count("*").alias("n_messages"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("sender_user_id", lg_k)).alias("estimate"))
-    small = sketch.where(F.col("estimate") <= exact_up_to).select("chat_id", "month")
-    exact = (sel.join(small, ["chat_id", "month"], "left_semi")
-             .select("chat_id", "month", "sender_user_id").distinct()
-             .groupBy("chat_id", "month").agg(F.count("sender_user_id").alias("exact")))
-    return (sketch.join(exact, ["chat_id", "month"], "left")
-            .select("chat_id", "month", "n_messages",
-                    F.coalesce(F.col("exact"), F.col("estimate")).cast("long").alias("senders")))
+def approx_distinct_senders(messages: DataFrame) -> DataFrame:
+    """Per (chat, UTC month): distinct messages and distinct senders.
+
+    Messages are counted per sender first, which combines before the shuffle, so the number of
+    senders comes exact and without a sketch.
+    """
+    per_sender = (distinct_messages(messages.select("chat_id", "id", "sender_user_id", "send_date"))
+                  .groupBy("chat_id", utc_month_start(F.col("send_date")).alias("month"), "sender_user_id")
+                  .agg(F.count("*").alias("n")))
+    return per_sender.groupBy("chat_id", "month").agg(F.sum("n").alias("n_messages"), F.count("sender_user_id").alias("senders"))
 
 
 APPROX_DISTINCT_SENDERS_SQL = """
@@ -51,9 +43,8 @@ FROM messages GROUP BY ALL
 def approx_text_length_quantiles(messages: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per (chat, sender) with text messages: count and approximate median and 90th percentile
     of code-point length (values that occur, ranks within ``n / accuracy``)."""
-    texts = (distinct_messages(messages.select("chat_id", "id", "sender_user_id", "content_type", "message_text"))
-             .where(F.col("content_type").isin(*TEXT_TYPES) & F.col("message_text").isNotNull())
-             .select("chat_id", "sender_user_id", code_points(F.col("message_text")).alias("len")))
+    texts = distinct_messages(messages.where(F.col("content_type").isin(*TEXT_TYPES) & F.col("message_text").isNotNull())
+                              .select("chat_id", "id", "sender_user_id", code_points(F.col("message_text")).alias("len")))
     q = texts.groupBy("chat_id", "sender_user_id").agg(
         F.count("*").alias("n"), F.percentile_approx("len", [0.5, 0.9], accuracy).alias("q"))
     return q.select("chat_id", "sender_user_id", "n",

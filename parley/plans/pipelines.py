@@ -89,8 +89,9 @@ def update_archive_in_place(spark: SparkSession, archive: str, touched_ids: Data
     pruning reads alone, so the work grows with the batch, not with the archive. Returns the
     rewritten partition folders.
     """
-    touched = ChatSelection(touched_ids)
-    stored = touched.apply(spark.read.schema(MESSAGES).parquet(archive))
+    # Each touched chat is one partition folder that the driver moves, so their ids are at hand anyway.
+    touched = [r["id"] for r in touched_ids.select("id").distinct().collect()]
+    stored = spark.read.schema(MESSAGES).parquet(archive).where(F.col("chat_id").isin(touched))
     return publish_partitions(load(stored), archive, "chat_id")
 
 
@@ -134,7 +135,7 @@ def report_tables(messages: DataFrame, chats: DataFrame, users: DataFrame, alias
         "author_text_lengths": report.author_text_lengths(m, c, u, title, threshold),
         "text_length_boxplot": report.text_length_boxplot(m, c, u, title, threshold),
         "conversation_sizes": sizes,
-        "conversation_size_histogram": conversations.conversation_size_histogram(sizes, below=105),
+        "conversation_size_histogram": conversations.conversation_size_histogram(sizes),
         "conversation_stats": conversations.conversation_stats(sizes),
         "opening_pair_counts": conversations.opening_pair_counts(conversations.opening_pairs(m, c, u, title)),
         "starter_responder_counts": conversations.starter_responder_counts(answered),
@@ -213,7 +214,9 @@ def refresh_channels(spark: SparkSession, root: str, out: str, usernames: Sequen
     load_channel_history(spark, root, f"{out}/load", usernames=usernames)
     loaded = Archive(spark, f"{out}/load")
     a = Archive(spark, root)
-    plan = media.upload_plan(media.pending_uploads(loaded.messages, a.chats), a.media_files)
+    publish_table(ingest.upsert_chats(a.chats, a.chat_profiles), table_path(out, "chats"))
+    known = Archive(spark, out).chats
+    plan = media.upload_plan(media.pending_uploads(loaded.messages, known), a.media_files)
     if media_root and store_root and public_base:
         results = publish_files(plan, media_root, store_root, public_base)
         publish_table(results, table_path(out, "transfers"))
@@ -224,7 +227,7 @@ def refresh_channels(spark: SparkSession, root: str, out: str, usernames: Sequen
     publish_table(updated, table_path(out, "messages"), ["chat_id"])
     publish_table(media.deletable_files(a.media_files, transfers), table_path(out, "deletable_files"))
     final = Archive(spark, out).messages
-    chats = a.chats if usernames is None else ingest.select_chats(a.chats, (), usernames)
+    chats = known if usernames is None else ingest.select_chats(known, (), usernames)
     manifest = csv_export.export_chat_csv(final, chats, f"{out}/csv")
     return manifest
 

@@ -52,17 +52,17 @@ def test_publish_files_copies_once_and_reports_failures(spark, scratch):
 def test_csv_round_trip_keeps_nulls_and_empty_strings(spark, scratch):
     import datetime as dt
     when = dt.datetime(2023, 6, 1, 12, 30, 15, 123456, tzinfo=dt.timezone.utc)
-    # Texts are made up; they hold quotes, commas, a newline, edge spaces, an empty string and a null.
-    texts = ['say "hi", ok', "two\nlines", "  padded  ", "", None]
+    # Texts are made up; they hold quotes, commas, a newline, edge spaces, an empty string, a null and what some tools write for a null.
+    texts = ['say "hi", ok', "two\nlines", "  padded  ", "", None, "\\N"]
     messages = spark.createDataFrame([(i, when, 3, 3, "text", t, None if i % 2 else "", None)
                                       for i, t in enumerate(texts)], MESSAGES)
     chats = spark.createDataFrame([(3, "chan", "chan"), (4, "empty", None)], CHATS)
     out = os.path.join(scratch, "csv")
     manifest = {r.chat_id: (r.file_name, r.row_count) for r in export_chat_csv(messages, chats, out).collect()}
-    assert manifest == {3: ("chan", 5), 4: ("4", 0)}
+    assert manifest == {3: ("chan", 6), 4: ("4", 0)}
     back = read_chat_csv(spark, out, "chan").orderBy("id").collect()
     assert [r.message_text for r in back] == texts
-    assert [r.metadata for r in back] == ["", None, "", None, ""]
+    assert [r.metadata for r in back] == ["", None, "", None, "", None]
     assert back[0].send_date == when.replace(tzinfo=None)
 
 

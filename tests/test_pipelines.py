@@ -33,7 +33,9 @@ def test_refresh_copies_records_and_exports(spark, scratch):
     final = Archive(spark, out).messages
     recorded = final.where(F.col("uploaded").startswith("https://media.example/")).count()
     assert recorded == 3
-    assert manifest.count() == a.chats.count()
+    # Channels known only from their landed profiles are refreshed and exported too.
+    known = a.chats.select("id").union(a.chat_profiles.select("id")).distinct()
+    assert manifest.count() == known.count() > a.chats.count()
     deletable = {r.path for r in spark.read.parquet(table_path(out, "deletable_files")).collect()}
     assert {r.src for r in present} <= deletable
 

@@ -27,11 +27,28 @@ def test_no_python_evaluation(spark, name):
         assert node not in plan
 
 
-def test_chat_filter_reaches_the_scan(spark):
+def test_chats_are_chosen_by_a_semi_join(spark):
     plan = physical_plan(jobs.weekday_share(spark, data_dir("sf0.001"), CHAT))
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "messages" in line]
-    assert scan and all("chat_id" in line and "PushedFilters: [IsNotNull(chat_id)" in line for line in scan)
-    assert all("message_text" not in line for line in scan)
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "message_text" in line]
+    assert "LeftSemi" in plan and not scan
+
+
+@pytest.mark.parametrize("job", [jobs.keyword_month_share, jobs.text_lengths, jobs.avg_text_length, jobs.author_text_lengths,
+                                 jobs.text_length_boxplot, jobs.keyword_trend_by_chat, jobs.approx_text_length_quantiles,
+                                 jobs.chat_coverage, jobs.coverage_gaps])
+def test_texts_are_not_shuffled(spark, job):
+    df = job(spark, data_dir("sf0.001"), **({"chat": CHAT} if "chat" in job.__code__.co_varnames else {}))
+    exchanges = df._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(chat_id")[1:]
+    assert exchanges
+    for below in exchanges:
+        keys = below.split("Scan parquet")[0].split("Project [")[0]
+        assert "message_text" not in keys and "first(metadata" not in keys
+
+
+@pytest.mark.parametrize("job", [jobs.chat_share, jobs.users_by_message_count, jobs.user_weekday_share, jobs.user_month_ranked])
+def test_totals_need_no_window_over_everything(spark, job):
+    df = job(spark, data_dir("sf0.001"), **({"chat": CHAT} if job is not jobs.chat_share else {}))
+    assert "Window [" not in physical_plan(df)
 
 
 def test_counts_are_partial_before_the_shuffle(spark):
@@ -109,15 +126,3 @@ def test_no_window_over_a_whole_chat(spark, job):
         assert specs.count(["chat_id"]) == len(specs) - specs.count(["chat_id", "day"])
     else:
         assert ["chat_id"] not in specs
-
-
-def test_large_chat_selections_use_a_semi_join(spark, monkeypatch):
-    from parley.operators import selection
-    root = data_dir("odd")
-    expected = rows_of_spark(jobs.chat_counts(spark, root))
-    expected_week = rows_of_spark(jobs.weekday_share(spark, root, CHAT))
-    monkeypatch.setattr(selection, "MAX_INLINE_CHAT_IDS", 0)
-    joined = jobs.chat_counts(spark, root)
-    assert "LeftSemi" in physical_plan(joined) or "BroadcastHashJoin" in physical_plan(joined)
-    assert rows_of_spark(joined) == expected
-    assert rows_of_spark(jobs.weekday_share(spark, root, CHAT)) == expected_week
