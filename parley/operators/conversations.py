@@ -8,9 +8,8 @@ Two definitions of a day are in use, as in the report this rebuilds:
 Within a day messages are ordered by ``(send_date, id, chat_id)``. Starters and responders come
 from each author's first message of the day (an aggregate with map-side combining); the second
 message of a day from an aggregate over the messages after the first. No step sorts a whole day
-of messages in one task; only the operators that must number every message
-(``daytime_messages``, ``collapse_starter``) use a window over messages, partitioned by day (and
-chat), never by chat alone.
+of messages in one task: where every message needs its number or its predecessor, messages are
+ordered within one hour, and one small row per hour carries the result on to the next.
 """
 
 from __future__ import annotations
@@ -104,11 +103,23 @@ def _daytime(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: Chat
             .withColumn("k", F.struct("send_date", "id", "chat_id")))
 
 
+def _numbered(day: DataFrame) -> DataFrame:
+    """``day`` with ``seq``, the place of each message in its date, and the date's ``starter``.
+
+    Messages are numbered within their hour; the counts of the date's earlier hours are added.
+    """
+    rows = day.withColumn("hour", utc_hour(F.col("send_date")))
+    earlier = Window.partitionBy("date").orderBy("hour")
+    hours = (rows.groupBy("date", "hour").agg(F.count("*").alias("n"), F.min_by("name", "k").alias("opener"))
+             .select("date", "hour", (F.sum("n").over(earlier) - F.col("n")).alias("before"),
+                     F.first("opener").over(earlier).alias("starter")))
+    inside = F.row_number().over(Window.partitionBy("date", "hour").orderBy("k"))
+    return rows.withColumn("place", inside).join(hours, ["date", "hour"]).withColumn("seq", F.col("before") + F.col("place"))
+
+
 def daytime_messages(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """Messages from 07:00 UTC, numbered in time order within each calendar date."""
-    w = Window.partitionBy("date").orderBy("send_date", "id", "chat_id")
-    return (_daytime(messages, chats, users, chat)
-            .select("date", F.row_number().over(w).cast("long").alias("seq"), "chat_id", "id", "name"))
+    return _numbered(_daytime(messages, chats, users, chat)).select("date", "seq", "chat_id", "id", "name")
 
 
 _DAYTIME = _CM + """,
@@ -164,11 +175,8 @@ SELECT first, second, count(*) AS n FROM (""" + OPENING_PAIRS_SQL + """) WHERE s
 def collapse_starter(messages: DataFrame, chats: DataFrame, users: DataFrame, chat: ChatArg) -> DataFrame:
     """The opening daytime message of each day plus every message by someone other than its
     author; all later messages by the starter are dropped (A A B B A C keeps A B B C)."""
-    w = Window.partitionBy("date").orderBy("send_date", "id", "chat_id")
-    numbered = _daytime(messages, chats, users, chat).select(
-        "date", "chat_id", "id", "name", F.row_number().over(w).cast("long").alias("seq"),
-        F.first("name").over(w).alias("starter"))
-    return (numbered.where((F.col("seq") == 1) | (F.col("name") != F.col("starter")))
+    return (_numbered(_daytime(messages, chats, users, chat))
+            .where((F.col("seq") == 1) | (F.col("name") != F.col("starter")))
             .select("date", "seq", "chat_id", "id", "name"))
 
 
@@ -289,27 +297,28 @@ def gap_conversations(messages: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTE
     """Conversations of every chat cut by inactivity: a message more than ``gap_minutes`` after
     the previous one (by ``send_date``, then ``id``) starts a new conversation.
 
-    Two levels keep a busy chat from landing in one task: sessions are first found inside each
-    (chat, UTC calendar day), with a window partitioned by day; then those per-day sessions, one
-    small row each, are chained across day boundaries per chat, where a day's first session joins
-    the previous day's last when the gap between them is small enough.
+    Two levels keep a busy chat from landing in one task. Sessions are found and numbered inside
+    each (chat, hour). Then one row per hour, with its first and last message and its number of
+    sessions, says how many conversations the chat had before and whether the hour's first session
+    goes on with the last one of the hour before it.
     """
     gap = F.lit(gap_minutes * 60 * 1_000_000)
     rows = (distinct_messages(messages.select("chat_id", "id", "send_date", "sender_user_id"))
-            .withColumn("day", utc_date(F.col("send_date")))
-            .withColumn("t", F.unix_micros("send_date")))
-    in_day = Window.partitionBy("chat_id", "day").orderBy("t", "id")
+            .withColumn("t", F.unix_micros("send_date"))
+            .withColumn("hour", F.floor(F.col("t") / F.lit(3_600_000_000))))
+    in_hour = Window.partitionBy("chat_id", "hour").orderBy("t", "id")
     flagged = rows.withColumn(
-        "starts", F.coalesce((F.col("t") - F.lag("t").over(in_day)) > gap, F.lit(True)).cast("int"))
-    local = (flagged.withColumn("local", F.sum("starts").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-             .groupBy("chat_id", "day", "local")
+        "starts", F.coalesce((F.col("t") - F.lag("t").over(in_hour)) > gap, F.lit(True)).cast("int"))
+    local = (flagged.withColumn("local", F.sum("starts").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy("chat_id", "hour", "local")
              .agg(F.min("t").alias("start"), F.max("t").alias("end"), F.count("*").alias("n_messages"),
                   F.min_by("sender_user_id", F.struct("t", "id")).alias("starter_user_id")))
-    in_chat = Window.partitionBy("chat_id").orderBy("start", "day", "local")
-    chained = local.withColumn(
-        "starts", F.coalesce((F.col("start") - F.lag("end").over(in_chat)) > gap, F.lit(True)).cast("int"))
-    numbered = chained.withColumn("conversation",
-                                  F.sum("starts").over(in_chat.rowsBetween(Window.unboundedPreceding, 0)))
+    in_chat = Window.partitionBy("chat_id").orderBy("hour")
+    hours = (local.groupBy("chat_id", "hour")
+             .agg(F.min("start").alias("first"), F.max("end").alias("last"), F.count("*").alias("n"))
+             .withColumn("goes_on", F.coalesce(F.col("first") - F.lag("last").over(in_chat) <= gap, F.lit(False)).cast("int"))
+             .select("chat_id", "hour", (F.sum(F.col("n") - F.col("goes_on")).over(in_chat) - F.col("n")).alias("before")))
+    numbered = local.join(hours, ["chat_id", "hour"]).withColumn("conversation", F.col("before") + F.col("local"))
     return (numbered.groupBy("chat_id", "conversation")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
                  F.sum("n_messages").alias("n_messages"),

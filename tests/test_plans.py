@@ -121,8 +121,10 @@ def test_no_window_over_a_whole_chat(spark, job):
     specs = _window_partitions(physical_plan(df))
     assert specs, "expected a window in this plan"
     if job is jobs.gap_conversations:
-        # Messages are windowed per (chat, day); only the per-day sessions are chained per chat.
-        assert ["chat_id", "day"] in specs
-        assert specs.count(["chat_id"]) == len(specs) - specs.count(["chat_id", "day"])
+        # Messages are windowed per (chat, hour); only one row per hour is chained per chat.
+        assert ["chat_id", "hour"] in specs
+        assert specs.count(["chat_id"]) == len(specs) - specs.count(["chat_id", "hour"])
     else:
         assert ["chat_id"] not in specs
+    if job in (jobs.daytime_messages, jobs.collapse_starter):
+        assert ["date", "hour"] in specs
