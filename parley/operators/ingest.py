@@ -8,8 +8,8 @@ Several versions of one post can arrive in one batch. They reduce to one row per
 order-independent rule, so that the result does not depend on how the input is batched:
 text, date and sender come from the earliest fetch; type and metadata from the earliest version
 typed ``text`` or ``web`` (it settles the row), else from the latest one. Every part of that rule
-is a ``min``/``max`` over a struct, i.e. a commutative aggregate with map-side combining, which
-is also what the streaming ingest keeps as state.
+is a ``min``/``max`` over a struct, i.e. a commutative aggregate with map-side combining, so the
+streaming ingest can reduce each batch on its own and combine the results.
 
 Merges are one full outer join on ``(chat_id, id)``; the stored side is deduplicated on the
 same key first, so its shuffle is reused by the join.
@@ -325,7 +325,7 @@ def group_history_ingest(messages: DataFrame, pages: DataFrame) -> DataFrame:
     """The archive after loading landed group pages: new messages at or past each chat's last
     stored id are inserted (earliest fetch wins); stored rows never change."""
     stored = distinct_messages(messages.select(*MESSAGE_COLUMNS))
-    last_ids = stored.groupBy("chat_id").agg(F.max("id").alias("last_id"))
+    last_ids = messages.groupBy("chat_id").agg(F.max("id").alias("last_id"))
     rows = parse_group_messages(pages)
     kept = (rows.join(last_ids, "chat_id", "left")
             .where(F.col("id") >= F.coalesce(F.col("last_id"), F.lit(0))))

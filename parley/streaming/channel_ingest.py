@@ -5,13 +5,13 @@ micro-batch) and run with ``trigger(availableNow=True)``, so the query processes
 landed so far and stops. Its progress (which files are done) and its state live under the
 checkpoint location, so a stopped or failed run resumes where it left off.
 
-The state is the order-independent reduction of all versions seen per ``(chat_id, id)``, kept by
-Spark's state store as a streaming aggregation (``min``/``max`` over structs, see
-``parley.operators.ingest.reduce_versions``). Each micro-batch writes the keys it changed to its
-own folder ``batch=<id>`` of the output (overwritten if the batch is replayed), and the archive
-is the merge of the stored rows with the newest reduction of every key. Because the reduction is
-commutative, the result equals the batch load whatever the batch boundaries or the order of the
-files, and no landed row is ever dropped as late (there is no watermark).
+Each micro-batch reduces its own versions to one row per ``(chat_id, id)`` (``min``/``max`` over
+structs, see ``parley.operators.ingest.reduce_versions``) and writes them to its own folder
+``batch=<id>`` of the output, overwritten if the batch is replayed. The archive is the merge of the
+stored rows with all batches' reductions combined. The stream itself keeps no state, so no text
+stays in memory or in a state store. Because the reduction is commutative, the result equals the
+batch load whatever the batch boundaries or the order of the files, and no landed row is ever
+dropped as late.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.functions import utc_instant
-from parley.operators.ingest import DEFAULT_FLOOR, KEY, finish_versions, merge_messages, reduce_versions
+from parley.operators.ingest import DEFAULT_FLOOR, combine_reduced, finish_versions, merge_messages, reduce_versions
 from parley.sources.landed import parse_channel_messages
 from parley.operators.selection import distinct_messages
 from parley.plans.storage import path_exists
@@ -41,24 +41,14 @@ def start_reduction(spark: SparkSession, landing: str, reduced_out: str, checkpo
     rows = parse_channel_messages(posts)
     if floor is not None:
         rows = rows.where(F.col("send_date") >= utc_instant(floor))
-    reduced = reduce_versions(rows)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{reduced_out.rstrip('/')}/batch={batch_id}"))
+        reduce_versions(batch).write.mode("overwrite").parquet(f"{reduced_out.rstrip('/')}/batch={batch_id}")
 
-    return (reduced.writeStream.outputMode("update").foreachBatch(write_batch)
+    return (rows.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def latest_reduction(spark: SparkSession, reduced_out: str) -> DataFrame:
-    """The newest state of every key over all written micro-batches (state is cumulative)."""
-    parts = spark.read.parquet(reduced_out)
-    newest = parts.groupBy(*KEY).agg(F.max(F.struct("batch", "earliest", "settling", "latest",
-                                                     "first_fetched", "last_fetched")).alias("v"))
-    return newest.select(*KEY, "v.earliest", "v.settling", "v.latest", "v.first_fetched", "v.last_fetched")
-
-
 def stream_ingest(spark: SparkSession, landing: str, messages: DataFrame, reduced_out: str, checkpoint: str,
                   files_per_trigger: int = 100, glob: str | None = None) -> DataFrame:
     """Run the catch-up stream to completion and return the merged archive."""
@@ -74,4 +64,4 @@ def archive_from_reduction(spark: SparkSession, messages: DataFrame, reduced_out
     """
     if not path_exists(spark, reduced_out):
         return distinct_messages(messages.select(*MESSAGE_COLUMNS))
-    return merge_messages(messages, finish_versions(latest_reduction(spark, reduced_out)))
+    return merge_messages(messages, finish_versions(combine_reduced(spark.read.parquet(reduced_out))))
