@@ -4,12 +4,9 @@ Reasons, in order: ``null_key`` (id, chat_id, send_date or sender missing), ``du
 later exact copy of a row; one copy stays), ``conflict`` (rows share ``(chat_id, id)`` but differ
 in some column; all of them are bad) and ``unknown_chat`` (no chats row).
 
-Copies are counted with aggregates, never by collecting a group: each row gets a tag, the first
-copy of each exact version is found with a ``min`` per version (map-side combined, so even one
-row copied a billion times is cheap), and versions per key are counted over the version rows
-(one row per distinct version, never per copy). Rows
-are matched back to their version on ``(chat_id, id)`` plus a hash of the other columns and a
-null-safe comparison of every column; AQE splits the probe side if one key is hot.
+Exact copies are counted per distinct row (map-side combined, so even one row copied a billion
+times is cheap), versions per key are counted over those distinct rows, and each is then repeated
+as often as it was found. The input is read once and no row is matched back to it.
 """
 
 from __future__ import annotations
@@ -21,31 +18,28 @@ from parley.sources.schemas import MESSAGE_COLUMNS
 
 NULL_KEY, DUPLICATE, CONFLICT, UNKNOWN_CHAT = "null_key", "duplicate", "conflict", "unknown_chat"
 KEY_COLUMNS = ("id", "chat_id", "send_date", "sender_user_id")
+COPY_BLOCK = 65_536
 
 
 def archive_validation(messages: DataFrame, chats: DataFrame) -> DataFrame:
     """All input rows, unchanged, with ``reason`` (null for good rows)."""
-    rows = messages.select(*MESSAGE_COLUMNS).withColumn("__tag", F.monotonically_increasing_id())
-    others = [c for c in MESSAGE_COLUMNS if c not in ("chat_id", "id")]
+    rows = messages.select(*MESSAGE_COLUMNS)
     null_key = F.lit(False)
     for c in KEY_COLUMNS:
         null_key = null_key | F.col(c).isNull()
-    keyed = rows.where(~null_key).withColumn("__h", F.xxhash64(*others))
-
-    versions = (keyed.groupBy(*MESSAGE_COLUMNS, "__h").agg(F.min("__tag").alias("__first"))
+    versions = (rows.where(~null_key).groupBy(*MESSAGE_COLUMNS).agg(F.count("*").alias("__copies"))
                 .withColumn("__versions", F.count("*").over(Window.partitionBy("chat_id", "id"))))
-    v = versions.select(*[F.col(c).alias(f"v_{c}") for c in MESSAGE_COLUMNS], F.col("__h").alias("v_h"),
-                        "__first", "__versions")
-    cond = (keyed["chat_id"] == v["v_chat_id"]) & (keyed["id"] == v["v_id"]) & (keyed["__h"] == v["v_h"])
-    for c in others:
-        cond = cond & keyed[c].eqNullSafe(v[f"v_{c}"])
     known = chats.select(F.col("id").alias("__known_id")).distinct()
-    matched = (keyed.join(v, cond, "inner")
-               .join(known, F.col("chat_id") == F.col("__known_id"), "left"))
-    reason = (F.when(F.col("__tag") != F.col("__first"), F.lit(DUPLICATE))
-              .when(F.col("__versions") > 1, F.lit(CONFLICT))
-              .when(F.col("__known_id").isNull(), F.lit(UNKNOWN_CHAT)))
-    checked = matched.select(*MESSAGE_COLUMNS, reason.alias("reason"))
+    first_reason = (F.when(F.col("__versions") > 1, F.lit(CONFLICT))
+                    .when(F.col("__known_id").isNull(), F.lit(UNKNOWN_CHAT)))
+    # Copies are numbered in blocks, so that no array grows with their number.
+    block = F.explode(F.sequence(F.lit(0), F.floor((F.col("__copies") - 1) / COPY_BLOCK)))
+    within = F.least(F.lit(COPY_BLOCK), F.col("__copies") - F.col("__block") * COPY_BLOCK)
+    repeated = (versions.join(known, F.col("chat_id") == F.col("__known_id"), "left")
+                .withColumn("__block", block)
+                .withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), within))))
+    is_first = (F.col("__block") == 0) & (F.col("__copy") == 1)
+    checked = repeated.select(*MESSAGE_COLUMNS, F.when(is_first, first_reason).otherwise(F.lit(DUPLICATE)).alias("reason"))
     bad_keys = rows.where(null_key).select(*MESSAGE_COLUMNS, F.lit(NULL_KEY).alias("reason"))
     return checked.unionByName(bad_keys)
 
