@@ -76,22 +76,39 @@ def rank_by_hash(names: DataFrame, seed: str) -> DataFrame:
             .select("kind", "original", (F.col("offset") + F.row_number().over(inside)).alias("rank")))
 
 
-def alias_map(users: DataFrame, chats: DataFrame, pool: DataFrame, seed: str = DEFAULT_SEED) -> DataFrame:
-    """``(kind, original, anonymized)`` for every person display name and chat title."""
+def last_lap(aliases: DataFrame) -> DataFrame:
+    """The highest lap number that ``aliases`` use (one row; 0 if there are none)."""
+    number = F.regexp_extract("anonymized", f" (?:{'|'.join(SUFFIXES.values())}) ([0-9]+)$", 1)
+    return aliases.select(F.coalesce(F.max(F.when(number == "", 1).otherwise(number.try_cast("long"))), F.lit(0)))
+
+
+def alias_map(users: DataFrame, chats: DataFrame, pool: DataFrame, seed: str = DEFAULT_SEED,
+              existing: DataFrame | None = None) -> DataFrame:
+    """``(kind, original, anonymized)`` for every person display name and chat title.
+
+    Names in an ``existing`` map keep their alias, also those that are gone by now. New names are
+    then ranked among themselves and start a lap that no earlier alias has used, so the map stays
+    one-to-one.
+    """
     words = alias_words(pool)
+    names, used = names_to_alias(users, chats), F.lit(0)
+    if existing is not None:
+        existing = existing.select("kind", "original", "anonymized")
+        names = names.join(existing, ["kind", "original"], "left_anti")
+        used = last_lap(existing).scalar()
     # The pool size is one scalar subquery, projected once and read as a column below.
-    ranked = (rank_by_hash(names_to_alias(users, chats), seed)
-              .withColumn("__size", words.select(F.count("*")).scalar()))
+    ranked = (rank_by_hash(names, seed)
+              .withColumn("__size", words.select(F.count("*")).scalar()).withColumn("__used", used))
     size = F.col("__size")
     slot = F.pmod(F.col("rank") - 1, size) + 1
-    lap = F.floor((F.col("rank") - 1) / size) + 1
+    lap = F.floor((F.col("rank") - 1) / size) + 1 + F.col("__used")
     suffix = F.when(F.col("kind") == PERSON, F.lit(SUFFIXES[PERSON])).otherwise(F.lit(SUFFIXES[CHAT]))
-    with_slot = ranked.withColumn("pos", slot.cast("long")).withColumn("lap", lap.cast("long")).drop("__size")
-    # The word list has a fixed size (it does not grow with the archive), so it is broadcast.
-    return (with_slot.join(F.broadcast(words), "pos")
-            .select("kind", "original",
-                    F.concat_ws(" ", F.col("word"), suffix,
-                                F.when(F.col("lap") >= 2, F.col("lap").cast("string"))).alias("anonymized")))
+    with_slot = ranked.withColumn("pos", slot.cast("long")).withColumn("lap", lap.cast("long"))
+    fresh = (with_slot.join(words, "pos")
+             .select("kind", "original",
+                     F.concat_ws(" ", F.col("word"), suffix,
+                                 F.when(F.col("lap") >= 2, F.col("lap").cast("string"))).alias("anonymized")))
+    return fresh if existing is None else existing.unionByName(fresh)
 
 
 ALIAS_MAP_SQL = """
@@ -143,10 +160,16 @@ def restore_names(df: DataFrame, aliases: DataFrame, column: str, kind: str) ->
 
 
 def pseudonymize(cm: DataFrame, chats: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One chat's report base with the author name and the chat title replaced by aliases."""
-    titled = cm.join(chats.select(F.col("id").alias("chat_id"), F.col("title").alias("chat_title")), "chat_id")
-    out = replace_names(titled.select("chat_id", "id", "name", "chat_title"), aliases, "name", PERSON)
-    return replace_names(out, aliases, "chat_title", CHAT).select("chat_id", "id", "name", "chat_title")
+    """One chat's report base with the author name and the chat title replaced by aliases.
+
+    Aliases are looked up once per chat and once per distinct author; messages only meet the
+    results, by chat id and by name.
+    """
+    titles = replace_names(chats.select(F.col("id").alias("chat_id"), F.col("title").alias("chat_title")),
+                           aliases, "chat_title", CHAT)
+    authors = aliases.join(cm.select(F.col("name").alias("original")).distinct(), "original", "left_semi")
+    return (replace_names(cm.select("chat_id", "id", "name"), authors, "name", PERSON)
+            .join(titles, "chat_id").select("chat_id", "id", "name", "chat_title"))
 
 
 PSEUDONYMIZE_SQL = """
