@@ -277,6 +277,12 @@ FROM media_files s LEFT JOIN remote_files d ON d.folder = s.folder AND d.name =
 """
 
 
+def sync_copies(plan: DataFrame) -> DataFrame:
+    """The files a sync plan wants moved, as copies between two folders laid out alike."""
+    path = F.concat_ws("/", "folder", "name")
+    return plan.where(F.col("action") != "skip").select(path.alias("src"), path.alias("dest_key"))
+
+
 # --- coverage audits -----------------------------------------------------------------------
 
 def chat_coverage(messages: DataFrame, chats: DataFrame) -> DataFrame:

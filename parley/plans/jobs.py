@@ -2,8 +2,10 @@
 
 These are the entry points a scheduler or notebook calls, ``job(spark, root, **parameters)``.
 Per-chat jobs take ``chat``, an exact chat title; when it is omitted they describe the busiest
-chat, as the activity report does. Nothing here collects data beyond the chosen title and the
-chat ids it resolves to.
+chat, as the activity report does. Nothing here collects data beyond the chosen title.
+
+Jobs that produce a new version of a stored table publish it under ``out`` (shared scratch space
+if omitted) once it is complete, and return the table read back from there.
 """
 
 from __future__ import annotations
@@ -15,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from parley.operators import activity, conversations, ingest, media, pseudonyms, report, sketches, validation
 from parley.operators.selection import ChatSelection, chat_messages_base, resolve_chat
 from parley.plans import pipelines
-from parley.plans.storage import scratch_path, stream_source
+from parley.plans.storage import scratch_path, stream_source, write_and_read
 from parley.sources import csv_export, landed
-from parley.sources.archive import Archive
+from parley.sources.archive import Archive, table_path
 from parley.streaming import channel_ingest, daily_activity
 
 
@@ -28,6 +30,11 @@ def _chat(a: Archive, chat: str | None) -> ChatSelection:
     return resolve_chat(a.chats, chat)
 
 
+def _stored(spark: SparkSession, df: DataFrame, table: str, out: str | None) -> DataFrame:
+    """``df`` published as ``table`` under ``out`` and read back; messages are stored by chat."""
+    return write_and_read(df, table_path(out or scratch_path(spark, table), table), ["chat_id"] if table == "messages" else None)
+
+
 # --- activity ------------------------------------------------------------------------------
 
 def chat_share(spark: SparkSession, root: str) -> DataFrame:
@@ -319,9 +326,10 @@ def upload_plan(spark: SparkSession, root: str) -> DataFrame:
     return media.upload_plan(media.pending_uploads(a.messages, a.chats), a.media_files)
 
 
-def record_uploads(spark: SparkSession, root: str) -> DataFrame:
+def record_uploads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the archive with the public links of finished uploads."""
     a = Archive(spark, root)
-    return media.record_uploads(a.messages, a.transfer_log)
+    return _stored(spark, media.record_uploads(a.messages, a.transfer_log), "messages", out)
 
 
 def deletable_files(spark: SparkSession, root: str) -> DataFrame:
@@ -338,9 +346,11 @@ def migration_plan(spark: SparkSession, root: str, host: str = media.DEFAULT_LEG
     return media.migration_plan(Archive(spark, root).messages, host)
 
 
-def apply_migration(spark: SparkSession, root: str, host: str = media.DEFAULT_LEGACY_HOST) -> DataFrame:
+def apply_migration(spark: SparkSession, root: str, host: str = media.DEFAULT_LEGACY_HOST,
+                    out: str | None = None) -> DataFrame:
+    """Store the archive with the new links of media moved off the legacy host."""
     a = Archive(spark, root)
-    return media.apply_migration(a.messages, a.transfer_log, host)
+    return _stored(spark, media.apply_migration(a.messages, a.transfer_log, host), "messages", out)
 
 
 def sync_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -385,14 +395,16 @@ def select_chats(spark: SparkSession, root: str, titles: Sequence[str] = (),
     return ingest.select_chats(Archive(spark, root).chats, titles, usernames)
 
 
-def upsert_chats(spark: SparkSession, root: str) -> DataFrame:
+def upsert_chats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the chats table after loading landed chat payloads."""
     a = Archive(spark, root)
-    return ingest.upsert_chats(a.chats, a.chat_profiles)
+    return _stored(spark, ingest.upsert_chats(a.chats, a.chat_profiles), "chats", out)
 
 
-def sync_senders(spark: SparkSession, root: str) -> DataFrame:
+def sync_senders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the users table after loading the profiles of a landed batch's senders."""
     a = Archive(spark, root)
-    return ingest.sync_senders(a.users, a.group_pages, a.user_profiles)
+    return _stored(spark, ingest.sync_senders(a.users, a.group_pages, a.user_profiles), "users", out)
 
 
 def chat_checkpoints(spark: SparkSession, root: str, redownload: bool = False,
@@ -411,9 +423,10 @@ def unsettled_messages(spark: SparkSession, root: str) -> DataFrame:
     return ingest.unsettled_messages(a.channel_posts, a.messages)
 
 
-def merge_messages(spark: SparkSession, root: str, update: bool = True) -> DataFrame:
+def merge_messages(spark: SparkSession, root: str, update: bool = True, out: str | None = None) -> DataFrame:
+    """Store the archive with all landed channel posts merged in; without ``update`` stored rows stay as they are."""
     a = Archive(spark, root)
-    return ingest.merge_channel_posts(a.messages, a.channel_posts, update)
+    return _stored(spark, ingest.merge_channel_posts(a.messages, a.channel_posts, update), "messages", out)
 
 
 def download_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -421,21 +434,25 @@ def download_plan(spark: SparkSession, root: str) -> DataFrame:
     return ingest.download_plan(a.channel_posts, a.messages, a.media_files)
 
 
-def group_history_ingest(spark: SparkSession, root: str) -> DataFrame:
+def group_history_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the archive with the new messages of landed group pages."""
     a = Archive(spark, root)
-    return ingest.group_history_ingest(a.messages, a.group_pages)
+    return _stored(spark, ingest.group_history_ingest(a.messages, a.group_pages), "messages", out)
 
 
-def channel_history_ingest(spark: SparkSession, root: str, redownload: bool = False) -> DataFrame:
+def channel_history_ingest(spark: SparkSession, root: str, redownload: bool = False,
+                           out: str | None = None) -> DataFrame:
+    """Store the archive with landed channel posts from each channel's checkpoint on."""
     a = Archive(spark, root)
-    return ingest.channel_history_ingest(a.messages, a.channel_posts, redownload)
+    return _stored(spark, ingest.channel_history_ingest(a.messages, a.channel_posts, redownload), "messages", out)
 
 
 # --- validation and sketches ---------------------------------------------------------------
 
-def archive_validation(spark: SparkSession, root: str) -> DataFrame:
+def archive_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store every archive row with the reason why it is bad, if it is."""
     a = Archive(spark, root)
-    return validation.archive_validation(a.messages, a.chats)
+    return _stored(spark, validation.archive_validation(a.messages, a.chats), "validated", out)
 
 
 def approx_distinct_senders(spark: SparkSession, root: str) -> DataFrame:
@@ -475,10 +492,21 @@ def daily_activity_stream(spark: SparkSession, root: str, out: str | None = None
 
 
 def report_tables(spark: SparkSession, root: str, out: str | None = None, chat: str | None = None,
-                  seed: str = pseudonyms.DEFAULT_SEED) -> DataFrame:
-    """Write the busiest chat's pseudonymised report tables; returns ``table, path, rows``."""
+                  seed: str = pseudonyms.DEFAULT_SEED, pattern: str = "%", anonymize: bool = True) -> DataFrame:
+    """Write one chat's report tables; returns ``table, path, rows``.
+
+    Without ``chat`` that is the busiest chat whose title matches the LIKE ``pattern``, which also
+    limits the tables that compare chats. Names are pseudonyms unless ``anonymize`` is false; a
+    later run into the same ``out`` keeps the aliases given before.
+    """
     base = out or scratch_path(spark, "report")
-    return pipelines.write_report_tables(spark, root, f"{base}/tables", f"{base}/private", chat, seed)
+    return pipelines.write_report_tables(spark, root, f"{base}/tables", f"{base}/private", chat, seed,
+                                         pattern=pattern, anonymize=anonymize)
+
+
+def sync_folders(spark: SparkSession, source: str, destination: str) -> DataFrame:
+    """Copy the media files under ``source`` that ``destination`` lacks or holds in another size."""
+    return pipelines.sync_folders(spark, source, destination)
 
 
 def group_history_report(spark: SparkSession, root: str, out: str | None = None,

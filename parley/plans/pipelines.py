@@ -7,6 +7,7 @@
 * ``group_history_report`` – the two above chained.
 * ``refresh_channels``    – channel load, download list, upload plan, copy (optional), record
   public links, CSV export.
+* ``sync_folders``        – one media folder brought up to date with another.
 * ``validate_archive``    – clean archive and quarantined rows.
 
 Every table is written to a new location and published after success (``publish_table``). The
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 
 from parley.operators import conversations, ingest, media, pseudonyms, report, validation
 from parley.operators.selection import ChatArg, ChatSelection, chat_messages_base, messages_of_title, resolve_chat
-from parley.plans.storage import cut_lineage, publish_partitions, publish_table, remove_scratch
+from parley.plans.storage import cut_lineage, path_exists, publish_partitions, publish_table, remove_scratch, write_and_read
 from parley.sources import csv_export
 from parley.sources.archive import Archive, table_path
+from parley.sources.files import scan_media_files
 from parley.sources.object_store import as_transfer_log, publish_files
 from parley.sources.schemas import MESSAGES
 
@@ -109,7 +111,7 @@ def load_group_history_in_place(spark: SparkSession, archive: str, pages: DataFr
     return update_archive_in_place(spark, archive, touched, lambda stored: ingest.group_history_ingest(stored, pages))
 
 
-def report_tables(messages: DataFrame, chats: DataFrame, users: DataFrame, aliases: DataFrame,
+def report_tables(messages: DataFrame, chats: DataFrame, users: DataFrame, aliases: DataFrame | None,
                   chat: ChatArg, threshold: int = report.DEFAULT_THRESHOLD,
                   anonymize: bool = True) -> dict[str, DataFrame]:
     """The report tables of one chat; with ``anonymize`` author names and the chat title are
@@ -157,22 +159,25 @@ def report_tables(messages: DataFrame, chats: DataFrame, users: DataFrame, alias
 
 def _write_report(spark: SparkSession, messages: DataFrame, chats: DataFrame, users: DataFrame,
                   words: DataFrame, out: str, private_out: str, chat: str | None, seed: str,
-                  threshold: int, anonymize: bool, parallel: int = 4) -> DataFrame:
+                  threshold: int, anonymize: bool, pattern: str = "%", parallel: int = 4) -> DataFrame:
     """Write the alias map (apart), then the report tables of one chat.
 
-    The alias map is read back from storage and the chat's messages are materialised once in
-    shared scratch space, so the two dozen tables reuse them instead of re-deriving them.
+    Names that an earlier report's map in ``private_out`` holds keep their alias. The map is read
+    back from storage and the chat's messages are materialised once in shared scratch space, so
+    the two dozen tables reuse them instead of re-deriving them.
     """
-    aliases_table = pseudonyms.alias_map(users, chats, pseudonyms.load_alias_pool(words), seed)
-    _publish_all(spark, private_out, {"alias_map": aliases_table})
-    aliases = spark.read.parquet(table_path(private_out, "alias_map"))
-    title = chat if chat is not None else (report.busiest_title(messages, chats) or "")
+    aliases = None
+    if anonymize:
+        stored = table_path(private_out, "alias_map")
+        existing = spark.read.parquet(stored) if path_exists(spark, stored) else None
+        aliases = write_and_read(pseudonyms.alias_map(users, chats, pseudonyms.load_alias_pool(words), seed, existing), stored)
+    title = chat if chat is not None else (report.busiest_title(messages, chats, pattern) or "")
     selection = resolve_chat(chats, title)
     base, base_path = cut_lineage(messages_of_title(messages.select(*REPORT_COLUMNS), chats, selection), spark,
                                   "report-base")
     tables = report_tables(base, chats, users, aliases, selection, threshold, anonymize)
-    tables["chat_counts"] = report.chat_counts(messages, chats)
-    tables["top_chats"] = report.top_chats(messages, chats)
+    tables["chat_counts"] = report.chat_counts(messages, chats, pattern)
+    tables["top_chats"] = report.top_chats(messages, chats, pattern)
     if anonymize:
         for key in ("chat_counts", "top_chats"):
             tables[key] = pseudonyms.replace_names(tables[key], aliases, "chat_title", pseudonyms.CHAT)
@@ -183,12 +188,13 @@ def _write_report(spark: SparkSession, messages: DataFrame, chats: DataFrame, us
 
 def write_report_tables(spark: SparkSession, root: str, out: str, private_out: str,
                         chat: str | None = None, seed: str = pseudonyms.DEFAULT_SEED,
-                        threshold: int = report.DEFAULT_THRESHOLD, anonymize: bool = True) -> DataFrame:
-    """Write every report table of one chat (the busiest by default) under ``out`` and the alias
-    map under ``private_out``; returns the manifest."""
+                        threshold: int = report.DEFAULT_THRESHOLD, anonymize: bool = True, pattern: str = "%") -> DataFrame:
+    """Write every report table of one chat (by default the busiest whose title matches
+    ``pattern``) under ``out`` and, if names are replaced, the alias map under ``private_out``;
+    returns the manifest."""
     a = Archive(spark, root)
     return _write_report(spark, a.messages, a.chats, a.users, a.alias_words, out, private_out, chat, seed,
-                         threshold, anonymize)
+                         threshold, anonymize, pattern)
 
 
 def group_history_report(spark: SparkSession, root: str, out: str, private_out: str,
@@ -232,6 +238,19 @@ def refresh_channels(spark: SparkSession, root: str, out: str, usernames: Sequen
     return manifest
 
 
+def sync_folders(spark: SparkSession, source: str, destination: str) -> DataFrame:
+    """Copy files from one media folder to another where absent there or of another size.
+
+    Both are folders of chat folders. Files found only at the destination stay. Returns one row
+    per file copied or tried, with its status; the copies are done once, before this returns.
+    """
+    source = source.rstrip("/")
+    listed = scan_media_files(spark, destination) if path_exists(spark, destination) else scan_media_files(spark, source).limit(0)
+    plan = media.sync_plan(scan_media_files(spark, source), listed)
+    results, _ = cut_lineage(publish_files(media.sync_copies(plan), source, destination, destination), spark, "sync")
+    return results
+
+
 def validate_archive(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the clean archive and the quarantined rows; returns the manifest."""
     a = Archive(spark, root)

@@ -87,6 +87,12 @@ def publish_table(df: DataFrame, target: str, partition_by: list[str] | None = N
     return target
 
 
+def write_and_read(df: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Publish ``df`` as the table at ``target`` and return that table, with the same columns."""
+    path = publish_table(df, target, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def cut_lineage(df: DataFrame, spark: SparkSession, purpose: str) -> tuple[DataFrame, str]:
     """Materialise ``df`` as a table in shared scratch space and read it back.
 

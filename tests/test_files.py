@@ -7,6 +7,7 @@ import os
 import pytest
 
 from parley.operators.media import sync_plan
+from parley.plans import jobs
 from parley.plans.storage import publish_table
 from parley.sources.csv_export import export_chat_csv, read_chat_csv
 from parley.sources.files import scan_media_files
@@ -83,6 +84,18 @@ def test_sync_plan_between_scanned_folders(spark, scratch):
     assert sorted((r.name, r.action) for r in plan.collect()) == [("a", "skip"), ("b", "replace"), ("c", "copy")]
 
 
+def test_sync_folders_copies_what_differs(spark, scratch):
+    source, target = os.path.join(scratch, "local"), os.path.join(scratch, "remote")
+    make_tree(scratch, {"local/1/a": b"xxx", "local/1/b": b"xyz", "local/2/c": b"new"})
+    first = jobs.sync_folders(spark, source, target)
+    assert {(r.dest_key, r.status) for r in first.collect()} == {("1/a", "ok"), ("1/b", "ok"), ("2/c", "ok")}
+    make_tree(scratch, {"remote/1/b": b"other", "remote/1/d": b"stays"})
+    assert [r.dest_key for r in jobs.sync_folders(spark, source, target).collect()] == ["1/b"]
+    found = {(r.folder, r.name, r.size) for r in scan_media_files(spark, target).collect()}
+    assert found == {("1", "a", 3), ("1", "b", 3), ("1", "d", 5), ("2", "c", 3)}
+    assert jobs.sync_folders(spark, source, target).count() == 0
+
+
 @pytest.mark.parametrize("parts", [1, 7])
 def test_export_splits_large_chats_over_files(spark, scratch, parts):
     import datetime as dt

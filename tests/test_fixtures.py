@@ -286,6 +286,33 @@ def test_aliases_beyond_the_pool_are_distinct_and_reversible(spark):
     assert sorted(r.name for r in back.collect()) == sorted([f"P{i} Q" for i in range(5)] + ["stranger"])
 
 
+def test_added_names_leave_earlier_aliases_alone(spark):
+    def people(*names):
+        return spark.createDataFrame([(i, n, "Q", None, None) for i, n in enumerate(names)], USERS)
+
+    chats = spark.createDataFrame([(1, "Room", None)], CHATS)
+    pool = spark.createDataFrame([(1, "fox"), (2, "owl")], "slot int, word string")
+    first = pseudonyms.alias_map(people("A", "B", "C"), chats, pool)
+    then = pseudonyms.alias_map(people("D", "B", "C", "E", "F"), chats, pool, existing=first)
+    before, after = ({(r.kind, r.original): r.anonymized for r in df.collect()} for df in (first, then))
+    assert before.items() <= after.items() and len(after) == len(set(after.values())) == 7
+    again = pseudonyms.alias_map(people("D", "B"), chats, pool, existing=then)
+    assert {(r.kind, r.original): r.anonymized for r in again.collect()} == after
+    nothing = first.limit(0)
+    assert {(r.kind, r.original): r.anonymized
+            for r in pseudonyms.alias_map(people("A", "B", "C"), chats, pool, existing=nothing).collect()} == before
+
+
+def test_validation_repeats_copies_in_blocks(spark, monkeypatch):
+    from parley.operators import validation
+    monkeypatch.setattr(validation, "COPY_BLOCK", 3)
+    m = msg(spark, [(1, ts("2022-01-01 08:00"), -1, 1, "messageText", "same")] * 7
+            + [(2, ts("2022-01-01 08:00"), -1, 1, "messageText", t) for t in ("a", "b")])
+    chats = spark.createDataFrame([(-1, "Room", None)], CHATS)
+    got = sorted((r.id, r.reason or "") for r in validation.archive_validation(m, chats).collect())
+    assert got == [(1, "")] + [(1, "duplicate")] * 6 + [(2, "conflict")] * 2
+
+
 def test_wide_ids_survive(spark):
     big = 2**40 + 7
     m = msg(spark, [(big, ts("2022-01-01 08:00"), -1001234567890, big, "messageText", "hi")])

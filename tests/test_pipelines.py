@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from oracle import data_dir, rows_of_spark
 from pyspark.sql import functions as F
 
-from parley.operators import ingest, media
-from parley.plans import pipelines
+from parley.operators import ingest, media, pseudonyms, report
+from parley.plans import jobs, pipelines
 from parley.sources.archive import Archive, table_path
 
 
@@ -53,6 +54,58 @@ def test_report_tables_are_pseudonymised(spark, scratch):
     assert all(t.split(" ")[1] == "Chat" for t in titles)
 
 
+def test_report_options(spark, scratch):
+    root = data_dir("odd")
+    title = jobs.top_chats(spark, root).collect()[1].chat_title
+    manifest = {r.table: r.path for r in jobs.report_tables(spark, root, scratch, pattern=title, anonymize=False).collect()}
+    assert [r.chat_title for r in spark.read.parquet(manifest["chat_counts"]).collect()] == [title]
+    assert rows_of_spark(spark.read.parquet(manifest["author_counts"])) == rows_of_spark(jobs.author_counts(spark, root, title))
+    assert not os.path.exists(os.path.join(scratch, "private"))
+
+
+def test_group_report_describes_the_loaded_archive(spark, scratch):
+    root = data_dir("odd")
+    manifest = {r.table: r.path for r in jobs.group_history_report(spark, root, scratch).collect()}
+    loaded = Archive(spark, os.path.join(scratch, "public", "archive"))
+    a = Archive(spark, root)
+    assert rows_of_spark(loaded.messages.select(*a.messages.columns)) == rows_of_spark(
+        ingest.group_history_ingest(a.messages, a.group_pages))
+    aliases = spark.read.parquet(table_path(os.path.join(scratch, "private"), "alias_map"))
+    title = report.busiest_title(loaded.messages, loaded.chats)
+    expected = {
+        "author_counts": report.author_counts(loaded.messages, loaded.chats, loaded.users, title),
+        "conversation_size_histogram": jobs.conversation_size_histogram(spark, loaded.root, title),
+        "unanswered_rate": jobs.unanswered_rate(spark, loaded.root, title),
+    }
+    for table, wanted in expected.items():
+        got = spark.read.parquet(manifest[table])
+        for column in {"name", "first"} & set(got.columns):
+            got = pseudonyms.restore_names(got, aliases, column, "person")
+        assert rows_of_spark(got) == rows_of_spark(wanted) != []
+
+
+STORING = {
+    jobs.group_history_ingest: ("messages", lambda a: ingest.group_history_ingest(a.messages, a.group_pages)),
+    jobs.channel_history_ingest: ("messages", lambda a: ingest.channel_history_ingest(a.messages, a.channel_posts)),
+    jobs.merge_messages: ("messages", lambda a: ingest.merge_channel_posts(a.messages, a.channel_posts)),
+    jobs.record_uploads: ("messages", lambda a: media.record_uploads(a.messages, a.transfer_log)),
+    jobs.apply_migration: ("messages", lambda a: media.apply_migration(a.messages, a.transfer_log)),
+    jobs.upsert_chats: ("chats", lambda a: ingest.upsert_chats(a.chats, a.chat_profiles)),
+    jobs.sync_senders: ("users", lambda a: ingest.sync_senders(a.users, a.group_pages, a.user_profiles)),
+}
+
+
+@pytest.mark.parametrize("job", STORING, ids=lambda job: job.__name__)
+def test_jobs_store_their_table(spark, scratch, job):
+    root = data_dir("odd")
+    table, result = STORING[job]
+    expected = rows_of_spark(result(Archive(spark, root)))
+    assert rows_of_spark(job(spark, root, out=scratch)) == expected
+    job(spark, root, out=scratch)
+    stored = getattr(Archive(spark, scratch), table)
+    assert rows_of_spark(stored.select(*getattr(Archive(spark, root), table).columns)) == expected
+
+
 def test_validation_splits_clean_and_quarantined(spark, scratch):
     root = data_dir("odd")
     manifest = {r.table: r.rows for r in pipelines.validate_archive(spark, root, scratch).collect()}
