@@ -160,7 +160,8 @@ def fit(labelled: DataFrame, per_language: int = WINDOWS_PER_LANGUAGE, hidden: i
     """Train on ``labelled`` (text, lang); rows with a null in either or without letters are left out.
 
     Each chosen text gives one window from a place its hash picks. Which texts are chosen also
-    depends on their hash alone, so the same rows always give the same network.
+    depends on their hash alone, so the same rows always give the same network. Copies of a text
+    give one window, so a text that many rows repeat cannot fill the sample.
     """
     rows = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("lang", "text")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -170,7 +171,7 @@ def fit(labelled: DataFrame, per_language: int = WINDOWS_PER_LANGUAGE, hidden: i
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
     place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.char_length("text") - WINDOW + 1)).cast("int") + 1
     sample = (rows.where(draw < share).select("lang", F.substring("text", place, F.lit(WINDOW)).alias("text"))
-              .toPandas().sort_values(["lang", "text"]).groupby("lang").head(2 * per_language))
+              .distinct().toPandas().sort_values(["lang", "text"]).groupby("lang").head(2 * per_language))
     return train(sample["text"].tolist(), sample["lang"].tolist(), hidden)
 
 

@@ -40,12 +40,12 @@ QUALIFY row_number() OVER w <= 10
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """(vec_id, embedding) without rows whose id is null or whose vector is null, empty, all
-    zeros or has a null or non-finite part."""
+    """(vec_id, embedding) without repeated rows and rows whose id is null or whose vector is null,
+    empty, all zeros or has a null or non-finite part."""
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     return (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull())
             .where(F.forall("embedding", number) & F.exists("embedding", lambda x: x != 0))
-            .select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")))
+            .select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).distinct())
 
 
 def _rounded(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -125,7 +125,8 @@ def fit(rated: DataFrame, limit: int = RATED_DOCUMENTS) -> GradeModel:
     """Train on ``rated`` (text, grade); rows without a grade are left out.
 
     If there are more than ``limit`` rated rows, about that many are drawn by the hash of their
-    text. Features are taken from whole texts in the tasks; only their buckets are gathered.
+    text. Copies of a text with one grade count once, so a text that many rows repeat cannot fill
+    the sample. Features are taken from whole texts in the tasks; only their buckets are gathered.
     """
     rows = rated.where("grade is not null").select("text", F.col("grade").cast("int").alias("grade"))
     share = min(1.0, limit / max(1, rows.count()))
@@ -136,7 +137,7 @@ def fit(rated: DataFrame, limit: int = RATED_DOCUMENTS) -> GradeModel:
             yield pd.DataFrame({"features": found, "grade": part["grade"]})
 
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = rows.where(draw < share).mapInPandas(run, "features binary, grade int").toPandas()
+    sample = rows.where(draw < share).distinct().mapInPandas(run, "features binary, grade int").toPandas()
     sample = sample.sort_values(["features", "grade"])
     return train([np.frombuffer(f, "<i4") for f in sample["features"]], sample["grade"].to_numpy())
 

@@ -64,3 +64,13 @@ def test_quality_of_odd_texts_and_without_ratings(spark):
     got = quality.with_quality(docs, model).collect()
     assert len(got) == len(ODD) and all(0 <= r.expected_grade <= 2 for r in got)
     assert list(model.thresholds) == sorted(model.thresholds)
+
+
+def test_copies_of_a_text_do_not_change_the_models(spark):
+    texts = ["good plain words here", "bad bad bad words", "gute klare Worte hier", "schlechte Worte"]
+    once = spark.createDataFrame([(t, lang, g) for t, lang, g in zip(texts, ["en", "en", "de", "de"], [1, 0, 1, 0])], "text string, lang string, grade int")
+    often = once.union(once.where("text like 'bad%'").crossJoin(spark.range(500)).drop("id"))
+    a, b = quality.fit(once), quality.fit(often)
+    assert a.weights == b.weights and (a.thresholds == b.thresholds).all()
+    for x, y in zip(language_id.fit(once).parameters(), language_id.fit(often).parameters()):
+        assert (x == y).all()

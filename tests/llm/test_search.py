@@ -73,3 +73,11 @@ def test_pipeline_keeps_good_documents_once(spark):
         assert kept.exceptAll(before).isEmpty()
     last = corpus_pipeline.STAGES[4][1](spark, kept, oracle.data_dir("odd"))
     assert last.select("doc_id").distinct().count() == kept.select("doc_id").distinct().count()
+
+
+def test_repeated_vectors_are_one(spark):
+    rows = [(0, [1.0, 0.0], 1)] * 50 + [(1, [1.0, 1.0], 1)] * 50 + [(2, [3.0, 1.0], 1)]
+    vectors = spark.createDataFrame(rows, VECTORS)
+    assert nearest.usable(vectors).count() == 3
+    got = nearest.nearest(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in got] == [(1, 1), (2, 2)]
