@@ -1,13 +1,17 @@
 """Licence recognition by sentences.
 
-Texts are cut into sentences, each is normalised and looked up among the sentences that known
-licences and licence notices consist of. What remains of a text is a short sequence of
-identifiers; ordered rules say which sequences make which licence. A rule uses up the sentences
-it matches, so a longer licence is not also reported as the shorter one that it contains.
+Texts are reduced to words and the places where a sentence may end. Sentences that known licences
+and licence notices consist of are found from one such place to another, whatever places lie
+between: wrapped lines, comment signs, colons and abbreviations do not break them. What remains of
+a text is a short sequence of identifiers; ordered rules say which sequences make which licence. A
+rule uses up the sentences it matches, so a longer licence is not also reported as the shorter one
+that it contains.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +66,8 @@ RULES = [
 HINT = r"(?i)licen[sc]e|permi|software|redistribution"
 #: After a full stop or the like, at an empty line, and at a line that does not go on in lower case.
 SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n|\n(?!\s*[a-z])"
+#: Words that begin a comment line in m4 and batch files; other comment signs are not words.
+COMMENT_WORD = r"(?im)^[ \t@]*(?:dnl|rem)\b"
 
 
 def normalised(sentence: Column) -> Column:
@@ -69,6 +75,12 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
+def marked_words(text: Column) -> Column:
+    """The normalised words of a text, with ``|`` in place of the space where a sentence may end."""
+    parts = F.filter(F.transform(F.split(F.regexp_replace(text, COMMENT_WORD, "#"), SENTENCE_END), normalised), lambda s: s != "")
+    return F.concat(F.lit("|"), F.array_join(parts, "|"), F.lit("|"))
+
+
 def license_scan(docs: DataFrame, sentences: dict[str, str] | None = None, rules: list[tuple[str, list[str]]] | None = None) -> DataFrame:
     """One row per row of ``docs``: doc_id, sentence_ids (known sentences in order), licenses.
 
@@ -78,10 +90,11 @@ def license_scan(docs: DataFrame, sentences: dict[str, str] | None = None, rules
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
     known = F.create_map(*(F.lit(x) for name, text in sentences.items() for x in (text, name)))
-    parts = F.when(F.col("text").rlike(HINT), F.split("text", SENTENCE_END))
-    hits = F.filter(F.coalesce(parts, F.array().cast("array<string>")), lambda s: s.rlike(HINT))
-    found = docs.select("doc_id", hits.alias("hits")).select(
-        "doc_id", F.filter(F.transform("hits", lambda s: F.try_element_at(known, normalised(s))), lambda s: s.isNotNull()).alias("sentence_ids"))
+    # Longest first, so that a sentence is not taken for a shorter one that it begins with.
+    any_known = "|".join("[ |]".join(map(re.escape, text.split())) for text in sorted(sentences.values(), key=len, reverse=True))
+    hits = F.when(F.col("text").rlike(HINT), F.regexp_extract_all(marked_words(F.col("text")), F.lit(rf"(?<=\|)(?:{any_known})(?=\|)"), F.lit(0)))
+    found = docs.select("doc_id", F.coalesce(hits, F.array().cast("array<string>")).alias("hits")).select(
+        "doc_id", F.transform("hits", lambda s: F.element_at(known, F.translate(s, "|", " "))).alias("sentence_ids"))
     ordered = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{s}>" for s in ids)).alias("ids")) for name, ids in rules))
     start = F.struct(F.array_join(F.transform("sentence_ids", lambda s: F.concat(F.lit("<"), s, F.lit(">"))), "").alias("rest"),
                      F.array().cast("array<string>").alias("licenses"))

@@ -1,5 +1,7 @@
 """Nearest vectors, archive audit, licence scan and the staged pipeline."""
 
+import textwrap
+
 import oracle
 import pytest
 from parley.llm import licenses, nearest, queries, warc
@@ -57,6 +59,47 @@ def test_licences_by_sentences(spark):
     assert got == {1: ["MIT"], 2: [], 3: [], 4: ["BSD-3-Clause"], 5: ["BSD-2-Clause"], 6: ["Apache-2.0", "CC-BY-NC-4.0"], 7: [], None: ["MIT"]}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."""
+AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+ENDORSE = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+GPL = "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+APACHE = 'Licensed under the Apache License, Version 2.0 (the "License");'
+NOTICES = [
+    ("BSD-3-Clause", f"{BSD}\n\n{ENDORSE}"), ("BSD-2-Clause", BSD),
+    ("MIT", f"{MIT}\n\n{AS_IS}"), ("MIT", MIT), ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT License."),
+    ("Apache-2.0", f"{APACHE} you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    ("Apache-2.0", APACHE), ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0-or-later", GPL.format(";", ";", 2)), ("GPL-3.0-or-later", GPL.format(":", ",", 3)),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+]
+
+
+def test_official_notices_wrapped_and_in_comments(spark):
+    assert [name for name, _ in NOTICES] == [name for name, _ in licenses.RULES]
+    rows, expected = [], {}
+    for name, notice in NOTICES:
+        for width in (30, 57, 72, 10_000):
+            lines = [line for part in notice.split("\n\n") for line in [*textwrap.wrap(part, width), ""]]
+            for first, prefix, last in (("", "", ""), ("", "# ", ""), ("/*\n", " * ", "\n */"), ("", "// ", ""), ("", "dnl ", ""), ("@rem\n", "REM ", ""), ("<!--\n", "  ", "-->")):
+                for end in ("\n", "\r\n"):
+                    expected[len(rows)] = [name]
+                    rows.append((len(rows), (first + "\n".join((prefix + line).rstrip() for line in ["Copyright (c) the authors", "", *lines]) + last).replace("\n", end)))
+    got = {r.doc_id: r.licenses for r in licenses.license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    wrong = [(rows[i][1], found) for i, found in got.items() if found != expected[i]]
+    assert len(got) == len(rows) and not wrong, wrong[:3]
+
+
 def test_every_stated_licence_is_found(spark):
     root = oracle.data_dir("sf0.1")
     stated = queries.table(spark, root, "documents").where(F.col("text").rlike(r"(?m)^(Released under|Licensed under|This work is licensed)")).select("doc_id")
