@@ -62,8 +62,6 @@ RULES = [
     ("MPL-2.0", ["mpl-2"]),
 ]
 
-#: A word that every known sentence has; texts without one are not cut up.
-HINT = r"(?i)licen[sc]e|permi|software|redistribution"
 #: After a full stop or the like, at an empty line, and at a line that does not go on in lower case.
 SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n|\n(?!\s*[a-z])"
 #: Words that begin a comment line in m4 and batch files; other comment signs are not words.
@@ -86,13 +84,15 @@ def license_scan(docs: DataFrame, sentences: dict[str, str] | None = None, rules
 
     Each licence is named once, in the order of the rules. Null and empty texts, and texts
     without known sentences, have two empty arrays. ``sentences`` and ``rules`` default to the
-    lists of this module.
+    lists of this module; sentences are given in normalised form.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
     known = F.create_map(*(F.lit(x) for name, text in sentences.items() for x in (text, name)))
     # Longest first, so that a sentence is not taken for a shorter one that it begins with.
     any_known = "|".join("[ |]".join(map(re.escape, text.split())) for text in sorted(sentences.values(), key=len, reverse=True))
-    hits = F.when(F.col("text").rlike(HINT), F.regexp_extract_all(marked_words(F.col("text")), F.lit(rf"(?<=\|)(?:{any_known})(?=\|)"), F.lit(0)))
+    # A text without the longest word of any sentence has none of them and is not cut up.
+    hint = "|".join(sorted({re.escape(max(text.split(), key=len)) for text in sentences.values()}))
+    hits = F.when(F.lower("text").rlike(hint), F.regexp_extract_all(marked_words(F.col("text")), F.lit(rf"(?<=\|)(?:{any_known})(?=\|)"), F.lit(0)))
     found = docs.select("doc_id", F.coalesce(hits, F.array().cast("array<string>")).alias("hits")).select(
         "doc_id", F.transform("hits", lambda s: F.element_at(known, F.translate(s, "|", " "))).alias("sentence_ids"))
     ordered = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{s}>" for s in ids)).alias("ids")) for name, ids in rules))

@@ -100,6 +100,13 @@ def test_official_notices_wrapped_and_in_comments(spark):
     assert len(got) == len(rows) and not wrong, wrong[:3]
 
 
+def test_own_sentences_need_no_word_of_the_known_ones(spark):
+    docs = spark.createDataFrame([(1, "(c) Someone. All rights reserved."), (2, "Released under the MIT License."), (3, "ÖFFENTLICHES GUT")], "doc_id long, text string")
+    own = {"reserved": "all rights reserved", "public": "öffentliches gut"}
+    got = licenses.license_scan(docs, own, [("Proprietary", ["reserved"]), ("Public domain", ["public"])]).collect()
+    assert {r.doc_id: r.licenses for r in got} == {1: ["Proprietary"], 2: [], 3: ["Public domain"]}
+
+
 def test_every_stated_licence_is_found(spark):
     root = oracle.data_dir("sf0.1")
     stated = queries.table(spark, root, "documents").where(F.col("text").rlike(r"(?m)^(Released under|Licensed under|This work is licensed)")).select("doc_id")
