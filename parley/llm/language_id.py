@@ -161,10 +161,10 @@ def fit(labelled: DataFrame, per_language: int = WINDOWS_PER_LANGUAGE, hidden: i
 
     Each chosen text gives one window from a place its hash picks. Which texts are chosen also
     depends on their hash alone, so the same rows always give the same network. Copies of a text
-    give one window, so a text that many rows repeat cannot fill the sample.
+    count once, both in the size of its language and in the sample, so they change neither.
     """
     rows = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not counts:
         return train([], [])
     share = F.element_at(F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n)))), F.col("lang"))

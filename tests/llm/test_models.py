@@ -74,3 +74,12 @@ def test_copies_of_a_text_do_not_change_the_models(spark):
     assert a.weights == b.weights and (a.thresholds == b.thresholds).all()
     for x, y in zip(language_id.fit(once).parameters(), language_id.fit(often).parameters()):
         assert (x == y).all()
+
+
+def test_copies_do_not_shrink_the_sample_of_their_language(spark):
+    once = spark.range(400).selectExpr("concat('text number ', id) as text", "if(id % 2 = 0, 'en', 'de') as lang")
+    often = once.union(once.where("text = 'text number 0'").crossJoin(spark.range(20_000)).drop("id"))
+    a, b = (language_id.fit(rows, per_language=50) for rows in (once, often))
+    assert a.languages == b.languages == ["de", "en"]
+    for x, y in zip(a.parameters(), b.parameters()):
+        assert (x == y).all()
