@@ -17,6 +17,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 _KNOWN_WORDS = 700_000
+#: All characters at which ``str.split`` cuts.
+_WHITE = [c for c in map(chr, range(0x3001)) if c.isspace()]
 #: Letters that stay one character in lower case and in composed form, and marks after them.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?()&#$%*+-]*)")
 #: Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from 256 on.
@@ -64,6 +66,9 @@ class WordEncoder:
             raise ValueError(f"{path} joins words across white space")
         self.by_stem = all(self._encode(w + "&,") == self._stem(w.lower()) + self._encode("&,")
                            for w in ("Words", "Été", "ÀÖØÞÿß"))
+        # Some control characters are white space to str.split but have ids here.
+        self.solid = [c for c in _WHITE if self._encode(f"a{c}b") != self._encode("a") + self._encode("b")]
+        self.word = re.compile(f"[^{re.escape(''.join(c for c in _WHITE if c not in self.solid))}]+")
         self._reset()
 
     def _encode(self, text: str) -> bytes:
@@ -79,12 +84,16 @@ class WordEncoder:
         self.numbers = Numbered()
         self.ids, self.starts, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
+    def _words(self, text: str) -> list[str]:
+        """The parts of a text between what the tokenizer takes as white space."""
+        return self.word.findall(text) if any(c in text for c in self.solid) else text.split()
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and the number of ids of each text."""
         if len(self.numbers) > _KNOWN_WORDS:
             self._reset()
         known = len(self.numbers)
-        words = [t.split() for t in texts]
+        words = [self._words(t) for t in texts]
         rows = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64)
         self._learn([w for w, _ in zip(reversed(self.numbers), range(len(self.numbers) - known))][::-1])
         sizes = self.sizes[rows]

@@ -10,7 +10,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 ODD = [(1, None), (2, ""), (3, " "), (4, "  two  spaces \n tab\t "), (5, "中文 emoji 🙂 x▁y \x00"), (6, "_9 a_b1 été́ don't"), (7, "y" * 9000),
-       (8, "The <|endoftext|> sign, İstanbul ΣΑΣ & 1,234.5 été,, WORDS!"), (None, "no id"), (9, "twice"), (9, "twice")]
+       (8, "The <|endoftext|> sign, İstanbul ΣΑΣ & 1,234.5 été,, WORDS!"), (None, "no id"), (9, "twice"), (9, "twice"),
+       (10, "a\x1fb \x1c c\x1d\x1d\td\x1e\n\x1f"), (11, "\x1c"), (12, "a\x85b\xa0c\u2003d\u2028e\u3000f")]
 
 
 def test_sampled_pieces_decode_to_the_text(spark):
