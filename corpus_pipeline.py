@@ -6,7 +6,11 @@ as Parquet and read again. All but the last return the columns of documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parley.llm import exact_dedup, language_id, packing, quality, queries, simhash
 from parley.plans.storage import cut_lineage
@@ -27,16 +31,37 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return quality.with_quality(docs, model).where("selected").select(docs.columns)
 
 
+def chosen_rows(spark: SparkSession, docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` whose keys ``choose`` returns as doc_id.
+
+    ``choose`` gets (doc_id, text) with a key for each row in place of its doc_id. Keys sort like
+    doc_id, nulls last; the place of a row in the table's files tells apart rows without a doc_id
+    or with the same one. A table that is not read from files is written first.
+    """
+    try:
+        docs.select("_metadata.row_index").schema
+    except AnalysisException:
+        docs, _ = cut_lineage(docs, spark, "rows")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_file", "_row")
+    chosen = choose(placed.select(key.alias("doc_id"), "text")).select("doc_id._file", "doc_id._row")
+    return placed.join(chosen, ["_file", "_row"], "left_semi").select(docs.columns)
+
+
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of equal texts: the longest, then the one with the smallest doc_id.
+
+    Rows without a doc_id take part and come last; of rows that repeat as a whole one stays.
+    """
+    return chosen_rows(spark, docs, lambda rows: exact_dedup.exact_duplicates(rows).where("kept"))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The smallest document of each near-duplicate group."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest doc_id of each near-duplicate group.
+
+    Rows without a doc_id take part and come last; of rows that repeat as a whole one stays.
+    """
+    return chosen_rows(spark, docs, lambda rows: simhash.near_duplicates(rows).where("doc_id = component_id"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -125,6 +125,18 @@ def test_pipeline_keeps_good_documents_once(spark):
     assert last.select("doc_id").distinct().count() == kept.select("doc_id").distinct().count()
 
 
+@pytest.mark.parametrize("stage", ["one_of_equal_texts", "one_of_near_duplicates"])
+def test_documents_without_an_id_or_with_a_repeated_one(spark, scratch, stage):
+    import corpus_pipeline
+    a, b, c, d = "the cat sat on the mat all day", "rain fell over green hills and towns", "seven ships left port before dawn broke", "no one knew who had built the old bridge"
+    rows = [(1, a), (1, a), (None, a), (1, b), (None, c), (None, c), (None, d), (3, d), (2, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    docs.write.parquet(f"{scratch}/docs")
+    for table in (docs, spark.read.parquet(f"{scratch}/docs")):
+        kept = getattr(corpus_pipeline, stage)(spark, table, "").collect()
+        assert sorted(kept, key=lambda r: r.text) == sorted([(1, a), (1, b), (None, c), (2, d)], key=lambda r: r[1])
+
+
 def test_repeated_vectors_are_one(spark):
     rows = [(0, [1.0, 0.0], 1)] * 50 + [(1, [1.0, 1.0], 1)] * 50 + [(2, [3.0, 1.0], 1)]
     vectors = spark.createDataFrame(rows, VECTORS)
