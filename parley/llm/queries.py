@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, language_id, licenses, line_dedup, nearest, packing, quality, sentencepiece_sampling, simhash
+from . import (clustering, exact_dedup, language_id, licenses, line_dedup, nearest, packing, quality, sentencepiece_sampling, shingle_join,
+               simhash)
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -90,3 +91,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster, distance and inertia of every vector."""
+    return clustering.cluster_vectors(table(spark, root, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Size of every document's shingle set and its group of similar documents."""
+    return shingle_join.near_duplicate_sets(table(spark, root, "documents"))

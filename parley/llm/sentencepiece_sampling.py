@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from .text import text_slices
+from .text import mixed, text_slices
 from .tokens import Numbered, gather_runs
 
 #: Word characters that are no letters.
@@ -144,7 +144,7 @@ class PieceLattice:
         counts = np.array([len(r) for r in runs], np.int64)
         node = self.last_node[rows]
         place = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-        draw = _mixed(np.repeat(seeds.astype(np.uint64), counts) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        draw = mixed(np.repeat(seeds.astype(np.uint64), counts) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         active, steps = np.arange(len(rows)), []
         while len(active):
             u = (draw >> np.uint64(40)).astype(np.float32) * np.float32(2.0 ** -24)
@@ -156,7 +156,7 @@ class PieceLattice:
             steps.append((active, self.piece[edge]))
             node = self.back[edge]
             more = np.flatnonzero(node >= 0)
-            active, node, draw = active[more], node[more], _mixed(draw[more] + np.uint64(0xD1B54A32D192ED03))
+            active, node, draw = active[more], node[more], mixed(draw[more] + np.uint64(0xD1B54A32D192ED03))
         return self._in_order(steps, counts, len(rows))
 
     def _in_order(self, steps: list, counts: np.ndarray, n_runs: int) -> tuple[np.ndarray, np.ndarray]:
@@ -188,13 +188,6 @@ class PieceLattice:
         return [data[a + 1:b] if b > a else b"" for a, b in zip(cuts, cuts[1:])]
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """A well-mixed 64-bit hash of each number (the SplitMix64 finaliser)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 @lru_cache(maxsize=2)
 def piece_lattice(path: str, sharpness: float) -> PieceLattice:
     """The worker's lattices for a model file, kept between tasks."""

@@ -25,6 +25,13 @@ def ascii_lower(text: Column) -> Column:
         F.translate(text, UPPER, UPPER.lower()))
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """A well-mixed 64-bit hash of each unsigned number (the SplitMix64 finaliser)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20
                 ) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of at most about ``max_bytes`` of ``column`` (one row at least).
