@@ -211,30 +211,62 @@ def _connecting(similar: np.ndarray) -> Iterator[tuple[int, int]]:
         yield from ((first, int(k)) for k in np.flatnonzero(reached))
 
 
-def _links(rows: DataFrame, texts: DataFrame, units: DataFrame, orders: ShingleOrders, size: int, percent: int, n_orders: int) -> DataFrame:
-    """Links (a, b) that connect the similar texts of each unit; ``units`` has (unit, node).
+def promising_sets(first: np.ndarray, kept: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to another one, judged by their first shingles in one order.
 
-    ``texts`` (node, doc_id) says in which row of ``rows`` a text is found.
+    Similar sets of n and m shingles share at least o = percent (n + m) / (100 + percent), so each lacks at
+    most n - o of its shingles in the other. Of two sets the one whose first shingles end earlier has no
+    more than that many of them missing among the other's first ones.
     """
+    least = -(-percent * (sizes[:, None] + sizes) // (100 + percent))
+    spare = kept - sizes
+    enough = np.maximum(np.minimum(spare[:, None], spare) + least, 1)
+    near = shared_counts(first, kept) >= enough
+    near &= (sizes[:, None] * 100 >= sizes * percent) & (sizes * 100 >= sizes[:, None] * percent)
+    np.fill_diagonal(near, False)
+    return near.any(axis=1)
+
+
+def _members(units: DataFrame, texts: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """(unit, members): the ``columns`` of the row of each text of a unit.
+
+    ``texts`` (node, doc_id) says in which row a text is found.
+    """
+    wanted = texts.join(units.select("node").distinct(), "node", "left_semi")
+    if wanted.count() <= BROADCAST_TEXTS:
+        wanted = F.broadcast(wanted)
+    place = wanted.select(F.col("node").alias("at"), F.col("doc_id").alias("of"))
+    found = rows.join(place, (F.col("node") == F.col("at")) & F.col("doc_id").eqNullSafe(F.col("of")), "left_semi").select("node", *columns)
+    return units.join(found, "node").groupBy("unit").agg(F.collect_list(F.struct("node", *columns)).alias("members"))
+
+
+def _promising(units: DataFrame, texts: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
+    """Those rows of ``units`` (unit, node) whose text may be similar to another one of the unit."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for unit, members in zip(batch.column("unit").to_pylist(), batch.column("members")):
+                first = members.values.field("first")
+                near = promising_sets(first.flatten().to_numpy(), first.value_lengths().to_numpy().astype(np.int64), members.values.field("n_shingles").to_numpy(), percent)
+                found += [(unit, node) for node in members.values.field("node").to_numpy()[near].tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["unit", "node"])
+
+    return _members(units, texts, prints.where(F.size("first") > 0), ["n_shingles", "first"]).mapInArrow(run, "unit bigint, node bigint").distinct()
+
+
+def _links(units: DataFrame, texts: DataFrame, rows: DataFrame, orders: ShingleOrders, size: int, percent: int, n_orders: int) -> DataFrame:
+    """Links (a, b) that connect the similar texts of each unit."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            a, b = [], []
+            found = []
             for members in batch.column("members"):
-                nodes, parts = members.values.field("node").to_numpy(), members.values.field("text").to_pylist()
+                nodes, parts = members.values.field("node").to_pylist(), members.values.field("text").to_pylist()
                 shingles, sizes = shingle_sets(parts, known, size)
-                for i, j in _connecting(similar_sets(shingles, sizes, orders, n_orders, percent)):
-                    a.append(nodes[i])
-                    b.append(nodes[j])
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                found += [(nodes[i], nodes[j]) for i, j in _connecting(similar_sets(shingles, sizes, orders, n_orders, percent))]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    wanted = texts.join(units.select("node").distinct(), "node", "left_semi")
-    if wanted.count() <= BROADCAST_TEXTS:
-        wanted = F.broadcast(wanted)
-    place = wanted.select(F.col("node").alias("at"), F.col("doc_id").alias("of"))
-    found = rows.join(place, (F.col("node") == F.col("at")) & F.col("doc_id").eqNullSafe(F.col("of")), "left_semi").select("node", "text")
-    grouped = units.join(found, "node").groupBy("unit").agg(F.collect_list(F.struct("node", "text")).alias("members"))
-    return grouped.select("members").mapInArrow(run, "a bigint, b bigint").distinct()
+    return _members(units, texts, rows, ["text"]).select("members").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
 def _dealt(nodes: DataFrame, keys: list[str]) -> DataFrame:
@@ -273,23 +305,28 @@ def near_duplicate_sets(docs: DataFrame, size: int = WORDS, percent: int = PERCE
     listed = F.size("first") > 0
     texts = kept(prints.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.when(listed, F.col("doc_id"))).alias("doc_id"), F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("n")), "texts")
-    links = lambda units, purpose: kept(_links(rows, texts, kept(units, "units"), orders, size, percent, n_orders), purpose)
+
+    def links(units: DataFrame) -> DataFrame:
+        near = kept(_promising(kept(units, "units"), texts, prints, percent), "near-units")
+        return kept(_links(near, texts, rows, orders, size, percent, n_orders), "links")
 
     # Texts that have a leading shingle in common are compared in groups, each with the smallest of them.
     heads = prints.where(listed).select("node", F.col("n_shingles").alias("n"), F.explode(F.array_distinct("heads")).alias("shingle"))
     hubs = heads.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
     groups = _dealt(join_spread(heads, hubs, ["shingle"], F.col("node")).where("node <> hub").select("node", "n", "hub").distinct(), ["hub"])
-    near = links(groups.select(F.col("block").alias("unit"), F.explode(F.array("node", "hub")).alias("node")).distinct(), "links")
+    near = links(groups.select(F.col("block").alias("unit"), F.explode(F.array("node", "hub")).alias("node")).distinct())
     roots = connected_components(near)
 
     # The index: first shingles that texts of different components and of like size have.
     placed = kept(texts.join(roots, "node", "left").select("node", "n", F.coalesce("component", "node").alias("root")), "roots")
-    index = prints.where(listed).select("node", "first").join(placed, "node").select("node", "n", "root", F.explode("first").alias("shingle"))
-    entries = kept(_of_several_components(index), "index")
+    index = prints.where(listed).select("node", F.explode("first").alias("shingle"))
+    repeated = index.groupBy("shingle").count().where("count > 1").select("shingle")
+    index = kept(join_spread(index, repeated, ["shingle"], F.col("node")).distinct(), "index")
+    entries = kept(_of_several_components(index.join(placed, "node")), "entries")
     # Similar sets are at most one step apart; the last digits keep rounding from making it two.
     step = F.floor(F.log("n") / (-np.log(percent / 100) * (1 + 1e-9))) if percent < 100 else F.col("n")
     sized = entries.drop("low").withColumn("step", F.explode(F.array(step, step + 1))).withColumn("shingle", F.xxhash64("shingle", "step")).drop("step")
-    entries = kept(_of_several_components(sized), "sized-index")
+    entries = kept(_of_several_components(sized), "sized-entries")
 
     # Blocks of texts that meet under some shingle are compared, unless both are of one component.
     spots = entries.groupBy("node", "n", "root").agg(F.min("low").alias("label"))
@@ -300,7 +337,7 @@ def near_duplicate_sets(docs: DataFrame, size: int = WORDS, percent: int = PERCE
     other = at.select("shingle", F.col("block").alias("block_b"), F.col("home").alias("home_b"))
     met = (at.join(other, "shingle").where("block <= block_b and (home = 0 or home <> home_b)")
            .select("block", "block_b").distinct().select(F.xxhash64("block", "block_b").alias("unit"), F.explode(F.array_distinct(F.array("block", "block_b"))).alias("block")))
-    roots = connected_components(near.unionAll(links(met.join(blocks, "block").select("unit", "node"), "more-links")))
+    roots = connected_components(near.unionAll(links(met.join(blocks, "block").select("unit", "node"))))
 
     named = texts.join(roots, "node", "left").select("node", "first_doc", F.coalesce("component", "node").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first_doc").alias("component_id"))
