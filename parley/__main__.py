@@ -48,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    from parley.plans.storage import remove_run_folder
+
     spark = (SparkSession.builder.appName(f"parley-{args.job}")
              .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     kwargs = dict(p.split("=", 1) for p in args.params)
@@ -59,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
         writer.save(args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
+    remove_run_folder(spark)
     return 0
 
 

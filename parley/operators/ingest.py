@@ -354,3 +354,26 @@ UNION ALL
 SELECT id, send_date, chat_id, sender_user_id, content_type, message_text, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR)
 FROM k WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM s WHERE s.chat_id = k.chat_id AND s.id = k.id)
 """
+
+
+# --- whole loads ---------------------------------------------------------------------------
+
+def split_landed(pages: DataFrame, posts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pages and posts without messages that lack an id, chat, sender or date, and those messages as rows."""
+    needed = ("id", "chat_id", "sender_user_id", "send_date")
+    lacking = F.greatest(*(F.col(c).isNull() for c in needed))
+    landed = parse_group_messages(pages).unionByName(parse_channel_messages(posts))
+    whole = lambda m: m.isNotNull() & m["id"].isNotNull() & m["chat_id"].isNotNull() & m["sender_user_id"].isNotNull() & m["date"].isNotNull()
+    return (pages.withColumn("messages", F.filter("messages", whole)), posts.dropna(subset=["id", "channel_id", "date"]), landed.where(lacking))
+
+
+def archive_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per chat in ``after``: stored_before, inserted, updated (type or metadata differ) and stored_after messages."""
+    state = F.struct("content_type", "metadata")
+    none = F.lit(None).cast("struct<content_type: string, metadata: string>")
+    rows = (before.select(*KEY, state.alias("old"), none.alias("new")).unionAll(after.select(*KEY, none, state))
+            .groupBy(*KEY).agg(F.max("old").alias("old"), F.max("new").alias("new")))
+    was, is_now = F.col("old").isNotNull(), F.col("new").isNotNull()
+    return rows.groupBy("chat_id").agg(
+        F.count_if(was).alias("stored_before"), F.count_if(~was).alias("inserted"),
+        F.count_if(was & is_now & ~F.col("old").eqNullSafe(F.col("new"))).alias("updated"), F.count_if(is_now).alias("stored_after"))

@@ -283,6 +283,33 @@ def sync_copies(plan: DataFrame) -> DataFrame:
     return plan.where(F.col("action") != "skip").select(path.alias("src"), path.alias("dest_key"))
 
 
+def media_reconciliation(messages: DataFrame, local: DataFrame, remote: DataFrame) -> DataFrame:
+    """One row per media file that a message names or a folder lists: how many messages name it, how many of
+    those have a public link, and its size in each folder (null where it isn't listed).
+
+    A message names ``<chat_id>/<metadata>`` if its metadata is neither empty nor a link. The three sources
+    meet in one grouping.
+    """
+    size, count = F.lit(None).cast("long"), F.lit(0).cast("long")
+    named = distinct_messages(messages.where((F.col("metadata") != "") & ~F.col("metadata").contains("/"))
+                              .select("chat_id", "id", "metadata", F.col("uploaded").isNotNull().cast("long").alias("linked")))
+    rows = named.select(F.col("chat_id").cast("string").alias("folder"), F.col("metadata").alias("name"), F.lit(1).cast("long").alias("named"),
+                        "linked", size.alias("local"), size.alias("remote"))
+    rows = rows.unionAll(local.select("folder", "name", count, count, "size", size)).unionAll(remote.select("folder", "name", count, count, size, "size"))
+    return rows.groupBy("folder", "name").agg(F.sum("named").alias("n_messages"), F.sum("linked").alias("n_linked"),
+                                              F.max("local").alias("local_size"), F.max("remote").alias("remote_size"))
+
+
+MEDIA_RECONCILIATION_SQL = """
+WITH n AS (SELECT CAST(chat_id AS VARCHAR) AS folder, metadata AS name, count(DISTINCT id) AS n_messages,
+                  count(DISTINCT id) FILTER (WHERE uploaded IS NOT NULL) AS n_linked
+           FROM messages WHERE metadata <> '' AND NOT contains(metadata, '/') GROUP BY ALL)
+SELECT folder, name, coalesce(n_messages, 0) AS n_messages, coalesce(n_linked, 0) AS n_linked, l.size AS local_size, r.size AS remote_size
+FROM n FULL JOIN (SELECT folder, name, size FROM media_files) l USING (folder, name)
+       FULL JOIN (SELECT folder, name, size FROM remote_files) r USING (folder, name)
+"""
+
+
 # --- coverage audits -----------------------------------------------------------------------
 
 def chat_coverage(messages: DataFrame, chats: DataFrame) -> DataFrame:

@@ -76,39 +76,38 @@ def rank_by_hash(names: DataFrame, seed: str) -> DataFrame:
             .select("kind", "original", (F.col("offset") + F.row_number().over(inside)).alias("rank")))
 
 
-def last_lap(aliases: DataFrame) -> DataFrame:
-    """The highest lap number that ``aliases`` use (one row; 0 if there are none)."""
-    number = F.regexp_extract("anonymized", f" (?:{'|'.join(SUFFIXES.values())}) ([0-9]+)$", 1)
-    return aliases.select(F.coalesce(F.max(F.when(number == "", 1).otherwise(number.try_cast("long"))), F.lit(0)))
+def extend_aliases(existing: DataFrame | None, names: DataFrame, pool: DataFrame, seed: str = DEFAULT_SEED) -> DataFrame:
+    """``existing`` (kind, original, anonymized) and an alias for each of ``names`` (kind, original) without one; ``is_new`` tells them apart.
 
-
-def alias_map(users: DataFrame, chats: DataFrame, pool: DataFrame, seed: str = DEFAULT_SEED,
-              existing: DataFrame | None = None) -> DataFrame:
-    """``(kind, original, anonymized)`` for every person display name and chat title.
-
-    Names in an ``existing`` map keep their alias, also those that are gone by now. New names are
-    then ranked among themselves and start a lap that no earlier alias has used, so the map stays
-    one-to-one.
+    New names are ranked among themselves and their ranks go on after the existing entries of their
+    kind, so no alias changes and none is given twice. Names that are gone by now keep their entry.
     """
     words = alias_words(pool)
-    names, used = names_to_alias(users, chats), F.lit(0)
     if existing is not None:
         existing = existing.select("kind", "original", "anonymized")
         names = names.join(existing, ["kind", "original"], "left_anti")
-        used = last_lap(existing).scalar()
     # The pool size is one scalar subquery, projected once and read as a column below.
-    ranked = (rank_by_hash(names, seed)
-              .withColumn("__size", words.select(F.count("*")).scalar()).withColumn("__used", used))
+    ranked = rank_by_hash(names, seed).withColumn("__size", words.select(F.count("*")).scalar())
+    if existing is not None:  # one count for each kind
+        used = existing.groupBy("kind").agg(F.count("*").alias("__used"))
+        ranked = ranked.join(used, "kind", "left").withColumn("rank", F.col("rank") + F.coalesce("__used", F.lit(0)))
     size = F.col("__size")
     slot = F.pmod(F.col("rank") - 1, size) + 1
-    lap = F.floor((F.col("rank") - 1) / size) + 1 + F.col("__used")
+    lap = F.floor((F.col("rank") - 1) / size) + 1
     suffix = F.when(F.col("kind") == PERSON, F.lit(SUFFIXES[PERSON])).otherwise(F.lit(SUFFIXES[CHAT]))
     with_slot = ranked.withColumn("pos", slot.cast("long")).withColumn("lap", lap.cast("long"))
     fresh = (with_slot.join(words, "pos")
              .select("kind", "original",
                      F.concat_ws(" ", F.col("word"), suffix,
-                                 F.when(F.col("lap") >= 2, F.col("lap").cast("string"))).alias("anonymized")))
-    return fresh if existing is None else existing.unionByName(fresh)
+                                 F.when(F.col("lap") >= 2, F.col("lap").cast("string"))).alias("anonymized"), F.lit(True).alias("is_new")))
+    return fresh if existing is None else existing.withColumn("is_new", F.lit(False)).unionByName(fresh)
+
+
+def alias_map(users: DataFrame, chats: DataFrame, pool: DataFrame, seed: str = DEFAULT_SEED,
+              existing: DataFrame | None = None) -> DataFrame:
+    """``(kind, original, anonymized)`` for every person display name and chat title, and for every entry of an
+    ``existing`` map, which stays as it is (see ``extend_aliases``)."""
+    return extend_aliases(existing, names_to_alias(users, chats), pool, seed).drop("is_new")
 
 
 ALIAS_MAP_SQL = """
@@ -133,6 +132,26 @@ FROM ranked, s JOIN words w ON w.pos = (rank - 1) % s.size + 1
 """
 
 
+EXTEND_ALIAS_MAP_SQL = """
+WITH old AS (""" + ALIAS_MAP_SQL + """),
+t AS (SELECT line_no, regexp_replace(word, '^\\s+|\\s+$', '', 'g') AS word FROM alias_words),
+f AS (SELECT word, min(line_no) AS first_line FROM t WHERE word <> '' GROUP BY word),
+cap AS (SELECT first_line, array_to_string(list_transform(string_split(word, ' '), lambda p: upper(p[1]) || lower(p[2:])), ' ') AS word FROM f),
+words AS (SELECT row_number() OVER (ORDER BY min(first_line)) AS pos, word FROM cap GROUP BY word),
+s AS (SELECT count(*) AS size FROM words),
+names AS (SELECT DISTINCT 'person' AS kind, concat_ws(' ', coalesce(first_name, 'NA'), coalesce(last_name, 'NA')) AS original FROM user_profiles
+          UNION SELECT DISTINCT 'chat', title FROM chat_profiles WHERE title IS NOT NULL AND title <> ''),
+fresh AS (SELECT kind, original, (SELECT count(*) FROM old WHERE old.kind = names.kind)
+                 + row_number() OVER (PARTITION BY kind ORDER BY md5({seed} || ':' || original), original) AS rank
+          FROM names WHERE NOT EXISTS (SELECT 1 FROM old WHERE old.kind = names.kind AND old.original = names.original))
+SELECT *, false AS is_new FROM old
+UNION ALL
+SELECT kind, original, w.word || ' ' || CASE WHEN kind = 'person' THEN 'Anonymous' ELSE 'Chat' END
+              || CASE WHEN (rank - 1) // s.size + 1 >= 2 THEN ' ' || CAST((rank - 1) // s.size + 1 AS VARCHAR) ELSE '' END, true
+FROM fresh, s JOIN words w ON w.pos = (rank - 1) % s.size + 1
+"""
+
+
 def depseudonymize(aliases: DataFrame) -> DataFrame:
     """Alias -> ``(anonymized, kind, original)``; a string that is no alias has no row."""
     return aliases.select("anonymized", "kind", "original")

@@ -13,8 +13,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parley.operators import activity, conversations, ingest, media, pseudonyms, report, sketches, validation
+from parley.operators import (activity, conversations, ingest, media, pseudonyms, relations, report, revisions, sketches, validation,
+                              words)
 from parley.operators.selection import ChatSelection, chat_messages_base, resolve_chat
 from parley.plans import pipelines
 from parley.plans.storage import scratch_path, stream_source, write_and_read
@@ -288,26 +290,67 @@ def starter_responder_all_chats(spark: SparkSession, root: str) -> DataFrame:
     return conversations.starter_responder_all_chats(a.messages, a.users)
 
 
+# --- relations, words and revisions ---------------------------------------------------------
+
+def repost_flow(spark: SparkSession, root: str) -> DataFrame:
+    return relations.repost_flow(Archive(spark, root).messages)
+
+
+def chat_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return relations.chat_overlap(Archive(spark, root).messages)
+
+
+def reply_latency(spark: SparkSession, root: str) -> DataFrame:
+    return relations.reply_latency(Archive(spark, root).messages)
+
+
+def rising_words(spark: SparkSession, root: str, k: int = words.TOP_WORDS) -> DataFrame:
+    return words.rising_words(Archive(spark, root).messages, k)
+
+
+def post_revisions(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return revisions.post_revisions(a.channel_posts, a.messages)
+
+
+def media_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return media.media_reconciliation(a.messages, a.media_files, a.remote_files)
+
+
 # --- pseudonyms ----------------------------------------------------------------------------
 
 def load_alias_pool(spark: SparkSession, root: str) -> DataFrame:
     return pseudonyms.load_alias_pool(Archive(spark, root).alias_words)
 
 
-def alias_map(spark: SparkSession, root: str, seed: str = pseudonyms.DEFAULT_SEED) -> DataFrame:
+def _aliases(spark: SparkSession, root: str, seed: str) -> DataFrame:
     a = Archive(spark, root)
     return pseudonyms.alias_map(a.users, a.chats, pseudonyms.load_alias_pool(a.alias_words), seed)
 
 
+def alias_map(spark: SparkSession, root: str, seed: str = pseudonyms.DEFAULT_SEED, out: str | None = None) -> DataFrame:
+    """Store the alias map, in a folder apart from any report."""
+    return _stored(spark, _aliases(spark, root, seed), "alias_map", out)
+
+
+def extend_alias_map(spark: SparkSession, root: str, seed: str = pseudonyms.DEFAULT_SEED, out: str | None = None) -> DataFrame:
+    """Store the alias map of known people and chats together with those that have landed since."""
+    a = Archive(spark, root)
+    names = pseudonyms.names_to_alias(a.user_profiles, a.chat_profiles)
+    pool = pseudonyms.load_alias_pool(a.alias_words)
+    return _stored(spark, pseudonyms.extend_aliases(_aliases(spark, root, seed), names, pool, seed), "alias_map", out)
+
+
 def depseudonymize(spark: SparkSession, root: str, seed: str = pseudonyms.DEFAULT_SEED) -> DataFrame:
-    return pseudonyms.depseudonymize(alias_map(spark, root, seed))
+    return pseudonyms.depseudonymize(_aliases(spark, root, seed))
 
 
 def pseudonymize(spark: SparkSession, root: str, chat: str | None = None,
                  seed: str = pseudonyms.DEFAULT_SEED) -> DataFrame:
     a = Archive(spark, root)
     cm = chat_messages_base(a.messages, a.chats, a.users, _chat(a, chat), ("chat_id", "id"))
-    return pseudonyms.pseudonymize(cm, a.chats, alias_map(spark, root, seed))
+    return pseudonyms.pseudonymize(cm, a.chats, _aliases(spark, root, seed))
 
 
 # --- media ---------------------------------------------------------------------------------
@@ -327,8 +370,9 @@ def upload_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_uploads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store the archive with the public links of finished uploads."""
-    a = Archive(spark, root)
+    """Store the archive with the public links of finished uploads, and the local files that may go as ``deletable_files``."""
+    a, out = Archive(spark, root), out or scratch_path(spark, "record-uploads")
+    _stored(spark, media.deletable_files(a.media_files, a.transfer_log), "deletable_files", out)
     return _stored(spark, media.record_uploads(a.messages, a.transfer_log), "messages", out)
 
 
@@ -442,17 +486,25 @@ def group_history_ingest(spark: SparkSession, root: str, out: str | None = None)
 
 def channel_history_ingest(spark: SparkSession, root: str, redownload: bool = False,
                            out: str | None = None) -> DataFrame:
-    """Store the archive with landed channel posts from each channel's checkpoint on."""
-    a = Archive(spark, root)
+    """Store the archive with landed channel posts from each channel's checkpoint on, and the media to fetch as ``download_plan``."""
+    a, out = Archive(spark, root), out or scratch_path(spark, "channel-history")
+    _stored(spark, ingest.download_plan(a.channel_posts, a.messages, a.media_files), "download_plan", out)
     return _stored(spark, ingest.channel_history_ingest(a.messages, a.channel_posts, redownload), "messages", out)
 
 
+def archive_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load everything that has landed into a new version of the archive; returns what changed per chat."""
+    return pipelines.load_archive(spark, root, out or scratch_path(spark, "archive"))
+
+
 # --- validation and sketches ---------------------------------------------------------------
 
 def archive_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store every archive row with the reason why it is bad, if it is."""
-    a = Archive(spark, root)
-    return _stored(spark, validation.archive_validation(a.messages, a.chats), "validated", out)
+    """Store the good rows as ``messages`` and the bad ones with their reason as ``quarantine``; returns all of them."""
+    out = out or scratch_path(spark, "validation")
+    pipelines.validate_archive(spark, root, out)
+    good, bad = (spark.read.parquet(table_path(out, t)) for t in ("messages", "quarantine"))
+    return good.withColumn("reason", F.lit(None).cast("string")).unionByName(bad)
 
 
 def approx_distinct_senders(spark: SparkSession, root: str) -> DataFrame:
@@ -505,7 +557,7 @@ def report_tables(spark: SparkSession, root: str, out: str | None = None, chat:
 
 
 def sync_folders(spark: SparkSession, source: str, destination: str) -> DataFrame:
-    """Copy the media files under ``source`` that ``destination`` lacks or holds in another size."""
+    """Copy the media files under ``source`` that ``destination`` lacks or holds in another size; returns all files there."""
     return pipelines.sync_folders(spark, source, destination)
 
 
@@ -516,6 +568,11 @@ def group_history_report(spark: SparkSession, root: str, out: str | None = None,
 
 
 def channel_refresh(spark: SparkSession, root: str, out: str | None = None,
-                    usernames: Sequence[str] | None = None) -> DataFrame:
+                    usernames: Sequence[str] | None = None, media_root: str | None = None, store_root: str | None = None,
+                    public_base: str | None = None) -> DataFrame:
+    """Load new posts, upload pending media and the CSV export to the store, and return the export's manifest.
+
+    Without a media folder, store and public address nothing is copied; see ``pipelines.refresh_channels``.
+    """
     base = out or scratch_path(spark, "channel-refresh")
-    return pipelines.refresh_channels(spark, root, base, usernames)
+    return pipelines.refresh_channels(spark, root, base, usernames, media_root, store_root, public_base)

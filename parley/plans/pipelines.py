@@ -7,6 +7,7 @@
 * ``group_history_report`` – the two above chained.
 * ``refresh_channels``    – channel load, download list, upload plan, copy (optional), record
   public links, CSV export.
+* ``load_archive``        – everything that has landed, all tables switched to the new version at once.
 * ``sync_folders``        – one media folder brought up to date with another.
 * ``validate_archive``    – clean archive and quarantined rows.
 
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 
 from parley.operators import conversations, ingest, media, pseudonyms, report, validation
 from parley.operators.selection import ChatArg, ChatSelection, chat_messages_base, messages_of_title, resolve_chat
-from parley.plans.storage import cut_lineage, path_exists, publish_partitions, publish_table, remove_scratch, write_and_read
+from parley.plans.storage import (cut_lineage, path_exists, publish_partitions, publish_table, published_together, remove_scratch,
+                                  write_and_read)
 from parley.sources import csv_export
 from parley.sources.archive import Archive, table_path
-from parley.sources.files import scan_media_files
+from parley.sources.files import list_files
 from parley.sources.object_store import as_transfer_log, publish_files
 from parley.sources.schemas import MESSAGES
 
@@ -80,6 +82,25 @@ def load_channel_history(spark: SparkSession, root: str, out: str, redownload: b
     }, {"messages": ["chat_id"]})
 
 
+def load_archive(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Load all landed pages, posts, chats and users into a new version of the archive; returns what changed per chat.
+
+    ``out`` then holds ``messages``, ``chats`` and ``users``, the landed messages that lack an id, chat, sender
+    or date as ``set_aside``, and the returned table as ``changes``. It is replaced as a whole after every
+    table is written, so readers never see tables of different loads.
+    """
+    a = Archive(spark, root)
+    pages, posts, unusable = ingest.split_landed(a.group_pages, a.channel_posts)
+    with published_together(spark, out) as staging:
+        loaded = ingest.channel_history_ingest(ingest.group_history_ingest(a.messages, pages), posts, redownload=True)
+        loaded = write_and_read(loaded, table_path(staging, "messages"), ["chat_id"])
+        publish_table(ingest.upsert_chats(a.chats, a.chat_profiles), table_path(staging, "chats"))
+        publish_table(ingest.sync_senders(a.users, a.group_pages, a.user_profiles), table_path(staging, "users"))
+        publish_table(unusable, table_path(staging, "set_aside"))
+        publish_table(ingest.archive_changes(a.messages, loaded), table_path(staging, "changes"))
+    return spark.read.parquet(table_path(out, "changes"))
+
+
 REPORT_COLUMNS = ("chat_id", "id", "sender_user_id", "send_date", "content_type", "message_text")
 
 
@@ -111,6 +132,23 @@ def load_group_history_in_place(spark: SparkSession, archive: str, pages: DataFr
     return update_archive_in_place(spark, archive, touched, lambda stored: ingest.group_history_ingest(stored, pages))
 
 
+def _chats_of_transfers(log: DataFrame) -> DataFrame:
+    """The chats (one column ``id``) whose files a transfer log names; keys start with the chat."""
+    return log.select(F.split("dest_key", "/")[0].try_cast("long").alias("id")).where("id is not null").distinct()
+
+
+def record_uploads_in_place(spark: SparkSession, archive: str, log: DataFrame) -> list[str]:
+    """Put the links of finished uploads into a ``chat_id``-partitioned archive, rewriting only the chats concerned."""
+    done = log.where((F.col("kind") == media.UPLOAD) & (F.col("status") == media.OK))
+    return update_archive_in_place(spark, archive, _chats_of_transfers(done), lambda stored: media.record_uploads(stored, done))
+
+
+def apply_migration_in_place(spark: SparkSession, archive: str, log: DataFrame, host: str = media.DEFAULT_LEGACY_HOST) -> list[str]:
+    """Put the links of finished migrations into a ``chat_id``-partitioned archive, rewriting only the chats concerned."""
+    done = log.where((F.col("kind") == media.MIGRATE) & (F.col("status") == media.OK))
+    return update_archive_in_place(spark, archive, _chats_of_transfers(done), lambda stored: media.apply_migration(stored, done, host))
+
+
 def report_tables(messages: DataFrame, chats: DataFrame, users: DataFrame, aliases: DataFrame | None,
                   chat: ChatArg, threshold: int = report.DEFAULT_THRESHOLD,
                   anonymize: bool = True) -> dict[str, DataFrame]:
@@ -213,50 +251,66 @@ def refresh_channels(spark: SparkSession, root: str, out: str, usernames: Sequen
                      public_base: str | None = None) -> DataFrame:
     """Refresh allowed channels end to end and return the CSV export manifest.
 
-    With ``media_root``/``store_root``/``public_base`` the pending files are copied and those
-    results recorded; otherwise the transfer log under ``root`` supplies the results.
+    With ``media_root``/``store_root``/``public_base`` the pending files and then the exported CSV files
+    are copied to the store (``csv/<chat>/<part>``) and those results recorded; otherwise the transfer log
+    under ``root`` supplies the results. Links are put in before the archive is written, once.
     """
     out = out.rstrip("/")
-    load_channel_history(spark, root, f"{out}/load", usernames=usernames)
-    loaded = Archive(spark, f"{out}/load")
     a = Archive(spark, root)
     publish_table(ingest.upsert_chats(a.chats, a.chat_profiles), table_path(out, "chats"))
     known = Archive(spark, out).chats
-    plan = media.upload_plan(media.pending_uploads(loaded.messages, known), a.media_files)
-    if media_root and store_root and public_base:
-        results = publish_files(plan, media_root, store_root, public_base)
-        publish_table(results, table_path(out, "transfers"))
+    chats = known if usernames is None else ingest.select_chats(known, (), usernames)
+    posts = a.channel_posts.join(chats.select(F.col("id").alias("channel_id")), "channel_id", "left_semi") if usernames is not None else a.channel_posts
+    publish_table(ingest.download_plan(posts, a.messages, a.media_files), table_path(out, "download_plan"))
+    loaded = ingest.channel_history_ingest(a.messages, posts)
+    transfers = a.transfer_log
+    copies = bool(media_root and store_root and public_base)
+    if copies:
+        plan = media.upload_plan(media.pending_uploads(loaded, known), a.media_files)
+        publish_table(publish_files(plan, media_root, store_root, public_base), table_path(out, "transfers"))
         transfers = as_transfer_log(spark.read.parquet(table_path(out, "transfers")), media.UPLOAD)
-    else:
-        transfers = a.transfer_log
-    updated = media.record_uploads(loaded.messages, transfers)
-    publish_table(updated, table_path(out, "messages"), ["chat_id"])
+    publish_table(media.record_uploads(loaded, transfers), table_path(out, "messages"), ["chat_id"])
     publish_table(media.deletable_files(a.media_files, transfers), table_path(out, "deletable_files"))
-    final = Archive(spark, out).messages
-    chats = known if usernames is None else ingest.select_chats(known, (), usernames)
-    manifest = csv_export.export_chat_csv(final, chats, f"{out}/csv")
+    manifest = csv_export.export_chat_csv(Archive(spark, out).messages, chats, f"{out}/csv")
+    if copies:
+        publish_table(upload_chat_csv(spark, f"{out}/csv", store_root, public_base), table_path(out, "csv_transfers"))
     return manifest
 
 
+def upload_chat_csv(spark: SparkSession, exported: str, store_root: str, public_base: str) -> DataFrame:
+    """Copy the CSV files of an export to ``csv/<chat>/<part>`` in the store; one row per file with its status."""
+    files = list_files(spark, exported).where(F.col("name").endswith(".csv"))
+    chat = F.regexp_replace("folder", "^file_name=", "")
+    plan = files.select(F.concat_ws("/", "folder", "name").alias("src"), F.concat_ws("/", F.lit("csv"), chat, "name").alias("dest_key"))
+    return publish_files(plan, exported, store_root, public_base)
+
+
 def sync_folders(spark: SparkSession, source: str, destination: str) -> DataFrame:
-    """Copy files from one media folder to another where absent there or of another size.
+    """Bring one media folder up to date with another and say what each file of it needed.
 
-    Both are folders of chat folders. Files found only at the destination stay. Returns one row
-    per file copied or tried, with its status; the copies are done once, before this returns.
+    Both are folders of chat folders. Files that are missing are copied, those of another size replaced;
+    empty and hidden files count too. One row per file that is in the destination afterwards: folder,
+    name, size as found there, and action: ``copy``, ``replace``, ``skip`` (same size) or ``keep`` (only
+    there). The copies are done once, before this returns; if one fails, an error names it.
     """
-    source = source.rstrip("/")
-    listed = scan_media_files(spark, destination) if path_exists(spark, destination) else scan_media_files(spark, source).limit(0)
-    plan = media.sync_plan(scan_media_files(spark, source), listed)
-    results, _ = cut_lineage(publish_files(media.sync_copies(plan), source, destination, destination), spark, "sync")
-    return results
+    source, destination = source.rstrip("/"), destination.rstrip("/")
+    plan, plan_path = cut_lineage(media.sync_plan(list_files(spark, source), list_files(spark, destination)), spark, "sync-plan")
+    copied, copied_path = cut_lineage(publish_files(media.sync_copies(plan), source, destination, destination), spark, "sync-copies")
+    failed = copied.where(F.col("status") != media.OK).first()
+    if failed:
+        raise RuntimeError(f"could not copy {failed.src}: {failed.error}")
+    found = list_files(spark, destination).join(plan, ["folder", "name"], "left").select(
+        "folder", "name", "size", F.coalesce("action", F.lit("keep")).alias("action"))
+    result, _ = cut_lineage(found, spark, "synced")
+    for path in (plan_path, copied_path):
+        remove_scratch(spark, path)
+    return result
 
 
 def validate_archive(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the clean archive and the quarantined rows; returns the manifest."""
     a = Archive(spark, root)
-    checked = validation.archive_validation(a.messages, a.chats)
-    staged = f"{out.rstrip('/')}/validated"
-    publish_table(checked, staged)
-    result = spark.read.parquet(staged)
-    return _publish_all(spark, out, {"messages": validation.clean_archive(result),
-                                     "quarantine": validation.quarantine(result)})
+    checked, staged = cut_lineage(validation.archive_validation(a.messages, a.chats), spark, "validated")
+    manifest = _publish_all(spark, out, {"messages": validation.clean_archive(checked), "quarantine": validation.quarantine(checked)})
+    remove_scratch(spark, staged)
+    return manifest

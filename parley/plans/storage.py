@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +40,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def run_folder(spark: SparkSession) -> str:
+    """The folder that holds all intermediate tables of this application."""
+    return f"{checkpoint_root(spark)}/parley-{spark.sparkContext.applicationId}"
+
+
+def remove_run_folder(spark: SparkSession) -> None:
+    """Delete this application's intermediate tables, once no result that reads them is needed any more."""
+    remove_scratch(spark, run_folder(spark))
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -60,6 +72,34 @@ def stream_source(spark: SparkSession, table: str) -> tuple[str, str | None]:
     return table, None
 
 
+def _move_into_place(spark: SparkSession, staging: str, target: str, tag: str) -> None:
+    """Make ``staging`` the new ``target``; what was there is moved to ``<target>.previous-<tag>``."""
+    fs, target_path = _hadoop_fs(spark, target)
+    _, staging_path = _hadoop_fs(spark, staging)
+    if fs.exists(target_path):
+        _, previous = _hadoop_fs(spark, f"{target.rstrip('/')}.previous-{tag}")
+        if not fs.rename(target_path, previous):
+            raise RuntimeError(f"could not move {target} aside")
+    if not fs.rename(staging_path, target_path):
+        raise RuntimeError(f"could not publish {staging} as {target}")
+
+
+@contextmanager
+def published_together(spark: SparkSession, target: str) -> Iterator[str]:
+    """A folder for several tables that replaces the folder ``target`` once all of them are written.
+
+    If the block fails, the new folder is removed and ``target`` stays as it was, with all its tables.
+    """
+    tag = uuid.uuid4().hex
+    staging = f"{target.rstrip('/')}.staging-{tag}"
+    try:
+        yield staging
+    except BaseException:
+        remove_scratch(spark, staging)
+        raise
+    _move_into_place(spark, staging, target, tag)
+
+
 def publish_table(df: DataFrame, target: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> str:
     """Write ``df`` next to ``target``, then move it into place; returns ``target``.
@@ -76,14 +116,7 @@ def publish_table(df: DataFrame, target: str, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
-    fs, target_path = _hadoop_fs(spark, target)
-    _, staging_path = _hadoop_fs(spark, staging)
-    if fs.exists(target_path):
-        _, previous = _hadoop_fs(spark, f"{target.rstrip('/')}.previous-{tag}")
-        if not fs.rename(target_path, previous):
-            raise RuntimeError(f"could not move {target} aside")
-    if not fs.rename(staging_path, target_path):
-        raise RuntimeError(f"could not publish {staging} as {target}")
+    _move_into_place(spark, staging, target, tag)
     return target
 
 
@@ -96,16 +129,16 @@ def write_and_read(df: DataFrame, target: str, partition_by: list[str] | None =
 def cut_lineage(df: DataFrame, spark: SparkSession, purpose: str) -> tuple[DataFrame, str]:
     """Materialise ``df`` as a table in shared scratch space and read it back.
 
-    Returns the re-read DataFrame and the folder, which the caller removes with
-    ``remove_scratch`` once nothing reads it any more.
+    Returns the re-read DataFrame and the folder, which the caller can remove with
+    ``remove_scratch`` once nothing reads it any more; ``remove_run_folder`` removes what is left.
     """
-    path = scratch_path(spark, purpose)
+    path = f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path), path
 
 
 def remove_scratch(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this job created with ``cut_lineage`` in the same run."""
+    """Delete a folder that this job created in the same run."""
     fs, p = _hadoop_fs(spark, path)
     fs.delete(p, True)
 

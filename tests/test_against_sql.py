@@ -12,8 +12,11 @@ from parley.operators import conversations as C
 from parley.operators import ingest as I
 from parley.operators import media as M
 from parley.operators import pseudonyms as P
+from parley.operators import relations as L
 from parley.operators import report as R
+from parley.operators import revisions as E
 from parley.operators import validation as V
+from parley.operators import words as W
 from parley.plans import jobs
 from parley.sources import csv_export, landed
 from parley.streaming import daily_activity
@@ -21,7 +24,7 @@ from parley.streaming import daily_activity
 CHAT = "Velmar Open Chat"
 PARAMS = {"chat": CHAT, "threshold": 100, "keywords": list(A.DEFAULT_KEYWORDS), "pattern": "%", "k": 2,
           "day": "Friday", "ctype": "messagePhoto", "seed": "42", "host": "olddrive.example",
-          "titles": [CHAT], "usernames": ["x"], "gap_minutes": 120}
+          "titles": [CHAT], "usernames": ["x"], "gap_minutes": 120, "top_words": 20}
 
 CASES = {
     "chat_share": (jobs.chat_share, A.CHAT_SHARE_SQL, {}),
@@ -103,6 +106,13 @@ CASES = {
     "download_plan": (jobs.download_plan, I.DOWNLOAD_PLAN_SQL, {}),
     "group_history_ingest": (jobs.group_history_ingest, I.GROUP_HISTORY_INGEST_SQL, {}),
     "channel_history_ingest": (jobs.channel_history_ingest, I.CHANNEL_HISTORY_INGEST_SQL, {}),
+    "extend_alias_map": (jobs.extend_alias_map, P.EXTEND_ALIAS_MAP_SQL, {}),
+    "repost_flow": (jobs.repost_flow, L.REPOST_FLOW_SQL, {}),
+    "chat_overlap": (jobs.chat_overlap, L.CHAT_OVERLAP_SQL, {}),
+    "reply_latency": (jobs.reply_latency, L.REPLY_LATENCY_SQL, {}),
+    "rising_words": (jobs.rising_words, W.RISING_WORDS_SQL, {}),
+    "post_revisions": (jobs.post_revisions, E.POST_REVISIONS_SQL, {}),
+    "media_reconciliation": (jobs.media_reconciliation, M.MEDIA_RECONCILIATION_SQL, {}),
     "archive_validation": (jobs.archive_validation, V.ARCHIVE_VALIDATION_SQL, {}),
 }
 

@@ -85,15 +85,38 @@ def test_sync_plan_between_scanned_folders(spark, scratch):
 
 
 def test_sync_folders_copies_what_differs(spark, scratch):
+    """Empty and hidden files count; files only at the destination stay."""
     source, target = os.path.join(scratch, "local"), os.path.join(scratch, "remote")
-    make_tree(scratch, {"local/1/a": b"xxx", "local/1/b": b"xyz", "local/2/c": b"new"})
-    first = jobs.sync_folders(spark, source, target)
-    assert {(r.dest_key, r.status) for r in first.collect()} == {("1/a", "ok"), ("1/b", "ok"), ("2/c", "ok")}
-    make_tree(scratch, {"remote/1/b": b"other", "remote/1/d": b"stays"})
-    assert [r.dest_key for r in jobs.sync_folders(spark, source, target).collect()] == ["1/b"]
-    found = {(r.folder, r.name, r.size) for r in scan_media_files(spark, target).collect()}
-    assert found == {("1", "a", 3), ("1", "b", 3), ("1", "d", 5), ("2", "c", 3)}
-    assert jobs.sync_folders(spark, source, target).count() == 0
+    make_tree(scratch, {"local/1/a": b"xxx", "local/1/b": b"xyz", "local/2/.hidden": b"new", "local/2/_x": b"", "local/3/ä b": b"1"})
+    listed = lambda df: sorted((r.folder, r.name, r.size, r.action) for r in df.collect())
+    files = [("1", "a", 3), ("1", "b", 3), ("2", ".hidden", 3), ("2", "_x", 0), ("3", "ä b", 1)]
+    assert listed(jobs.sync_folders(spark, source, target)) == [(*f, "copy") for f in files]
+    make_tree(scratch, {"remote/1/b": b"other", "remote/1/d": b"stays", "remote/2/_x": b"no"})
+    actions = {("1", "b", 3): "replace", ("2", "_x", 0): "replace", ("1", "d", 5): "keep"}
+    files = sorted([*files, ("1", "d", 5)])
+    assert listed(jobs.sync_folders(spark, source, target)) == [(*f, actions.get(f, "skip")) for f in files]
+    assert listed(jobs.sync_folders(spark, source, target)) == [(*f, "keep" if f[1] == "d" else "skip") for f in files]
+    with open(os.path.join(target, "1", "b"), "rb") as copied:
+        assert copied.read() == b"xyz"
+
+
+def test_a_failed_copy_leaves_nothing_behind(scratch):
+    from pyarrow import fs
+
+    from parley.sources.object_store import copy_one
+    make_tree(scratch, {"from/1/a": b"new", "to/1/a": b"older"})
+
+    class Broken(fs.LocalFileSystem):
+        """Made up for the test: the move into place fails."""
+        def move(self, src, dest):
+            raise OSError("lost")
+
+    local = fs.LocalFileSystem()
+    with pytest.raises(OSError, match="lost"):
+        copy_one(local, f"{scratch}/from/1/a", Broken(), f"{scratch}/to/1/a", f"{scratch}/to.unfinished")
+    assert os.listdir(f"{scratch}/to/1") == ["a"] and os.listdir(f"{scratch}/to.unfinished") == []
+    copy_one(local, f"{scratch}/from/1/a", local, f"{scratch}/to/1/a", f"{scratch}/to.unfinished")
+    assert open(f"{scratch}/to/1/a", "rb").read() == b"new"
 
 
 @pytest.mark.parametrize("parts", [1, 7])

@@ -37,6 +37,9 @@ def test_refresh_copies_records_and_exports(spark, scratch):
     # Channels known only from their landed profiles are refreshed and exported too.
     known = a.chats.select("id").union(a.chat_profiles.select("id")).distinct()
     assert manifest.count() == known.count() > a.chats.count()
+    uploaded = spark.read.parquet(table_path(out, "csv_transfers"))
+    assert uploaded.where("status <> 'ok'").isEmpty() and uploaded.count() >= manifest.where("row_count > 0").count()
+    assert all(os.path.getsize(os.path.join(scratch, "store", r.dest_key)) for r in uploaded.collect())
     deletable = {r.path for r in spark.read.parquet(table_path(out, "deletable_files")).collect()}
     assert {r.src for r in present} <= deletable
 
@@ -137,3 +140,66 @@ def test_in_place_loads_rewrite_only_touched_chats(spark, scratch):
     final = spark.read.parquet(archive).select(*a.messages.columns).distinct()
     expected = ingest.group_history_ingest(ingest.channel_history_ingest(a.messages, a.channel_posts), a.group_pages)
     assert rows_of_spark(final) == rows_of_spark(expected)
+
+
+def test_jobs_store_what_belongs_to_their_table(spark, scratch):
+    root = data_dir("odd")
+    a = Archive(spark, root)
+    for job, extra in ((jobs.record_uploads, {"deletable_files": jobs.deletable_files}), (jobs.channel_history_ingest, {"download_plan": jobs.download_plan}),
+                       (jobs.alias_map, {"alias_map": jobs.depseudonymize})):
+        out = os.path.join(scratch, job.__name__)
+        job(spark, root, out=out)
+        for table, expected in extra.items():
+            wanted = expected(spark, root)
+            assert rows_of_spark(spark.read.parquet(table_path(out, table)).select(*wanted.columns)) == rows_of_spark(wanted) != []
+    out = os.path.join(scratch, "checked")
+    rows = jobs.archive_validation(spark, root, out=out)
+    assert rows.count() == a.messages.count()
+    assert spark.read.parquet(table_path(out, "quarantine")).where("reason is null").isEmpty()
+
+
+def test_archive_load_switches_all_tables_at_once(spark, scratch, monkeypatch):
+    root, out = data_dir("odd"), os.path.join(scratch, "archive")
+    a = Archive(spark, root)
+    # Made-up landed rows without an id or a date join the stored ones.
+    for table in ("messages", "chats", "users", "chat_profiles", "user_profiles", "group_pages", "channel_posts"):
+        getattr(a, table).write.parquet(table_path(scratch, table))
+    a.channel_posts.limit(3).withColumn("date", F.lit(None).cast("timestamp")).write.mode("append").parquet(table_path(scratch, "channel_posts"))
+    a.group_pages.limit(1).withColumn("messages", F.transform("messages", lambda m: m.withField("id", F.lit(None).cast("long")))).write.mode("append").parquet(
+        table_path(scratch, "group_pages"))
+    changes = {r.chat_id: r for r in jobs.archive_load(spark, scratch, out).collect()}
+    loaded = ingest.channel_history_ingest(ingest.group_history_ingest(a.messages, a.group_pages), a.channel_posts, redownload=True)
+    new = Archive(spark, out)
+    assert rows_of_spark(new.messages.select(*loaded.columns)) == rows_of_spark(loaded)
+    assert spark.read.parquet(table_path(out, "set_aside")).count() == 3 + a.group_pages.limit(1).select(F.size("messages")).first()[0]
+    key = lambda m: (m.chat_id, m.id)
+    before, after = ({key(m): (m.content_type, m.metadata) for m in df.collect()} for df in (a.messages, loaded))
+    for chat, r in changes.items():
+        old, now = ({k: v for k, v in part.items() if k[0] == chat} for part in (before, after))
+        assert (r.stored_before, r.inserted, r.stored_after) == (len(old), len(now.keys() - old.keys()), len(now))
+    assert changes.keys() == {k[0] for k in after} and any(r.inserted for r in changes.values()) and any(r.updated for r in changes.values())
+
+    for table in ("chat_profiles", "user_profiles", "group_pages", "channel_posts"):
+        getattr(a, table).write.parquet(table_path(out, table))
+    again = jobs.archive_load(spark, out, os.path.join(scratch, "again"))
+    assert again.where("inserted > 0 or updated > 0").isEmpty() and again.count() == len(changes)
+
+    def broken(*_):
+        raise RuntimeError("stopped before the last table")
+    monkeypatch.setattr(ingest, "sync_senders", broken)
+    files = sorted(os.listdir(out))
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.archive_load(spark, scratch, out)
+    assert sorted(os.listdir(out)) == files and Archive(spark, out).messages.count() == len(after)
+    assert not [n for n in os.listdir(scratch) if ".staging-" in n]
+
+
+def test_links_are_put_in_place_only_where_they_belong(spark, scratch):
+    a = Archive(spark, data_dir("odd"))
+    archive = os.path.join(scratch, "messages.parquet")
+    a.messages.distinct().write.partitionBy("chat_id").parquet(archive)
+    touched = set(pipelines.record_uploads_in_place(spark, archive, a.transfer_log))
+    touched |= set(pipelines.apply_migration_in_place(spark, archive, a.transfer_log))
+    assert 0 < len(touched) < len([n for n in os.listdir(archive) if n.startswith("chat_id=")])
+    expected = media.apply_migration(media.record_uploads(a.messages, a.transfer_log), a.transfer_log)
+    assert rows_of_spark(spark.read.parquet(archive).select(*expected.columns).distinct()) == rows_of_spark(expected)
