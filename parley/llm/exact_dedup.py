@@ -20,8 +20,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parley.operators.spread import join_spread
 from parley.plans.storage import cut_lineage
 
+
 BLOCK_BYTES = 16_384
 
 #: The same groups from whole normalised texts, for texts over a view ``documents``.
@@ -109,7 +111,9 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     named = name_texts(docs, block_bytes)
     best = F.struct((-F.col("n_chars")).alias("n"), F.col("doc_id").isNull().alias("no_id"), "doc_id")
     groups = (named.groupBy("level", "name").agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("group_size"))
-              .select("level", "name", F.col("best.doc_id").alias("keep_id"), "group_size"))
-    return named.join(groups, ["level", "name"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.col("digest").alias("text_sha256"))
+              .where("group_size > 1").select("level", "name", F.col("best.doc_id").alias("first_id"), "group_size"))
+    # Most texts are alone; only the others meet their group.
+    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
+    return (join_spread(named, groups, ["level", "name"], F.col("doc_id"), how="left").withColumn("keep_id", keep_id)
+            .select("doc_id", "keep_id", F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+                    F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256")))

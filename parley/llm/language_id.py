@@ -12,7 +12,6 @@ bounded sample of windows; scoring (``with_language``) covers whole texts inside
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,7 +25,7 @@ HIDDEN = 8
 #: At most so many windows of each language are used for training, one from a document.
 WINDOWS_PER_LANGUAGE = 3000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = r"\p{L}"
 _SIDE_BY_SIDE = 4096
 
 
@@ -163,7 +162,7 @@ def fit(labelled: DataFrame, per_language: int = WINDOWS_PER_LANGUAGE, hidden: i
     depends on their hash alone, so the same rows always give the same network. Copies of a text
     count once, both in the size of its language and in the sample, so they change neither.
     """
-    rows = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("lang", "text")
+    rows = labelled.where("lang is not null").where(F.col("text").rlike(_LETTER)).select("lang", "text")
     counts = {r["lang"]: r["count"] for r in rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not counts:
         return train([], [])
@@ -184,7 +183,7 @@ def with_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     def predict(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in parts:
             language, score = np.full(len(part), UNKNOWN, object), np.zeros(len(part))
-            known = [i for i, t in enumerate(part) if t and network.languages and _LETTER.search(t)]
+            known = [i for i, t in enumerate(part) if t and network.languages]
             block, size = [], 0
             for i in [*known, None]:
                 if i is not None:
@@ -199,5 +198,5 @@ def with_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
             yield pd.DataFrame({"lang": language, "score": score})
 
     found = F.pandas_udf(predict, "lang string, score double")
-    return (docs.withColumn("_language", found("text"))
+    return (docs.withColumn("_language", found(F.when(F.col("text").rlike(_LETTER), F.col("text"))))
             .withColumns({"lang_pred": F.col("_language.lang"), "score": F.col("_language.score")}).drop("_language"))

@@ -7,7 +7,8 @@ stay once in the whole corpus.
 
 Keys travel as 128-bit hashes. Whether a key is shared follows from the smallest and largest
 document holding it, two numbers that combine before the shuffle, so a line that a third of all
-documents repeat costs no more than any other.
+documents repeat costs no more than any other. Looking its result up for each of those lines is spread
+over several tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parley.operators.spread import join_spread
+
 from .text import WHITE, ascii_lower
 
 MIN_LENGTH = 10
@@ -55,7 +58,7 @@ def drop_shared_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFram
                      F.xxhash64(F.lit(1), "key").alias("h2")))
     shared = (keyed.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
               .where("first_doc < last_doc").drop("last_doc"))
-    dropped = (keyed.join(shared, ["h1", "h2"]).where("doc_id <> first_doc")
+    dropped = (join_spread(keyed, shared, ["h1", "h2"], F.col("doc_id")).where("doc_id <> first_doc")
                .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("pos")).alias("dropped")))
     out = rows.join(dropped, ["doc_id", "text_hash"], "left")
     gaps = F.coalesce("dropped", F.array().cast("array<int>"))

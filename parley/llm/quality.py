@@ -124,12 +124,12 @@ def train(features: list[np.ndarray], grades: np.ndarray, steps: int = 150, rate
 def fit(rated: DataFrame, limit: int = RATED_DOCUMENTS) -> GradeModel:
     """Train on ``rated`` (text, grade); rows without a grade are left out.
 
-    If there are more than ``limit`` rated rows, about that many are drawn by the hash of their
-    text. Copies of a text with one grade count once, so a text that many rows repeat cannot fill
-    the sample. Features are taken from whole texts in the tasks; only their buckets are gathered.
+    If there are more than ``limit`` different rated texts, about that many are drawn by their hash.
+    Copies of a text with one grade count once, both in that number and in the sample, so they
+    change neither. Features are taken from whole texts in the tasks; only their buckets are gathered.
     """
     rows = rated.where("grade is not null").select("text", F.col("grade").cast("int").alias("grade"))
-    share = min(1.0, limit / max(1, rows.count()))
+    share = min(1.0, limit / max(1, rows.select(F.xxhash64("text"), "grade").distinct().count()))
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:

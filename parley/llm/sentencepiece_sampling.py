@@ -30,7 +30,8 @@ from .tokens import Numbered, gather_runs
 #: Word characters that are no letters.
 _SIGNS = r"\d_²³¹¼½¾"
 _RUN = re.compile(f" *(?:[^\\W{_SIGNS}]+|(?:[^\\w ]|[{_SIGNS}])+)| +")
-_KNOWN_RUNS = 500_000
+#: What a worker may remember, in bytes; a run takes about so many besides its characters and edges.
+KNOWN_BYTES, _RUN_BYTES = 128 << 20, 180
 
 
 class PieceLattice:
@@ -73,12 +74,17 @@ class PieceLattice:
         self.log_weight = np.array([weights.get(t, (-1, 0.0))[1] for t in nodes])
 
     def _reset(self) -> None:
-        self.numbers = Numbered()
+        self.numbers, self.characters = Numbered(), 0
         # A node stands after each character of each run. Its edges lead back over one piece each
         # and lie together; ``chance`` is cumulated over them and -1 stands for a run's start.
         self.last_node, self.first_edge = np.empty(0, np.int64), np.zeros(1, np.int64)
         self.chance, self.piece, self.back = np.empty(0, np.float32), np.empty(0, np.int32), np.empty(0, np.int32)
 
+    def held_bytes(self) -> int:
+        """About how much memory the remembered runs take."""
+        arrays = (self.last_node, self.first_edge, self.chance, self.piece, self.back)
+        return self.characters + _RUN_BYTES * len(self.numbers) + sum(a.nbytes for a in arrays)
+
     def _edges(self, codes: np.ndarray, run_end: np.ndarray) -> tuple[np.ndarray, ...]:
         """Every piece found in the characters ``codes``: first and last character, piece, log weight."""
         start, node, depth, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0, []
@@ -101,6 +107,7 @@ class PieceLattice:
     def _learn(self, runs: list[str]) -> None:
         """Filter new runs forward, position by position in all runs at once, and keep their edges."""
         sizes = np.array([len(r) for r in runs])
+        self.characters += int(sizes.sum())
         codes = np.frombuffer("".join(runs).encode("utf-32-le"), "<u4").astype(np.int64)
         run_end = np.repeat(np.cumsum(sizes), sizes)
         run_start = run_end - np.repeat(sizes, sizes)
@@ -134,8 +141,6 @@ class PieceLattice:
 
     def sample(self, texts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All texts' sampled piece ids in one array, and how many each text has."""
-        if len(self.numbers) > _KNOWN_RUNS:
-            self._reset()
         known = len(self.numbers)
         runs = [_RUN.findall(" " + t) if t else [] for t in texts]
         rows = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(runs)), np.int64)
@@ -157,6 +162,8 @@ class PieceLattice:
             node = self.back[edge]
             more = np.flatnonzero(node >= 0)
             active, node, draw = active[more], node[more], mixed(draw[more] + np.uint64(0xD1B54A32D192ED03))
+        if self.held_bytes() > KNOWN_BYTES:
+            self._reset()
         return self._in_order(steps, counts, len(rows))
 
     def _in_order(self, steps: list, counts: np.ndarray, n_runs: int) -> tuple[np.ndarray, np.ndarray]:

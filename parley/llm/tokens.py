@@ -16,7 +16,8 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-_KNOWN_WORDS = 700_000
+#: What a worker may remember, in bytes; a word takes about so many besides its letters and ids.
+KNOWN_BYTES, _WORD_BYTES = 128 << 20, 180
 #: All characters at which ``str.split`` cuts.
 _WHITE = [c for c in map(chr, range(0x3001)) if c.isspace()]
 #: Letters that stay one character in lower case and in composed form, and marks after them.
@@ -81,17 +82,19 @@ class WordEncoder:
     def _reset(self) -> None:
         self.stems: dict[str, bytes] = {}
         self.marks = _Marks(self._encode)
-        self.numbers = Numbered()
+        self.numbers, self.letters = Numbered(), 0
         self.ids, self.starts, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
+    def held_bytes(self) -> int:
+        """About how much memory the remembered words take."""
+        return self.letters + _WORD_BYTES * len(self.numbers) + self.ids.nbytes
+
     def _words(self, text: str) -> list[str]:
         """The parts of a text between what the tokenizer takes as white space."""
         return self.word.findall(text) if any(c in text for c in self.solid) else text.split()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and the number of ids of each text."""
-        if len(self.numbers) > _KNOWN_WORDS:
-            self._reset()
         known = len(self.numbers)
         words = [self._words(t) for t in texts]
         rows = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64)
@@ -100,12 +103,16 @@ class WordEncoder:
         owner_end = np.cumsum([len(w) for w in words])
         ends = np.concatenate([[0], np.cumsum(sizes)])
         per_text = np.diff(ends[np.concatenate([[0], owner_end])]) if texts else np.empty(0, np.int64)
-        return self.ids[gather_runs(self.starts[rows], sizes)], per_text
+        found = self.ids[gather_runs(self.starts[rows], sizes)]
+        if self.held_bytes() > KNOWN_BYTES:
+            self._reset()
+        return found, per_text
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words. Plain ones share the ids of their stem, whatever its case and marks."""
         if not words:
             return
+        self.letters += sum(map(len, words))
         odd, found = [], []
         for word in words:
             match = self.by_stem and _PLAIN.fullmatch(word)

@@ -72,6 +72,18 @@ def test_near_duplicates_same_as_all_pairs(spark):
     assert len(got) == docs.count()
 
 
+def test_fingerprint_by_its_definition():
+    """Bit by bit, from hashes of joined words."""
+    from xxhash import xxh64
+    texts = ["One two  three\tFOUR five six seven", "a b", "É é A", "x " * 500, "", None]
+    for text in texts:
+        words = [w for w in "".join(c.lower() if c.isascii() else c for c in text or "").replace("\t", " ").split(" ") if w]
+        parts = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        values = [xxh64(p.encode(), seed=42).intdigest() for p in parts]
+        expected = sum(1 << bit for bit in range(64) if 2 * sum(v >> bit & 1 for v in values) > len(values))
+        assert simhash.fingerprint(text) == expected
+
+
 def test_crowded_fingerprints_are_linked_exactly(spark):
     rng = np.random.default_rng(3)
     values = {0, 2**64 - 1}
@@ -97,6 +109,23 @@ def test_components_of_a_chain_and_of_nothing(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_a_crowded_key_is_looked_up_in_several_tasks(spark):
+    """A line that nearly all documents have, and equal texts longer than a block."""
+    from parley.operators.spread import join_spread
+    from pyspark.sql import functions as F
+    rows = spark.range(4000).selectExpr("if(id % 10 = 0, id, -1) as key", "id as doc_id")
+    counts = rows.groupBy("key").count().hint("merge")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    used = lambda joined: joined.where("key = -1").groupBy(F.spark_partition_id()).count().count()
+    assert used(rows.join(counts, "key")) == 1 < used(join_spread(rows, counts, ["key"], F.col("doc_id")))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    docs = spark.range(200).selectExpr("id as doc_id", f"concat('a line that all share\n', repeat('long ', {exact_dedup.BLOCK_BYTES // 3})) as text")
+    for result in (line_dedup.drop_shared_lines(docs), exact_dedup.exact_duplicates(docs)):
+        assert "_part" in result._jdf.queryExecution().optimizedPlan().toString()
+    assert line_dedup.drop_shared_lines(docs).agg({"n_dropped": "sum"}).first()[0] == 2 * 199
+    assert {(r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(docs).collect()} == {(0, 200)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     for job in (line_dedup.drop_shared_lines, exact_dedup.exact_duplicates, simhash.near_duplicates):

@@ -83,3 +83,48 @@ def test_copies_do_not_shrink_the_sample_of_their_language(spark):
     assert a.languages == b.languages == ["de", "en"]
     for x, y in zip(a.parameters(), b.parameters()):
         assert (x == y).all()
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    learned = language_id.train(["the cat sat on it", "der hund und die katze"] * 8, ["en", "de"] * 8, steps=5)
+    docs = spark.createDataFrame([(1, "12 ½"), (2, "x²"), (3, "② Ⅷ _"), (4, "ǅ"), (5, "中")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in language_id.with_language(docs, learned).orderBy("doc_id").collect()] == [True, False, True, False, False]
+
+
+def test_copies_do_not_change_the_quality_model(spark):
+    rated = [(f"{'good clear' if i % 2 else 'bad muddled'} words number{i}", 1 + i % 2) for i in range(60)]
+    plain = quality.fit(spark.createDataFrame(rated, "text string, grade int"), limit=60)
+    crowded = quality.fit(spark.createDataFrame(rated + [rated[0]] * 500, "text string, grade int"), limit=60)
+    assert plain.weights == crowded.weights and plain.weights and (plain.thresholds == crowded.thresholds).all()
+
+
+def test_grade_weights_lie_where_the_loss_is_least():
+    """Without the push to zero, no small step in a weight or threshold lowers the plain loss much."""
+    rng = np.random.default_rng(1)
+    features = [np.flatnonzero(rng.random(4) < 0.5) for _ in range(300)]
+    features = [f if len(f) else np.array([0]) for f in features]
+    grades = np.array([int(np.clip(round((2 in f) + (3 in f) + rng.normal(0, 0.7)), 0, 2)) for f in features])
+    model = quality.train(features, grades, steps=4000, rate=0.1, sparsity=0)
+
+    def loss(weights, thresholds):
+        value = np.array([sum(weights[i] for i in f) for f in features])
+        reach = 1 / (1 + np.exp(thresholds - value[:, None]))
+        edge = np.hstack([np.ones((len(value), 1)), reach, np.zeros((len(value), 1))])
+        return -np.log(edge[np.arange(len(value)), grades] - edge[np.arange(len(value)), grades + 1]).mean()
+
+    weights = np.array([model.weights.get(i, 0.0) for i in range(4)])
+    best = loss(weights, model.thresholds)
+    for i in range(6):
+        for step in (-0.05, 0.05):
+            w, t = weights.copy(), model.thresholds.copy()
+            (w if i < 4 else t)[i % 4] += step
+            assert loss(w, t) > best - 1e-4
+
+
+def test_empty_tables_and_clashing_names(spark):
+    docs = spark.createDataFrame(ODD, SCHEMA).selectExpr("*", "'x' as expected_grade", "'y' as selected", "'z' as lang_pred")
+    learned, model = language_id.train(["the cat", "der hund"] * 8, ["en", "de"] * 8, steps=2), quality.GradeModel({}, np.zeros(2))
+    for frame in (docs, docs.limit(0)):
+        scored = quality.with_quality(language_id.with_language(frame, learned), model)
+        assert scored.count() == frame.count() and set(scored.columns) == set(docs.columns) | {"top_probability"}
+        assert dict(scored.dtypes)["selected"] == "boolean" and dict(scored.dtypes)["expected_grade"] == "double"

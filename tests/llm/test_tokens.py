@@ -104,3 +104,19 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert sentencepiece_sampling.encode_sampled(none, queries.tokenizer_file(queries.PIECE_MODEL)).count() == 0
     assert packing.pack(packing.token_pieces(none, queries.tokenizer_file(queries.PACKING_TOKENIZER))).count() == 0
+
+
+def test_remembered_words_stay_below_their_bound(monkeypatch):
+    """Made-up unbroken strings, as encoded files have them."""
+    from parley.llm import tokens
+    rng = np.random.default_rng(0)
+    long_words = [" ".join(rng.bytes(500).hex() for _ in range(100)) for _ in range(40)]
+    encoder = tokens.WordEncoder(queries.tokenizer_file(queries.PACKING_TOKENIZER))
+    lattice = sentencepiece_sampling.PieceLattice(queries.tokenizer_file(queries.PIECE_MODEL))
+    monkeypatch.setattr(tokens, "KNOWN_BYTES", 1 << 20)
+    monkeypatch.setattr(sentencepiece_sampling, "KNOWN_BYTES", 1 << 20)
+    for text in long_words:
+        ids, _ = encoder.encode([text])
+        assert len(ids) == len(encoder.tokenizer.encode(text, add_special_tokens=False).ids)
+        lattice.sample([text], np.zeros(1, np.uint64))
+        assert encoder.held_bytes() <= 1 << 20 and lattice.held_bytes() <= 1 << 20
