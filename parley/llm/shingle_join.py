@@ -5,9 +5,10 @@ Two sets with a Jaccard similarity of at least t share a shingle among the first
 under several orders before their whole sets are compared: an index of the first shingles of one
 order finds them, the tasks that get their texts test the other orders.
 
-All orders put frequent shingles last, as far as a bounded sample of documents shows them, so a
-passage that many documents repeat brings no candidates unless it fills most of a document. The
-sample changes how much work there is, never the result.
+All orders put the most frequent shingles last, so a passage that many documents repeat brings no
+candidates unless it fills most of a document. They are counted among the first shingles in plain
+hash order, where they would do harm. Which ones are known changes how much work there is, never the
+result.
 
 Candidates are compared in blocks of texts, not as single pairs, and each comparison of two blocks
 returns only as many links as connect what is similar. Before the index is built, texts are compared
@@ -36,9 +37,8 @@ from .tokens import gather_runs
 WORDS = 5
 PERCENT = 80
 ORDERS = 3
-#: About so many documents are searched for frequent shingles, and so many shingles are remembered.
-SAMPLED_DOCUMENTS = 20_000
-FREQUENT = 1 << 17
+#: So many of the most frequent shingles are remembered and put last.
+FREQUENT = 1 << 18
 #: Leading shingles of each order under which a text looks for its first partner.
 HEADS = 2
 #: Blocks hold texts of about so many shingles together; a short text counts as a few hundred.
@@ -62,6 +62,11 @@ class WordHashes(dict):
         return value
 
 
+def _sorted_within(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The order that sorts ``values`` by their upper 48 bits within each owner; owners are numbered below 65,536."""
+    return np.argsort(owner.astype(np.uint64) << np.uint64(48) | values >> np.uint64(16))
+
+
 def shingle_sets(texts: list[str | None], known: WordHashes, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of all texts, text after text and sorted in each, and how many each has.
 
@@ -79,7 +84,7 @@ def shingle_sets(texts: list[str | None], known: WordHashes, size: int = WORDS)
     for i in range(size):
         longer = length > i
         found = np.where(longer, mixed(found + hashes[np.where(longer, first + i, first)]), found)
-    order = np.lexsort((found, owner))
+    order = _sorted_within(found, owner)
     found, owner = found[order], owner[order]
     new = np.ones(len(found), bool)
     new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
@@ -103,9 +108,10 @@ class ShingleOrders:
         """The first shingles of each set in order ``number``, as 32-bit hashes, and how many there are."""
         rank = mixed(shingles + np.uint64(number)) >> np.uint64(6)
         if len(self.frequent):
-            at = np.minimum(np.searchsorted(self.frequent, shingles), len(self.frequent) - 1)
-            rank |= np.where(self.frequent[at] == shingles, self.level[at], np.uint64(0)) << np.uint64(58)
-        order = np.lexsort((rank, np.repeat(np.arange(len(sizes)), sizes)))
+            short = shingles.astype(np.uint32)
+            at = np.minimum(np.searchsorted(self.frequent, short), len(self.frequent) - 1)
+            rank |= np.where(self.frequent[at] == short, self.level[at], np.uint64(0)) << np.uint64(58)
+        order = _sorted_within(rank, np.repeat(np.arange(len(sizes)), sizes))
         kept = np.where(sizes > 0, sizes - needed(sizes, percent) + 1, 0)
         return shingles[order[gather_runs(np.cumsum(sizes) - sizes, kept)]].astype(np.uint32).view(np.int32), kept
 
@@ -118,19 +124,19 @@ def _distinct_rows(part: pa.RecordBatch) -> np.ndarray:
     return first
 
 
-def frequent_shingles(rows: DataFrame, size: int, sampled: int = SAMPLED_DOCUMENTS) -> ShingleOrders:
-    """Orders that know the most frequent shingles of about ``sampled`` of the ``rows`` (node, text)."""
+def frequent_shingles(rows: DataFrame, size: int, percent: int) -> ShingleOrders:
+    """Orders that know which shingles many of the ``rows`` (node, text) have among their first ones in plain hash order."""
+    plain = ShingleOrders(np.empty(0, np.uint32), np.empty(0, np.int64))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for part in text_slices(batches, "text"):
             texts = part.filter(pa.array(_distinct_rows(part))).column("text").to_pylist()
-            yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(texts, known, size)[0].view(np.int64))], ["shingle"])
+            yield pa.RecordBatch.from_arrays([pa.array(plain.first(*shingle_sets(texts, known, size), 0, percent)[0])], ["shingle"])
 
-    share = min(1.0, sampled / max(1, rows.count()))
-    drawn = rows.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < share * (1 << 20))
-    top = (drawn.mapInArrow(run, "shingle bigint").groupBy("shingle").count().where("count > 2")
+    top = (rows.mapInArrow(run, "shingle int").groupBy("shingle").count().where("count > 2")
            .orderBy(F.desc("count"), "shingle").limit(FREQUENT).toPandas())
-    return ShingleOrders(top["shingle"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64))
+    return ShingleOrders(top["shingle"].to_numpy(np.int32).view(np.uint32), top["count"].to_numpy(np.int64))
 
 
 def _first_shingles(rows: DataFrame, orders: ShingleOrders, size: int, percent: int, n_orders: int) -> DataFrame:
@@ -300,7 +306,7 @@ def near_duplicate_sets(docs: DataFrame, size: int = WORDS, percent: int = PERCE
         return stored
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("node"), "text")
-    orders = frequent_shingles(rows.select("node", "text"), size)
+    orders = frequent_shingles(rows.select("node", "text"), size, percent)
     prints = kept(_first_shingles(rows, orders, size, percent, n_orders), "first-shingles")
     listed = F.size("first") > 0
     texts = kept(prints.where("n_shingles > 0").groupBy("node").agg(
