@@ -87,9 +87,9 @@ def test_sync_plan_between_scanned_folders(spark, scratch):
 def test_sync_folders_copies_what_differs(spark, scratch):
     """Empty and hidden files count; files only at the destination stay."""
     source, target = os.path.join(scratch, "local"), os.path.join(scratch, "remote")
-    make_tree(scratch, {"local/1/a": b"xxx", "local/1/b": b"xyz", "local/2/.hidden": b"new", "local/2/_x": b"", "local/3/ä b": b"1"})
+    make_tree(scratch, {"local/1/a": b"xxx", "local/1/b": b"xyz", "local/2/.hidden": b"new", "local/2/_x": b"", "local/3/ä b": b"1", "local/3/c.tar.gz": b"not packed"})
     listed = lambda df: sorted((r.folder, r.name, r.size, r.action) for r in df.collect())
-    files = [("1", "a", 3), ("1", "b", 3), ("2", ".hidden", 3), ("2", "_x", 0), ("3", "ä b", 1)]
+    files = [("1", "a", 3), ("1", "b", 3), ("2", ".hidden", 3), ("2", "_x", 0), ("3", "c.tar.gz", 10), ("3", "ä b", 1)]
     assert listed(jobs.sync_folders(spark, source, target)) == [(*f, "copy") for f in files]
     make_tree(scratch, {"remote/1/b": b"other", "remote/1/d": b"stays", "remote/2/_x": b"no"})
     actions = {("1", "b", 3): "replace", ("2", "_x", 0): "replace", ("1", "d", 5): "keep"}
