@@ -1,9 +1,7 @@
-"""Approximate aggregates for groups too large to count exactly in memory.
+"""Aggregates for groups too large to hold in memory.
 
-* ``approx_distinct_senders`` estimates distinct senders per chat and month with a DataSketches
-  HLL sketch (``lgConfigK`` 14, relative standard error about 0.8%; the sketch stays a compact
-  list while a group is small), and counts exactly every group whose estimate is small, where a
-  sketch's error would be visible; only those small groups pay for the exact distinct count.
+* ``approx_distinct_senders`` gives distinct senders per chat and month. Messages are counted per sender
+  first, which combines before the shuffle, so the number is exact and needs no sketch.
 * ``approx_text_length_quantiles`` uses Spark's Greenwald-Khanna ``percentile_approx``, whose
   memory is bounded by its accuracy, not by the group size, so the busiest sender of the
   busiest chat costs no more than any other.
