@@ -257,6 +257,28 @@ FROM m LEFT JOIN moved ON moved.chat_id = m.chat_id AND moved.id = m.id
 """
 
 
+def migration_outcomes(messages: DataFrame, log: DataFrame, host: str = DEFAULT_LEGACY_HOST) -> DataFrame:
+    """Per message on the legacy host: old_url, attempts, outcome (``migrated``, ``failed`` or ``waiting``) and new_url."""
+    done = (F.col("status") == OK) & F.col("url").isNotNull()
+    tried = log.where(F.col("kind") == MIGRATE).groupBy(F.col("source").alias("file_id"), "dest_key").agg(
+        F.count("*").alias("tries"), F.max(F.when(done, F.struct("attempted_at", "url")))["url"].alias("new_url"))
+    old = distinct_messages(messages.where(F.col("uploaded").contains(host)).select("chat_id", "id", F.col("uploaded").alias("old_url")))
+    return (migration_plan(messages, host).join(old, ["chat_id", "id"]).join(tried, ["file_id", "dest_key"], "left")
+            .select("chat_id", "id", "old_url", F.coalesce("tries", F.lit(0)).cast("long").alias("attempts"),
+                    F.when(F.col("new_url").isNotNull(), "migrated").when(F.col("tries") > 0, "failed").otherwise("waiting").alias("outcome"), "new_url"))
+
+
+MIGRATION_OUTCOMES_SQL = """
+WITH plan AS (""" + MIGRATION_PLAN_SQL + """),
+old AS (SELECT DISTINCT chat_id, id, uploaded AS old_url FROM messages WHERE contains(uploaded, {host})),
+t AS (SELECT source, dest_key, count(*) AS tries, arg_max(url, (attempted_at, url)) FILTER (WHERE status = 'ok' AND url IS NOT NULL) AS new_url
+      FROM transfer_log WHERE kind = 'migrate' GROUP BY ALL)
+SELECT plan.chat_id, plan.id, old_url, coalesce(tries, 0) AS attempts,
+       CASE WHEN new_url IS NOT NULL THEN 'migrated' WHEN tries > 0 THEN 'failed' ELSE 'waiting' END AS outcome, new_url
+FROM plan JOIN old ON old.chat_id = plan.chat_id AND old.id = plan.id LEFT JOIN t ON t.source = plan.file_id AND t.dest_key = plan.dest_key
+"""
+
+
 # --- folders -------------------------------------------------------------------------------
 
 def sync_plan(source: DataFrame, destination: DataFrame) -> DataFrame:

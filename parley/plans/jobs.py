@@ -397,6 +397,13 @@ def apply_migration(spark: SparkSession, root: str, host: str = media.DEFAULT_LE
     return _stored(spark, media.apply_migration(a.messages, a.transfer_log, host), "messages", out)
 
 
+def legacy_media_migration(spark: SparkSession, root: str, host: str = media.DEFAULT_LEGACY_HOST, out: str | None = None) -> DataFrame:
+    """Store the archive with the new links, and what became of each message on the legacy host as ``migration``."""
+    a, out = Archive(spark, root), out or scratch_path(spark, "legacy-migration")
+    _stored(spark, media.apply_migration(a.messages, a.transfer_log, host), "messages", out)
+    return _stored(spark, media.migration_outcomes(a.messages, a.transfer_log, host), "migration", out)
+
+
 def sync_plan(spark: SparkSession, root: str) -> DataFrame:
     a = Archive(spark, root)
     return media.sync_plan(a.media_files, a.remote_files)

@@ -88,6 +88,7 @@ CASES = {
     "deletable_files": (jobs.deletable_files, M.DELETABLE_FILES_SQL, {}),
     "migration_plan": (jobs.migration_plan, M.MIGRATION_PLAN_SQL, {}),
     "apply_migration": (jobs.apply_migration, M.APPLY_MIGRATION_SQL, {}),
+    "legacy_media_migration": (jobs.legacy_media_migration, M.MIGRATION_OUTCOMES_SQL, {}),
     "sync_plan": (jobs.sync_plan, M.SYNC_PLAN_SQL, {}),
     "chat_coverage": (jobs.chat_coverage, M.CHAT_COVERAGE_SQL, {}),
     "coverage_gaps": (jobs.coverage_gaps, M.COVERAGE_GAPS_SQL, {}),
