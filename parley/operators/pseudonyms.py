@@ -14,10 +14,14 @@ so the pool keeps only the first slot of each capitalised word.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions import display_name
+from parley.operators.selection import distinct_messages
+from parley.operators.spread import join_spread
 
 PERSON, CHAT = "person", "chat"
 SUFFIXES = {PERSON: "Anonymous", CHAT: "Chat"}
@@ -201,3 +205,44 @@ SELECT cm.chat_id, cm.id, coalesce(p.anonymized, cm.name) AS name, coalesce(ch.a
 FROM cm LEFT JOIN amap p ON p.kind = 'person' AND p.original = cm.name
         LEFT JOIN amap ch ON ch.kind = 'chat' AND ch.original = cm.title
 """
+
+
+MENTION = "@([A-Za-z0-9_]+)"
+UNKNOWN = "Anonymous"
+
+
+def _account_aliases(chats: DataFrame, users: DataFrame, aliases: DataFrame) -> DataFrame:
+    """(id, handle, owner): every user and chat with its user name in lower case; ``owner`` (rank, id, alias) puts users first."""
+    people = users.select("id", "username", F.lit(PERSON).alias("kind"), display_name(F.col("first_name"), F.col("last_name")).alias("original"))
+    accounts = people.unionAll(chats.select("id", "username", F.lit(CHAT), "title")).join(aliases, ["kind", "original"], "left")
+    rank = F.when(F.col("kind") == PERSON, 0).otherwise(1)
+    return accounts.select("id", F.translate("username", ascii_uppercase, ascii_lowercase).alias("handle"),
+                           F.struct(rank.alias("rank"), "id", F.col("anonymized").alias("alias")).alias("owner"))
+
+
+def anonymize_archive(messages: DataFrame, chats: DataFrame, users: DataFrame, aliases: DataFrame) -> DataFrame:
+    """All messages with people and chats only under their aliases: send_date, chat, author, content_type, message_text.
+
+    An author without a user row is looked up among the chats, as channels post under their own id; who has
+    no alias is null. ``@name`` in a text becomes the alias of the user, else the chat, of that name (ASCII
+    case doesn't matter, spaces become ``_``), or ``@Anonymous`` if there is none.
+    """
+    accounts = _account_aliases(chats, users, aliases)
+    known = lambda key: accounts.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("owner").alias("owner"))
+    authors = known("id").select(F.col("id").alias("sender_user_id"), F.col("owner.alias").alias("author"))
+    titles = accounts.where("owner.rank = 1").groupBy("id").agg(F.min("owner").alias("owner")).select(
+        F.col("id").alias("chat_id"), F.col("owner.alias").alias("chat"))
+    rows = distinct_messages(messages.select("chat_id", "id", "sender_user_id", "send_date", "content_type", "message_text"))
+
+    # Each mention meets its owner on its own; a message gets the aliases back in their order.
+    mentions = rows.select("chat_id", "id", F.posexplode(F.regexp_extract_all("message_text", F.lit(MENTION), F.lit(1))).alias("pos", "handle"))
+    mentions = join_spread(mentions.withColumn("handle", F.translate("handle", ascii_uppercase, ascii_lowercase)), known("handle"), ["handle"],
+                           F.struct("chat_id", "id"), how="left")
+    alias = F.concat(F.lit("@"), F.coalesce(F.translate("owner.alias", " ", "_"), F.lit(UNKNOWN)))
+    renamed = mentions.groupBy("chat_id", "id").agg(F.array_sort(F.collect_list(F.struct("pos", alias.alias("alias")))).getField("alias").alias("names"))
+    between = F.split("message_text", MENTION, -1)
+    text = F.array_join(F.zip_with(between, F.concat("names", F.array(F.lit(""))), lambda part, name: F.concat(part, name)), "")
+    rows = rows.join(renamed, ["chat_id", "id"], "left").withColumn("message_text", F.when(F.col("names").isNull(), F.col("message_text")).otherwise(text))
+    rows = join_spread(rows, titles, ["chat_id"], F.col("id"), how="left")
+    return join_spread(rows, authors, ["sender_user_id"], F.struct("chat_id", "id"), how="left").select(
+        "send_date", "chat", "author", "content_type", "message_text")

@@ -1,4 +1,4 @@
-"""Words of message texts and how their use changes."""
+"""Words of message texts: where they occur and how their use changes."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from parley.operators.selection import distinct_messages
 
 WORD = r"\p{L}[\p{L}\p{M}]*"
 TOP_WORDS = 20
+#: The stored word index has so many folders; a word is in one of them.
+INDEX_PARTS = 64
 
 
 def distinct_words(text: Column) -> Column:
@@ -51,3 +53,31 @@ r AS (SELECT c.month, c.word, c.n AS n_messages, coalesce(b.n, 0) AS n_before, (
 k AS (SELECT month, row_number() OVER (PARTITION BY month ORDER BY rise DESC, n_messages DESC, word) AS rank, word, n_messages, n_before, rise FROM r)
 SELECT * FROM k WHERE rank <= {top_words}
 """
+
+
+def search_index(messages: DataFrame) -> DataFrame:
+    """Per word, chat and UTC month the messages that have the word: part, word, chat_id, month, n_messages, ids (ascending).
+
+    ``part`` is the folder that holds the word when the index is stored; ``look_up`` reads only that one.
+    """
+    found = messages.where(F.col("message_text").isNotNull()).select(
+        F.explode(distinct_words(F.col("message_text"))).alias("word"), "chat_id", utc_month_start(F.col("send_date")).alias("month"), "id")
+    return (found.groupBy("word", "chat_id", "month").agg(F.array_sort(F.collect_set("id")).alias("ids"))
+            .select(_part_of(F.col("word")).alias("part"), "word", "chat_id", "month", F.size("ids").cast("long").alias("n_messages"), "ids"))
+
+
+def _part_of(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(INDEX_PARTS)).cast("int")
+
+
+def look_up(index: DataFrame, word: str) -> DataFrame:
+    """The rows of one word, in any case, in a stored index."""
+    sought = F.lower(F.lit(word))
+    return index.where((F.col("part") == _part_of(sought)) & (F.col("word") == sought))
+
+
+SEARCH_INDEX_SQL = r"""
+WITH w AS (SELECT DISTINCT chat_id, id, CAST(date_trunc('month', send_date AT TIME ZONE 'UTC') AS DATE) AS month,
+                  unnest(regexp_extract_all(lower(message_text), '\p{{L}}[\p{{L}}\p{{M}}]*')) AS word FROM messages)
+SELECT word, chat_id, month, count(*) AS n_messages, list(id ORDER BY id) AS ids FROM w GROUP BY ALL
+"""

@@ -15,14 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.operators import (activity, conversations, ingest, media, pseudonyms, relations, report, revisions, sketches, validation,
+from parley.operators import (activity, backfill, conversations, ingest, media, pseudonyms, relations, report, revisions, sketches, validation,
                               words)
 from parley.operators.selection import ChatSelection, chat_messages_base, resolve_chat
 from parley.plans import pipelines
-from parley.plans.storage import scratch_path, stream_source, write_and_read
+from parley.plans.storage import publish_table, scratch_path, stream_source, write_and_read
 from parley.sources import csv_export, landed
 from parley.sources.archive import Archive, table_path
 from parley.streaming import channel_ingest, daily_activity
+from parley.streaming import keyword_alerts as alerts
 
 
 def _chat(a: Archive, chat: str | None) -> ChatSelection:
@@ -308,6 +309,13 @@ def rising_words(spark: SparkSession, root: str, k: int = words.TOP_WORDS) -> Da
     return words.rising_words(Archive(spark, root).messages, k)
 
 
+def search_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the word index of all message texts, in which ``words.look_up`` finds a word."""
+    target = table_path(out or scratch_path(spark, "search-index"), "search_index")
+    publish_table(words.search_index(Archive(spark, root).messages), target, ["part"], sort_by=["word", "chat_id", "month"])
+    return spark.read.parquet(target).select("word", "chat_id", "month", "n_messages", "ids")
+
+
 def post_revisions(spark: SparkSession, root: str) -> DataFrame:
     a = Archive(spark, root)
     return revisions.post_revisions(a.channel_posts, a.messages)
@@ -353,6 +361,14 @@ def pseudonymize(spark: SparkSession, root: str, chat: str | None = None,
     return pseudonyms.pseudonymize(cm, a.chats, _aliases(spark, root, seed))
 
 
+def anonymized_archive(spark: SparkSession, root: str, seed: str = pseudonyms.DEFAULT_SEED, out: str | None = None) -> DataFrame:
+    """Store all messages under pseudonyms in ``out/release`` and the alias map in ``out/private``."""
+    a, out = Archive(spark, root), out or scratch_path(spark, "anonymized")
+    aliases = _stored(spark, _aliases(spark, root, seed), "alias_map", f"{out}/private")
+    released = pseudonyms.anonymize_archive(a.messages, a.chats, a.users, aliases)
+    return write_and_read(released, table_path(f"{out}/release", "anonymized_messages"))
+
+
 # --- media ---------------------------------------------------------------------------------
 
 def classify_media(spark: SparkSession, root: str) -> DataFrame:
@@ -499,6 +515,16 @@ def channel_history_ingest(spark: SparkSession, root: str, redownload: bool = Fa
     return _stored(spark, ingest.channel_history_ingest(a.messages, a.channel_posts, redownload), "messages", out)
 
 
+def backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return backfill.backfill_plan(a.messages, a.channel_posts)
+
+
+def import_chat_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the archive rebuilt from the CSV files under ``folder`` that its database exported."""
+    return _stored(spark, csv_export.read_database_csv(spark, folder), "messages", out)
+
+
 def archive_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load everything that has landed into a new version of the archive; returns what changed per chat."""
     return pipelines.load_archive(spark, root, out or scratch_path(spark, "archive"))
@@ -550,6 +576,14 @@ def daily_activity_stream(spark: SparkSession, root: str, out: str | None = None
                                                 files_per_trigger, glob)
 
 
+def keyword_alerts(spark: SparkSession, root: str, keywords: Sequence[str] = activity.DEFAULT_KEYWORDS, out: str | None = None,
+                   files_per_trigger: int = 100) -> DataFrame:
+    """Stream the landed ``channel_posts`` files under ``root`` into alerts on keywords that several channels mention in an hour."""
+    base = out or scratch_path(spark, "keyword-alerts")
+    landing, glob = stream_source(spark, f"{root.rstrip('/')}/channel_posts.parquet")
+    return alerts.keyword_alerts(spark, landing, f"{base}/mentions", f"{base}/checkpoint", keywords, files_per_trigger, glob)
+
+
 def report_tables(spark: SparkSession, root: str, out: str | None = None, chat: str | None = None,
                   seed: str = pseudonyms.DEFAULT_SEED, pattern: str = "%", anonymize: bool = True) -> DataFrame:
     """Write one chat's report tables; returns ``table, path, rows``.
@@ -563,6 +597,12 @@ def report_tables(spark: SparkSession, root: str, out: str | None = None, chat:
                                          pattern=pattern, anonymize=anonymize)
 
 
+def configured_report(spark: SparkSession, root: str, pattern: str = "%", anonymize: bool = True, out: str | None = None) -> DataFrame:
+    """Write the report of the busiest chat among titles like ``pattern``; returns each table's number of rows."""
+    base = out or scratch_path(spark, "configured-report")
+    return pipelines.configured_report(spark, root, f"{base}/tables", f"{base}/private", pattern, anonymize)
+
+
 def sync_folders(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Copy the media files under ``source`` that ``destination`` lacks or holds in another size; returns all files there."""
     return pipelines.sync_folders(spark, source, destination)

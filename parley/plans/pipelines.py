@@ -197,8 +197,9 @@ def report_tables(messages: DataFrame, chats: DataFrame, users: DataFrame, alias
 
 def _write_report(spark: SparkSession, messages: DataFrame, chats: DataFrame, users: DataFrame,
                   words: DataFrame, out: str, private_out: str, chat: str | None, seed: str,
-                  threshold: int, anonymize: bool, pattern: str = "%", parallel: int = 4) -> DataFrame:
-    """Write the alias map (apart), then the report tables of one chat.
+                  threshold: int, anonymize: bool, pattern: str = "%", parallel: int = 4,
+                  only: Sequence[str] | None = None) -> DataFrame:
+    """Write the alias map (apart), then the report tables of one chat, or ``only`` some of them.
 
     Names that an earlier report's map in ``private_out`` holds keep their alias. The map is read
     back from storage and the chat's messages are materialised once in shared scratch space, so
@@ -219,7 +220,7 @@ def _write_report(spark: SparkSession, messages: DataFrame, chats: DataFrame, us
     if anonymize:
         for key in ("chat_counts", "top_chats"):
             tables[key] = pseudonyms.replace_names(tables[key], aliases, "chat_title", pseudonyms.CHAT)
-    manifest = _publish_all(spark, out, tables, parallel=parallel)
+    manifest = _publish_all(spark, out, {name: df for name, df in tables.items() if only is None or name in only}, parallel=parallel)
     remove_scratch(spark, base_path)
     return manifest
 
@@ -235,6 +236,34 @@ def write_report_tables(spark: SparkSession, root: str, out: str, private_out: s
                          threshold, anonymize, pattern)
 
 
+#: The tables of the configured report.
+CONFIGURED_TABLES = (
+    "chat_counts", "author_counts", "weekday_counts", "author_weekday_activity", "hour_weekday_grid", "author_hours_friday",
+    "author_hours_wednesday", "content_type_counts", "author_content_types", "photo_leaders", "sticker_leaders", "text_length_boxplot",
+    "conversation_size_histogram", "conversation_stats", "opening_pair_counts", "starter_responder_counts", "starter_counts",
+    "responder_counts", "unanswered_rate")
+
+
+def configured_report(spark: SparkSession, root: str, out: str, private_out: str, pattern: str = "%", anonymize: bool = True,
+                      seed: str = pseudonyms.DEFAULT_SEED) -> DataFrame:
+    """Write the report of the busiest chat whose title matches the LIKE ``pattern``: report_table, chat_title, row_count.
+
+    With ``anonymize`` all names and titles, also the returned one, are aliases, whose map is stored in
+    ``private_out``. Without a matching chat nothing is written and no row returned.
+    """
+    a = Archive(spark, root)
+    title = report.busiest_title(a.messages, a.chats, pattern)
+    if title is None:
+        return spark.createDataFrame([], "report_table string, chat_title string, row_count bigint")
+    written = _write_report(spark, a.messages, a.chats, a.users, a.alias_words, out, private_out, title, seed,
+                            report.DEFAULT_THRESHOLD, anonymize, pattern, only=CONFIGURED_TABLES)
+    written = written.select(F.col("table").alias("report_table"), F.lit(title).alias("chat_title"), F.col("rows").alias("row_count"))
+    if not anonymize:
+        return written
+    aliases = spark.read.parquet(table_path(private_out, "alias_map"))
+    return pseudonyms.replace_names(written, aliases, "chat_title", pseudonyms.CHAT)
+
+
 def group_history_report(spark: SparkSession, root: str, out: str, private_out: str,
                          seed: str = pseudonyms.DEFAULT_SEED) -> DataFrame:
     """Load landed group history into ``out/archive`` and write the report from it."""

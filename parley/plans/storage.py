@@ -101,16 +101,22 @@ def published_together(spark: SparkSession, target: str) -> Iterator[str]:
 
 
 def publish_table(df: DataFrame, target: str, partition_by: list[str] | None = None,
-                  fmt: str = "parquet") -> str:
+                  fmt: str = "parquet", sort_by: list[str] | None = None) -> str:
     """Write ``df`` next to ``target``, then move it into place; returns ``target``.
 
+    With ``sort_by`` each file holds a narrow range of these columns, so that readers who look for a
+    value can skip the others.
+
     An existing table at ``target`` is moved to ``<target>.previous-<id>`` first, so the job
     never overwrites data it may still be reading.
     """
     spark = df.sparkSession
     tag = uuid.uuid4().hex
     staging = f"{target.rstrip('/')}.staging-{tag}"
-    if partition_by:  # about one file for a small partition, several for a large one
+    if sort_by:
+        order = [*(partition_by or []), *sort_by]
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    elif partition_by:  # about one file for a small partition, several for a large one
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:

@@ -8,6 +8,7 @@ from oracle import assert_same, data_dir, duck
 
 from parley.functions.sql_text import render_sql
 from parley.operators import activity as A
+from parley.operators import backfill as B
 from parley.operators import conversations as C
 from parley.operators import ingest as I
 from parley.operators import media as M
@@ -19,7 +20,7 @@ from parley.operators import validation as V
 from parley.operators import words as W
 from parley.plans import jobs
 from parley.sources import csv_export, landed
-from parley.streaming import daily_activity
+from parley.streaming import daily_activity, keyword_alerts
 
 CHAT = "Velmar Open Chat"
 PARAMS = {"chat": CHAT, "threshold": 100, "keywords": list(A.DEFAULT_KEYWORDS), "pattern": "%", "k": 2,
@@ -114,6 +115,9 @@ CASES = {
     "rising_words": (jobs.rising_words, W.RISING_WORDS_SQL, {}),
     "post_revisions": (jobs.post_revisions, E.POST_REVISIONS_SQL, {}),
     "media_reconciliation": (jobs.media_reconciliation, M.MEDIA_RECONCILIATION_SQL, {}),
+    "backfill_plan": (jobs.backfill_plan, B.BACKFILL_PLAN_SQL, {}),
+    "search_index": (jobs.search_index, W.SEARCH_INDEX_SQL, {}),
+    "keyword_alerts": (jobs.keyword_alerts, keyword_alerts.KEYWORD_ALERTS_SQL, {}),
     "archive_validation": (jobs.archive_validation, V.ARCHIVE_VALIDATION_SQL, {}),
 }
 
