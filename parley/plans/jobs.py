@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.operators import (activity, backfill, conversations, ingest, media, pseudonyms, relations, report, revisions, sketches, validation,
-                              words)
+from parley.operators import (activity, backfill, conversations, events, influence, ingest, media, pseudonyms, relations, report, revisions,
+                              sites, sketches, validation, words)
 from parley.operators.selection import ChatSelection, chat_messages_base, resolve_chat
 from parley.plans import pipelines
 from parley.plans.storage import publish_table, scratch_path, stream_source, write_and_read
@@ -309,6 +309,18 @@ def rising_words(spark: SparkSession, root: str, k: int = words.TOP_WORDS) -> Da
     return words.rising_words(Archive(spark, root).messages, k)
 
 
+def event_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return events.event_timeline(Archive(spark, root).messages)
+
+
+def cited_sites(spark: SparkSession, root: str) -> DataFrame:
+    return sites.cited_sites(Archive(spark, root).messages)
+
+
+def influence_rank(spark: SparkSession, root: str) -> DataFrame:
+    return influence.influence_rank(Archive(spark, root).messages)
+
+
 def search_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the word index of all message texts, in which ``words.look_up`` finds a word."""
     target = table_path(out or scratch_path(spark, "search-index"), "search_index")
@@ -623,3 +635,8 @@ def channel_refresh(spark: SparkSession, root: str, out: str | None = None,
     """
     base = out or scratch_path(spark, "channel-refresh")
     return pipelines.refresh_channels(spark, root, base, usernames, media_root, store_root, public_base)
+
+
+def publish_archive(spark: SparkSession, root: str, media_root: str, store_root: str, public_base: str, out: str | None = None) -> DataFrame:
+    """Upload pending media and a CSV of every chat, and store the archive with its new links; returns what was published per chat."""
+    return pipelines.publish_archive(spark, root, out or scratch_path(spark, "publication"), media_root, store_root, public_base)

@@ -7,6 +7,7 @@
 * ``group_history_report`` – the two above chained.
 * ``refresh_channels``    – channel load, download list, upload plan, copy (optional), record
   public links, CSV export.
+* ``publish_archive``     – pending media and one CSV per chat to the store, new links into the archive.
 * ``load_archive``        – everything that has landed, all tables switched to the new version at once.
 * ``sync_folders``        – one media folder brought up to date with another.
 * ``validate_archive``    – clean archive and quarantined rows.
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -306,11 +308,53 @@ def refresh_channels(spark: SparkSession, root: str, out: str, usernames: Sequen
     return manifest
 
 
-def upload_chat_csv(spark: SparkSession, exported: str, store_root: str, public_base: str) -> DataFrame:
-    """Copy the CSV files of an export to ``csv/<chat>/<part>`` in the store; one row per file with its status."""
+def publish_archive(spark: SparkSession, root: str, out: str, media_root: str, store_root: str, public_base: str) -> DataFrame:
+    """Upload what the archive still holds back, link it, and publish every chat as CSV.
+
+    Under ``out`` this writes ``transfers`` (what became of each copied file), ``messages`` (the archive with the
+    new links), ``deletable_files`` (local files now in the store), ``csv``, ``csv_transfers`` and ``published``, which
+    is returned: per chat the files and bytes copied now, pending messages left without a file in the store, and
+    messages in its CSV.
+
+    A link is only set once its whole file is in the store; files that fail stay pending. CSV files go to
+    ``csv-<time>/<chat id>/`` in the store, since chats can share a username and a folder of its own keeps
+    parts of an earlier export out. If one of them can't be copied, an error names it.
+    """
+    out = out.rstrip("/")
+    a = Archive(spark, root)
+    pending = media.pending_uploads(a.messages, a.chats)
+    plan, plan_path = cut_lineage(media.upload_plan(pending, a.media_files), spark, "upload-plan")
+    publish_table(publish_files(plan, media_root, store_root, public_base), table_path(out, "transfers"))
+    transfers = as_transfer_log(spark.read.parquet(table_path(out, "transfers")), media.UPLOAD)
+    publish_table(media.record_uploads(a.messages, transfers), table_path(out, "messages"), ["chat_id"])
+    publish_table(media.deletable_files(a.media_files, transfers), table_path(out, "deletable_files"))
+
+    by_id = a.chats.withColumn("username", F.lit(None).cast("string"))
+    exported = csv_export.export_chat_csv(Archive(spark, out).messages, by_id, f"{out}/csv")
+    folder = f"csv-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    publish_table(upload_chat_csv(spark, f"{out}/csv", store_root, public_base, folder), table_path(out, "csv_transfers"))
+    failed = spark.read.parquet(table_path(out, "csv_transfers")).where(F.col("status") != media.OK).first()
+    if failed:
+        raise RuntimeError(f"could not copy {failed.src}: {failed.error}")
+
+    # A copy counts only if as many bytes arrived as the file has, so local sizes are those in the store.
+    copied = (plan.join(transfers.where(F.col("status") == media.OK).select("dest_key"), "dest_key", "left_semi")
+              .join(a.media_files.groupBy(F.col("path").alias("src")).agg(F.max("size").alias("size")), "src")
+              .groupBy("chat_id").agg(F.count(F.lit(1)).alias("n_uploaded"), F.sum("size").alias("n_bytes")))
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long")
+    result = write_and_read(
+        exported.join(copied, "chat_id", "left").join(pending.groupBy("chat_id").agg(F.count(F.lit(1)).alias("n_pending")), "chat_id", "left").select(
+            "chat_id", count("n_uploaded").alias("n_uploaded"), count("n_bytes").alias("n_bytes"),
+            (count("n_pending") - count("n_uploaded")).alias("n_waiting"), F.col("row_count").alias("n_messages")), table_path(out, "published"))
+    remove_scratch(spark, plan_path)
+    return result
+
+
+def upload_chat_csv(spark: SparkSession, exported: str, store_root: str, public_base: str, folder: str = "csv") -> DataFrame:
+    """Copy the CSV files of an export to ``<folder>/<chat>/<part>`` in the store; one row per file with its status."""
     files = list_files(spark, exported).where(F.col("name").endswith(".csv"))
     chat = F.regexp_replace("folder", "^file_name=", "")
-    plan = files.select(F.concat_ws("/", "folder", "name").alias("src"), F.concat_ws("/", F.lit("csv"), chat, "name").alias("dest_key"))
+    plan = files.select(F.concat_ws("/", "folder", "name").alias("src"), F.concat_ws("/", F.lit(folder), chat, "name").alias("dest_key"))
     return publish_files(plan, exported, store_root, public_base)
 
 

@@ -10,12 +10,14 @@ from parley.functions.sql_text import render_sql
 from parley.operators import activity as A
 from parley.operators import backfill as B
 from parley.operators import conversations as C
+from parley.operators import events as T
 from parley.operators import ingest as I
 from parley.operators import media as M
 from parley.operators import pseudonyms as P
 from parley.operators import relations as L
 from parley.operators import report as R
 from parley.operators import revisions as E
+from parley.operators import sites as S
 from parley.operators import validation as V
 from parley.operators import words as W
 from parley.plans import jobs
@@ -116,6 +118,8 @@ CASES = {
     "post_revisions": (jobs.post_revisions, E.POST_REVISIONS_SQL, {}),
     "media_reconciliation": (jobs.media_reconciliation, M.MEDIA_RECONCILIATION_SQL, {}),
     "backfill_plan": (jobs.backfill_plan, B.BACKFILL_PLAN_SQL, {}),
+    "event_timeline": (jobs.event_timeline, T.EVENT_TIMELINE_SQL, {}),
+    "cited_sites": (jobs.cited_sites, S.CITED_SITES_SQL, {}),
     "search_index": (jobs.search_index, W.SEARCH_INDEX_SQL, {}),
     "keyword_alerts": (jobs.keyword_alerts, keyword_alerts.KEYWORD_ALERTS_SQL, {}),
     "archive_validation": (jobs.archive_validation, V.ARCHIVE_VALIDATION_SQL, {}),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from parley.operators import ingest, media, pseudonyms, report
 from parley.plans import jobs, pipelines
+from parley.sources import csv_export
 from parley.sources.archive import Archive, table_path
 
 
@@ -44,6 +45,46 @@ def test_refresh_copies_records_and_exports(spark, scratch):
     assert {r.src for r in present} <= deletable
 
 
+def test_publishing_twice_uploads_media_once(spark, scratch):
+    a = Archive(spark, data_dir("odd"))
+    plan = media.upload_plan(media.pending_uploads(a.messages, a.chats), a.media_files).orderBy("chat_id", "id").collect()
+    sizes = {row.src: n + 1 for n, row in enumerate(plan[:5])}  # all other files are gone since the folder was listed
+    for src, size in sizes.items():
+        path = os.path.join(scratch, "tree", src)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as handle:
+            handle.write(b"x" * size)
+    listed = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("path")]
+    chats = a.chats.withColumn("username", F.when(F.col("id") > 0, "shared").otherwise(F.col("username")))
+    tables = {"media_files": a.media_files.withColumn("size", F.coalesce(listed, "size").cast("long")), "chats": chats}
+    old, new, store = (os.path.join(scratch, name) for name in ("old", "new", "store"))
+    a.messages.write.parquet(table_path(old, "messages"))
+    for root in (old, new):
+        for table, df in tables.items():
+            df.write.parquet(table_path(root, table))
+
+    to = {"media_root": os.path.join(scratch, "tree"), "store_root": store, "public_base": "https://media.example"}
+    first = {r.chat_id: r for r in jobs.publish_archive(spark, old, out=new, **to).collect()}
+    assert sum(r.n_uploaded for r in first.values()) == len(plan[:5]) and sum(r.n_bytes for r in first.values()) == sum(sizes[r.src] for r in plan[:5])
+    pending = media.pending_uploads(a.messages, a.chats).groupBy("chat_id").count().collect()
+    assert {r.chat_id: r["count"] for r in pending} == {c: r.n_uploaded + r.n_waiting for c, r in first.items() if r.n_uploaded + r.n_waiting}
+    linked = Archive(spark, new).messages.where(F.col("uploaded").startswith("https://media.example/")).collect()
+    assert {(r.chat_id, r.id) for r in linked} == {(r.chat_id, r.id) for r in plan[:5]}
+    assert all(os.path.exists(r.uploaded.replace("https://media.example", store)) for r in linked)
+    assert {r.path for r in spark.read.parquet(table_path(new, "deletable_files")).collect()} == set(sizes)
+    [folder] = [name for name in os.listdir(store) if name.startswith("csv-")]
+    for chat, row in first.items():
+        stored = os.path.join(store, folder, str(chat))
+        assert os.path.exists(stored) == (row.n_messages > 0)
+        if row.n_messages:
+            assert {r.chat_id for r in csv_export.read_chat_csv(spark, stored).select("chat_id").distinct().collect()} == {chat}
+    published = csv_export.read_chat_csv(spark, os.path.join(store, folder, "*")).groupBy("chat_id").count().collect()
+    assert {r.chat_id: r["count"] for r in published} == {c: r.n_messages for c, r in first.items() if r.n_messages}
+
+    again = jobs.publish_archive(spark, new, out=os.path.join(scratch, "third"), **to).collect()
+    assert {r.chat_id: (0, 0, r.n_waiting, r.n_messages) for r in first.values()} == {r.chat_id: tuple(r)[1:] for r in again}
+
+
 def test_report_tables_are_pseudonymised(spark, scratch):
     root = data_dir("odd")
     manifest = {r.table: r for r in pipelines.write_report_tables(
