@@ -23,7 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -184,10 +184,14 @@ def shared_counts(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def similar_sets(shingles: np.ndarray, sizes: np.ndarray, orders: ShingleOrders, n_orders: int, percent: int) -> np.ndarray:
-    """Which of the given sets are similar, as a matrix: first the test of every order, then whole sets."""
-    similar = (sizes[:, None] * 100 >= sizes * percent) & (sizes * 100 >= sizes[:, None] * percent)
-    np.fill_diagonal(similar, False)
+def _worth_comparing(sizes: np.ndarray, roots: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets are of like size and not known to be of one component, as a matrix."""
+    return (sizes[:, None] * 100 >= sizes * percent) & (sizes * 100 >= sizes[:, None] * percent) & (roots[:, None] != roots)
+
+
+def similar_sets(shingles: np.ndarray, sizes: np.ndarray, roots: np.ndarray, orders: ShingleOrders, n_orders: int, percent: int) -> np.ndarray:
+    """Which of the given sets with different roots are similar, as a matrix: first the test of every order, then whole sets."""
+    similar = _worth_comparing(sizes, roots, percent)
     for i in range(n_orders + 1):
         rows = np.flatnonzero(similar.any(axis=1))
         if not len(rows):
@@ -217,8 +221,8 @@ def _connecting(similar: np.ndarray) -> Iterator[tuple[int, int]]:
         yield from ((first, int(k)) for k in np.flatnonzero(reached))
 
 
-def promising_sets(first: np.ndarray, kept: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets may be similar to another one, judged by their first shingles in one order.
+def promising_sets(first: np.ndarray, kept: np.ndarray, sizes: np.ndarray, roots: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to one with another root, judged by their first shingles in one order.
 
     Similar sets of n and m shingles share at least o = percent (n + m) / (100 + percent), so each lacks at
     most n - o of its shingles in the other. Of two sets the one whose first shingles end earlier has no
@@ -228,40 +232,39 @@ def promising_sets(first: np.ndarray, kept: np.ndarray, sizes: np.ndarray, perce
     spare = kept - sizes
     enough = np.maximum(np.minimum(spare[:, None], spare) + least, 1)
     near = shared_counts(first, kept) >= enough
-    near &= (sizes[:, None] * 100 >= sizes * percent) & (sizes * 100 >= sizes[:, None] * percent)
-    np.fill_diagonal(near, False)
-    return near.any(axis=1)
+    return (near & _worth_comparing(sizes, roots, percent)).any(axis=1)
 
 
 def _members(units: DataFrame, texts: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
-    """(unit, members): the ``columns`` of the row of each text of a unit.
+    """(unit, members): node, root and the ``columns`` of the row of each text of a unit (unit, node, root).
 
-    ``texts`` (node, doc_id) says in which row a text is found.
+    ``texts`` (node, doc_id) says in which row a text is found. Each text is sent to its units straight from its row.
     """
-    wanted = texts.join(units.select("node").distinct(), "node", "left_semi")
-    if wanted.count() <= BROADCAST_TEXTS:
+    wanted = units.groupBy("node").agg(F.collect_set(F.struct("unit", "root")).alias("places")).join(texts.select("node", "doc_id"), "node")
+    if units.select("node").distinct().count() <= BROADCAST_TEXTS:
         wanted = F.broadcast(wanted)
-    place = wanted.select(F.col("node").alias("at"), F.col("doc_id").alias("of"))
-    found = rows.join(place, (F.col("node") == F.col("at")) & F.col("doc_id").eqNullSafe(F.col("of")), "left_semi").select("node", *columns)
-    return units.join(found, "node").groupBy("unit").agg(F.collect_list(F.struct("node", *columns)).alias("members"))
+    place = wanted.select(F.col("node").alias("at"), F.col("doc_id").alias("of"), "places")
+    found = rows.join(place, (F.col("node") == F.col("at")) & F.col("doc_id").eqNullSafe(F.col("of"))).select("node", *columns, F.explode("places").alias("place"))
+    return found.groupBy("place.unit").agg(F.collect_list(F.struct("node", "place.root", *columns)).alias("members"))
 
 
 def _promising(units: DataFrame, texts: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
-    """Those rows of ``units`` (unit, node) whose text may be similar to another one of the unit."""
+    """Those rows of ``units`` (unit, node, root) whose text may be similar to one of the unit with another root."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for unit, members in zip(batch.column("unit").to_pylist(), batch.column("members")):
-                first = members.values.field("first")
-                near = promising_sets(first.flatten().to_numpy(), first.value_lengths().to_numpy().astype(np.int64), members.values.field("n_shingles").to_numpy(), percent)
-                found += [(unit, node) for node in members.values.field("node").to_numpy()[near].tolist()]
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["unit", "node"])
+                first, nodes, roots = (members.values.field(name) for name in ("first", "node", "root"))
+                near = promising_sets(first.flatten().to_numpy(), first.value_lengths().to_numpy().astype(np.int64), members.values.field("n_shingles").to_numpy(),
+                                      roots.to_numpy(), percent)
+                found += [(unit, node, root) for node, root in zip(nodes.to_numpy()[near].tolist(), roots.to_numpy()[near].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in range(3)], ["unit", "node", "root"])
 
-    return _members(units, texts, prints.where(F.size("first") > 0), ["n_shingles", "first"]).mapInArrow(run, "unit bigint, node bigint").distinct()
+    return _members(units, texts, prints.where(F.size("first") > 0), ["n_shingles", "first"]).mapInArrow(run, "unit bigint, node bigint, root bigint").distinct()
 
 
 def _links(units: DataFrame, texts: DataFrame, rows: DataFrame, orders: ShingleOrders, size: int, percent: int, n_orders: int) -> DataFrame:
-    """Links (a, b) that connect the similar texts of each unit."""
+    """Links (a, b) that connect the similar texts of each unit (unit, node, root), as far as their roots differ."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
@@ -269,7 +272,8 @@ def _links(units: DataFrame, texts: DataFrame, rows: DataFrame, orders: ShingleO
             for members in batch.column("members"):
                 nodes, parts = members.values.field("node").to_pylist(), members.values.field("text").to_pylist()
                 shingles, sizes = shingle_sets(parts, known, size)
-                found += [(nodes[i], nodes[j]) for i, j in _connecting(similar_sets(shingles, sizes, orders, n_orders, percent))]
+                similar = similar_sets(shingles, sizes, members.values.field("root").to_numpy(), orders, n_orders, percent)
+                found += [(nodes[i], nodes[j]) for i, j in _connecting(similar)]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     return _members(units, texts, rows, ["text"]).select("members").mapInArrow(run, "a bigint, b bigint").distinct()
@@ -283,11 +287,15 @@ def _dealt(nodes: DataFrame, keys: list[str]) -> DataFrame:
     return join_spread(nodes, parts, keys, F.col("node")).withColumn("block", F.xxhash64(*keys, part)).drop("parts")
 
 
-def _of_several_components(index: DataFrame) -> DataFrame:
-    """Those rows of ``index`` (shingle, node, root, ...) whose shingle has several roots, with its lowest node."""
-    between = (index.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.min("node").alias("low"))
-               .where("x < y").select("shingle", "low"))
-    return join_spread(index, between, ["shingle"], F.col("node")).distinct()
+def _of_several_components(index: DataFrame, *keys: str) -> DataFrame:
+    """Those rows of ``index`` (node, root, ...) whose ``keys`` are found with several roots, with the lowest node that has them.
+
+    A window needs the rows of a key in one place, but moves them only once. A shingle has one row per text at
+    most, a small part of an index that holds many shingles of every text.
+    """
+    same = Window.partitionBy(*keys)
+    lowest = [F.min("node").over(same).alias("low"), F.min("root").over(same).alias("x"), F.max("root").over(same).alias("y")]
+    return index.select("*", *lowest).where("x < y").drop("x", "y")
 
 
 def near_duplicate_sets(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, n_orders: int = ORDERS) -> DataFrame:
@@ -320,30 +328,28 @@ def near_duplicate_sets(docs: DataFrame, size: int = WORDS, percent: int = PERCE
     heads = prints.where(listed).select("node", F.col("n_shingles").alias("n"), F.explode(F.array_distinct("heads")).alias("shingle"))
     hubs = heads.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
     groups = _dealt(join_spread(heads, hubs, ["shingle"], F.col("node")).where("node <> hub").select("node", "n", "hub").distinct(), ["hub"])
-    near = links(groups.select(F.col("block").alias("unit"), F.explode(F.array("node", "hub")).alias("node")).distinct())
+    near = links(groups.select(F.col("block").alias("unit"), F.explode(F.array("node", "hub")).alias("node")).distinct().withColumn("root", F.col("node")))
     roots = connected_components(near)
 
     # The index: first shingles that texts of different components and of like size have.
-    placed = kept(texts.join(roots, "node", "left").select("node", "n", F.coalesce("component", "node").alias("root")), "roots")
-    index = prints.where(listed).select("node", F.explode("first").alias("shingle"))
-    repeated = index.groupBy("shingle").count().where("count > 1").select("shingle")
-    index = kept(join_spread(index, repeated, ["shingle"], F.col("node")).distinct(), "index")
-    entries = kept(_of_several_components(index.join(placed, "node")), "entries")
+    placed = texts.join(roots, "node", "left").select(F.col("node").alias("at"), F.col("doc_id").alias("of"), "n", F.coalesce("component", "node").alias("root"))
+    index = (prints.where(listed).join(placed, (F.col("node") == F.col("at")) & F.col("doc_id").eqNullSafe(F.col("of")))
+             .select("node", "n", "root", F.explode("first").alias("shingle")))
     # Similar sets are at most one step apart; the last digits keep rounding from making it two.
     step = F.floor(F.log("n") / (-np.log(percent / 100) * (1 + 1e-9))) if percent < 100 else F.col("n")
-    sized = entries.drop("low").withColumn("step", F.explode(F.array(step, step + 1))).withColumn("shingle", F.xxhash64("shingle", "step")).drop("step")
-    entries = kept(_of_several_components(sized), "sized-entries")
+    sized = _of_several_components(index, "shingle").drop("low").withColumn("step", F.explode(F.array(step, step + 1)))
+    entries = kept(_of_several_components(sized, "shingle", "step").withColumn("shingle", F.xxhash64("shingle", "step")).drop("step"), "entries")
 
     # Blocks of texts that meet under some shingle are compared, unless both are of one component.
     spots = entries.groupBy("node", "n", "root").agg(F.min("low").alias("label"))
     large = spots.groupBy("root").count().where(F.col("count") >= LARGE_COMPONENT).select("root", F.col("root").alias("home"))
     spots = spots.join(large, "root", "left").withColumn("home", F.coalesce("home", F.lit(0)))
-    blocks = kept(_dealt(spots, ["label", "home"]).select("node", "block", "home"), "blocks")
-    at = entries.select("shingle", "node").join(blocks, "node").select("shingle", "block", "home").distinct()
+    blocks = kept(_dealt(spots, ["label", "home"]).select("node", "root", "block", "home"), "blocks")
+    at = entries.select("shingle", "node").join(blocks.drop("root"), "node").select("shingle", "block", "home").distinct()
     other = at.select("shingle", F.col("block").alias("block_b"), F.col("home").alias("home_b"))
     met = (at.join(other, "shingle").where("block <= block_b and (home = 0 or home <> home_b)")
            .select("block", "block_b").distinct().select(F.xxhash64("block", "block_b").alias("unit"), F.explode(F.array_distinct(F.array("block", "block_b"))).alias("block")))
-    roots = connected_components(near.unionAll(links(met.join(blocks, "block").select("unit", "node"))))
+    roots = connected_components(near.unionAll(links(met.join(blocks, "block").select("unit", "node", "root"))))
 
     named = texts.join(roots, "node", "left").select("node", "first_doc", F.coalesce("component", "node").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first_doc").alias("component_id"))

@@ -67,3 +67,14 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
                  shingle_join.near_duplicate_sets(spark.createDataFrame(rows, DOCS)).collect() if r.doc_id or r.n_shingles)
     assert got == [(False, 2, 3, 2), (False, 2, 3, 2), (False, 5, 3, 2), (False, 7, 0, 7), (True, 0, 3, 2)]
     assert shingle_join.near_duplicate_sets(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_index_rows_are_moved_once_and_known_components_left_out(spark):
+    """Texts 1 to 3 share shingle 7, but 1 and 2 are of one component and only they share shingle 8."""
+    index = spark.createDataFrame([(1, 1, 7, 4), (2, 1, 7, 4), (3, 3, 7, 4), (1, 1, 8, 4), (2, 1, 8, 4)], "node long, root long, shingle int, step int")
+    met = shingle_join._of_several_components(shingle_join._of_several_components(index, "shingle").drop("low"), "shingle", "step")
+    assert met._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
+    assert sorted((r.node, r.shingle, r.low) for r in met.collect()) == [(1, 7, 1), (2, 7, 1), (3, 7, 1)]
+    same = np.arange(10, dtype=np.int32)
+    near = [shingle_join.promising_sets(np.tile(same, 2), np.array([10, 10]), np.array([45, 45]), np.array(roots), 80).tolist() for roots in ([1, 1], [1, 2])]
+    assert near == [[False, False], [True, True]]
