@@ -33,6 +33,15 @@ def test_scan_lists_visible_non_empty_files(spark, scratch):
                    ("download/-5/щука.mp4", "-5", "щука.mp4", 4), ("download/7/7.mp4", "7", "7.mp4", 1)]
 
 
+def test_scan_lists_files_in_tasks(spark, scratch):
+    """The plan knows no files, only folders; files at other depths are found too, except in hidden folders."""
+    make_tree(scratch, {"download/5/a": b"1", "download/5/deep/b": b"12", "download/c": b"123", "download/_tmp/d": b"1", "download/5/.old/e": b"1"})
+    found = scan_media_files(spark, os.path.join(scratch, "download"))
+    assert found.inputFiles() == []
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("download/5/a", "5", "a", 1), ("download/deep/b", "deep", "b", 2), ("download/download/c", "download", "c", 3)]
+
+
 def test_publish_files_copies_once_and_reports_failures(spark, scratch):
     src, dst = os.path.join(scratch, "src"), os.path.join(scratch, "dst")
     make_tree(src, {"download/4/7.jpeg": b"photo-bytes", "download/4/8.mp4": b"video-bytes"})
