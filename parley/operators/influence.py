@@ -29,6 +29,9 @@ def influence_rank(messages: DataFrame) -> DataFrame:
     from step to step, by amounts that follow one linear rule. If what everyone gained in the last steps is at
     most a share q of what they gained in the steps before, all that is to come is at most q / (1 - q) of it;
     this tells when to stop.
+
+    Tables with a row per person are joined by merging: steps are many, and each broadcast would pass all
+    people through the driver again.
     """
     spark = messages.sparkSession
     found = answers(messages).groupBy("sender_user_id", "answered_id").agg(F.count(F.lit(1)).alias("n"))
@@ -40,7 +43,7 @@ def influence_rank(messages: DataFrame) -> DataFrame:
         F.sum("given").alias("n_given"), F.sum("received").alias("n_received"),
         F.greatest(F.lit(1), F.ceil(F.sum("answered") / ANSWERED_PER_PART)).cast("int").alias("parts")), spark, "people")
     shares, shares_path = cut_lineage(
-        pairs.join(people.select(F.col("id").alias("sender_user_id"), "n_given", "parts"), "sender_user_id").select(
+        pairs.join(people.select(F.col("id").alias("sender_user_id"), "n_given", "parts").hint("merge"), "sender_user_id").select(
             F.col("sender_user_id").alias("id"), F.pmod(F.xxhash64("answered_id"), "parts").cast("int").alias("part"), "answered_id",
             (PASSED_ON * F.col("n") / F.col("n_given")).alias("share")), spark, "shares")
 
@@ -50,9 +53,9 @@ def influence_rank(messages: DataFrame) -> DataFrame:
         now = scores.select("id", "parts", "score")
         for _ in range(STEPS):
             dealt = now.select("id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "score")
-            passed = shares.join(dealt, ["id", "part"]).select(F.col("answered_id").alias("id"), F.lit(1).alias("parts"), F.col("score") * F.col("share"))
+            passed = shares.join(dealt.hint("merge"), ["id", "part"]).select(F.col("answered_id").alias("id"), F.lit(1).alias("parts"), F.col("score") * F.col("share"))
             now = start.unionAll(passed).groupBy("id").agg(F.max("parts").alias("parts"), F.sum("score").alias("score"))
-        risen = now.join(scores.select("id", F.col("score").alias("before"), F.col("gain").alias("gain_before")), "id").select(
+        risen = now.join(scores.select("id", F.col("score").alias("before"), F.col("gain").alias("gain_before")).hint("merge"), "id").select(
             "id", "parts", "score", F.greatest(F.lit(0.0), F.col("score") - F.col("before")).alias("gain"), "gain_before")
         previous = path
         scores, path = cut_lineage(risen, spark, "scores")
@@ -61,7 +64,7 @@ def influence_rank(messages: DataFrame) -> DataFrame:
         if _error(scores) <= TOLERANCE:
             break
     average = scores.agg(F.avg("score")).first()[0]
-    ranked, _ = cut_lineage(people.join(scores.select("id", "score"), "id").select(
+    ranked, _ = cut_lineage(people.join(scores.select("id", "score").hint("merge"), "id").select(
         F.col("id").alias("sender_user_id"), "n_given", "n_received", (F.col("score") / F.lit(average)).alias("score")), spark, "influence")
     for used in (pairs_path, people_path, shares_path, path):
         remove_scratch(spark, used)

@@ -117,3 +117,17 @@ def test_a_busy_day_after_quiet_weeks(spark):
     rows += [message(i, 2, 2, None, s) for i, s in enumerate([0] + [28 * day] * 5)] + [message(i, 3, 3, None, s) for i, s in enumerate([0] + [27 * day] * 5)]
     got = {(r.chat_id, str(r.date)): (r.n_messages, r.usual, r.words) for r in event_timeline(spark.createDataFrame(rows, MESSAGES)).collect()}
     assert got == {(1, "2023-03-02"): (6, 1.0, ["flood", "bridge", "over", "the", "all"]), (2, "2023-02-28"): (5, 0.0, [])}
+
+
+def test_influence_sends_no_people_through_the_driver(spark, monkeypatch):
+    """No table that the steps store comes from a broadcast join."""
+    from parley.operators import influence
+    plans, store = [], influence.cut_lineage
+
+    def stored(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, *args)
+
+    monkeypatch.setattr(influence, "cut_lineage", stored)
+    assert len(influence_rank(spark.createDataFrame([message(1, 1, 1, None), message(2, 1, 2, None)], MESSAGES)).collect()) == 2
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("BroadcastHashJoin" in plan for plan in plans[1:])
