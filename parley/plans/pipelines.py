@@ -205,18 +205,19 @@ def _write_report(spark: SparkSession, messages: DataFrame, chats: DataFrame, us
 
     Names that an earlier report's map in ``private_out`` holds keep their alias. The map is read
     back from storage and the chat's messages are materialised once in shared scratch space, so
-    the two dozen tables reuse them instead of re-deriving them.
+    the two dozen tables reuse them instead of re-deriving them. Users and aliases are joined by merging,
+    as broadcasts would pass all people through the driver once for every table.
     """
     aliases = None
     if anonymize:
         stored = table_path(private_out, "alias_map")
         existing = spark.read.parquet(stored) if path_exists(spark, stored) else None
-        aliases = write_and_read(pseudonyms.alias_map(users, chats, pseudonyms.load_alias_pool(words), seed, existing), stored)
+        aliases = write_and_read(pseudonyms.alias_map(users, chats, pseudonyms.load_alias_pool(words), seed, existing), stored).hint("merge")
     title = chat if chat is not None else (report.busiest_title(messages, chats, pattern) or "")
     selection = resolve_chat(chats, title)
     base, base_path = cut_lineage(messages_of_title(messages.select(*REPORT_COLUMNS), chats, selection), spark,
                                   "report-base")
-    tables = report_tables(base, chats, users, aliases, selection, threshold, anonymize)
+    tables = report_tables(base, chats, users.hint("merge"), aliases, selection, threshold, anonymize)
     tables["chat_counts"] = report.chat_counts(messages, chats, pattern)
     tables["top_chats"] = report.top_chats(messages, chats, pattern)
     if anonymize:

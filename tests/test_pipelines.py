@@ -244,3 +244,16 @@ def test_links_are_put_in_place_only_where_they_belong(spark, scratch):
     assert 0 < len(touched) < len([n for n in os.listdir(archive) if n.startswith("chat_id=")])
     expected = media.apply_migration(media.record_uploads(a.messages, a.transfer_log), a.transfer_log)
     assert rows_of_spark(spark.read.parquet(archive).select(*expected.columns).distinct()) == rows_of_spark(expected)
+
+
+def test_report_passes_no_people_through_the_driver(spark, scratch, monkeypatch):
+    """Users and aliases are merged with the chat's messages, not broadcast for every table."""
+    plans, publish = {}, pipelines._publish_all
+
+    def published(spark, out, tables, *args, **kwargs):
+        plans.update({name: df._jdf.queryExecution().executedPlan().toString() for name, df in tables.items()})
+        return publish(spark, out, {"author_counts": tables["author_counts"]}, *args, **kwargs)
+
+    monkeypatch.setattr(pipelines, "_publish_all", published)
+    pipelines.write_report_tables(spark, data_dir("sf0.001"), f"{scratch}/report", f"{scratch}/private")
+    assert plans["author_counts"].count("SortMergeJoin") == 2
