@@ -121,23 +121,33 @@ def train(features: list[np.ndarray], grades: np.ndarray, steps: int = 150, rate
     return GradeModel(dict(zip(used[kept].tolist(), weights[kept].tolist())), thresholds)
 
 
+def different_texts(rated: DataFrame) -> DataFrame:
+    """The distinct (text_hash, grade) of ``rated``; only these two columns are shuffled for it."""
+    return rated.where("grade is not null").select("text_hash", F.col("grade").cast("int").alias("grade")).distinct()
+
+
 def fit(rated: DataFrame, limit: int = RATED_DOCUMENTS) -> GradeModel:
     """Train on ``rated`` (text, grade); rows without a grade are left out.
 
+    If ``rated`` is a join, give it also ``text_hash``, the ``xxhash64`` of each text, taken before the
+    join. Texts that are only counted, or not drawn, then stay where they are.
+
     If there are more than ``limit`` different rated texts, about that many are drawn by their hash.
     Copies of a text with one grade count once, both in that number and in the sample, so they
     change neither. Features are taken from whole texts in the tasks; only their buckets are gathered.
     """
-    rows = rated.where("grade is not null").select("text", F.col("grade").cast("int").alias("grade"))
-    share = min(1.0, limit / max(1, rows.select(F.xxhash64("text"), "grade").distinct().count()))
+    if "text_hash" not in rated.columns:
+        rated = rated.withColumn("text_hash", F.xxhash64("text"))
+    share = min(1.0, limit / max(1, different_texts(rated).count()))
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             found = [np.array(sorted(set(map(bucket, text_features(t)))), "<i4").tobytes() for t in part["text"]]
             yield pd.DataFrame({"features": found, "grade": part["grade"]})
 
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = rows.where(draw < share).distinct().mapInPandas(run, "features binary, grade int").toPandas()
+    draw = F.pmod("text_hash", F.lit(1 << 20)) / float(1 << 20)
+    drawn = rated.where("grade is not null").where(draw < share).select("text", F.col("grade").cast("int").alias("grade")).distinct()
+    sample = drawn.mapInPandas(run, "features binary, grade int").toPandas()
     sample = sample.sort_values(["features", "grade"])
     return train([np.frombuffer(f, "<i4") for f in sample["features"]], sample["grade"].to_numpy())
 

@@ -48,10 +48,15 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def rated_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Text, text_hash and grade of the rated documents that are not held out."""
+    grades = labels.select("doc_id", quality.grade(F.col("quality"), F.col("toxic")).alias("grade")).where("grade is not null")
+    return docs.where(~held_out()).select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(grades, "doc_id")
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.GradeModel:
     """Grades from the rated documents that are not held out."""
-    grades = labels.select("doc_id", quality.grade(F.col("quality"), F.col("toxic")).alias("grade")).where("grade is not null")
-    return quality.fit(docs.where(~held_out()).select("doc_id", "text").join(grades, "doc_id"))
+    return quality.fit(rated_texts(docs, labels))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Language and quality models: gradients, held-out accuracy and odd rows."""
 
+import re
+
 import numpy as np
 import oracle
 from parley.llm import language_id, quality, queries
@@ -98,6 +100,17 @@ def test_copies_do_not_change_the_quality_model(spark):
     assert plain.weights == crowded.weights and plain.weights and (plain.thresholds == crowded.thresholds).all()
 
 
+def test_rated_texts_are_counted_without_moving_them(spark, capsys):
+    docs = spark.range(50).selectExpr("id as doc_id", "concat('text ', id % 40) as text")
+    labels = spark.range(50).selectExpr("id as doc_id", "cast(id % 2 as int) as quality", "0 as toxic")
+    rated = queries.rated_texts(docs, labels.hint("merge"))
+    counted = quality.different_texts(rated)
+    counted.explain("formatted")
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len(moved) == 3 and not any("text#" in columns for columns in moved)
+    assert counted.count() == rated.select("text", "grade").distinct().count() > 0
+
+
 def test_grade_weights_lie_where_the_loss_is_least():
     """Without the push to zero, no small step in a weight or threshold lowers the plain loss much."""
     rng = np.random.default_rng(1)
