@@ -23,7 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -290,12 +290,28 @@ def _dealt(nodes: DataFrame, keys: list[str]) -> DataFrame:
 def _of_several_components(index: DataFrame, *keys: str) -> DataFrame:
     """Those rows of ``index`` (node, root, ...) whose ``keys`` are found with several roots, with the lowest node that has them.
 
+    With a column ``early``, rows that are not early only count together with an early one of another root.
+
     A window needs the rows of a key in one place, but moves them only once. A shingle has one row per text at
     most, a small part of an index that holds many shingles of every text.
     """
     same = Window.partitionBy(*keys)
     lowest = [F.min("node").over(same).alias("low"), F.min("root").over(same).alias("x"), F.max("root").over(same).alias("y")]
-    return index.select("*", *lowest).where("x < y").drop("x", "y")
+    if "early" not in index.columns:
+        return index.select("*", *lowest).where("x < y").drop("x", "y")
+    root = F.when(F.col("early"), F.col("root"))
+    lowest += [F.min(root).over(same).alias("early_x"), F.max(root).over(same).alias("early_y")]
+    return (index.select("*", *lowest).where("x < y and (early or early_x <> root or early_y <> root)")
+            .drop("x", "y", "early_x", "early_y"))
+
+
+def _is_early(place: Column, n: Column, percent: int) -> Column:
+    """Whether a set of ``n`` shingles can meet one of its own size or larger first at ``place`` (from 0) of its order.
+
+    Similar sets of n and m shingles share at least o = percent (n + m) / (100 + percent). The first one they share
+    has at least o - 1 others behind it in both, so in the smaller set it stands at n - o or before.
+    """
+    return place <= n - F.ceil(2 * percent * n / (100 + percent))
 
 
 def near_duplicate_sets(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, n_orders: int = ORDERS) -> DataFrame:
@@ -334,10 +350,13 @@ def near_duplicate_sets(docs: DataFrame, size: int = WORDS, percent: int = PERCE
     # The index: first shingles that texts of different components and of like size have.
     placed = texts.join(roots, "node", "left").select(F.col("node").alias("at"), F.col("doc_id").alias("of"), "n", F.coalesce("component", "node").alias("root"))
     index = (prints.where(listed).join(placed, (F.col("node") == F.col("at")) & F.col("doc_id").eqNullSafe(F.col("of")))
-             .select("node", "n", "root", F.explode("first").alias("shingle")))
+             .select("node", "n", "root", F.posexplode("first").alias("place", "shingle"))
+             .withColumn("early", _is_early(F.col("place"), F.col("n"), percent)).drop("place"))
     # Similar sets are at most one step apart; the last digits keep rounding from making it two.
     step = F.floor(F.log("n") / (-np.log(percent / 100) * (1 + 1e-9))) if percent < 100 else F.col("n")
-    sized = _of_several_components(index, "shingle").drop("low").withColumn("step", F.explode(F.array(step, step + 1)))
+    # Only early shingles look for larger sets, which are those of the next step.
+    steps = F.when(F.col("early"), F.array(step, step + 1)).otherwise(F.array(step))
+    sized = _of_several_components(index, "shingle").drop("low").withColumn("step", F.explode(steps))
     entries = kept(_of_several_components(sized, "shingle", "step").withColumn("shingle", F.xxhash64("shingle", "step")).drop("step"), "entries")
 
     # Blocks of texts that meet under some shingle are compared, unless both are of one component.
@@ -345,9 +364,10 @@ def near_duplicate_sets(docs: DataFrame, size: int = WORDS, percent: int = PERCE
     large = spots.groupBy("root").count().where(F.col("count") >= LARGE_COMPONENT).select("root", F.col("root").alias("home"))
     spots = spots.join(large, "root", "left").withColumn("home", F.coalesce("home", F.lit(0)))
     blocks = kept(_dealt(spots, ["label", "home"]).select("node", "root", "block", "home"), "blocks")
-    at = entries.select("shingle", "node").join(blocks.drop("root"), "node").select("shingle", "block", "home").distinct()
-    other = at.select("shingle", F.col("block").alias("block_b"), F.col("home").alias("home_b"))
-    met = (at.join(other, "shingle").where("block <= block_b and (home = 0 or home <> home_b)")
+    at = (entries.select("shingle", "node", "early").join(blocks.drop("root"), "node")
+          .groupBy("shingle", "block", "home").agg(F.max("early").alias("early")))
+    other = at.select("shingle", F.col("block").alias("block_b"), F.col("home").alias("home_b"), F.col("early").alias("early_b"))
+    met = (at.join(other, "shingle").where("block <= block_b and (home = 0 or home <> home_b) and (early or early_b)")
            .select("block", "block_b").distinct().select(F.xxhash64("block", "block_b").alias("unit"), F.explode(F.array_distinct(F.array("block", "block_b"))).alias("block")))
     roots = connected_components(near.unionAll(links(met.join(blocks, "block").select("unit", "node", "root"))))
 

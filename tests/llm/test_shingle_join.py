@@ -78,3 +78,22 @@ def test_index_rows_are_moved_once_and_known_components_left_out(spark):
     same = np.arange(10, dtype=np.int32)
     near = [shingle_join.promising_sets(np.tile(same, 2), np.array([10, 10]), np.array([45, 45]), np.array(roots), 80).tolist() for roots in ([1, 1], [1, 2])]
     assert near == [[False, False], [True, True]]
+
+
+def test_sets_meet_only_where_the_smaller_one_is_early(spark):
+    """Texts 1 and 2 share shingle 7 late in both orders and shingle 8 early in one; shingle 9 is early in one component only."""
+    rows = [(1, 1, 7, False), (2, 2, 7, False), (1, 1, 8, True), (2, 2, 8, False), (3, 1, 8, False), (1, 1, 9, True), (3, 1, 9, False)]
+    index = spark.createDataFrame(rows, "node long, root long, shingle int, early boolean")
+    met = shingle_join._of_several_components(index, "shingle")
+    assert sorted((r.node, r.shingle) for r in met.collect()) == [(1, 8), (2, 8)]
+
+
+def test_the_first_common_shingle_is_early_in_the_smaller_set(spark):
+    """In the latest place that is possible for a similar pair, for all sizes up to 60."""
+    pairs = [(n, n - -(-80 * (n + m) // 180)) for n in range(1, 61) for m in range(n, 5 * n // 4 + 1)]
+    places = spark.createDataFrame(pairs, "n long, place int")
+    early = places.select("n", "place", shingle_join._is_early(places["place"], places["n"], 80).alias("early")).collect()
+    assert all(r.early for r in early)
+    last = {n: max(p for k, p in pairs if k == n) for n in range(1, 61)}
+    beyond = spark.createDataFrame([(n, p + 1) for n, p in last.items()], "n long, place int")
+    assert beyond.where(shingle_join._is_early(beyond["place"], beyond["n"], 80)).count() == 0
